@@ -35,9 +35,13 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     writer.csv(path)
 
 
+# Times keep microseconds and their offset, so JSON lines read back exactly.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
-    """Write JSON lines, nested columns kept as nested objects."""
-    writer = df.write.mode(mode)
+    """Write JSON lines, nested columns kept as nested objects, times to the microsecond."""
+    writer = df.write.mode(mode).option("timestampFormat", JSON_TIME_FORMAT)
     if compression:
         writer = writer.option("compression", compression)
     writer.json(path)
