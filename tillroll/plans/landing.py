@@ -14,29 +14,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll import workspace
 from tillroll.functions import calendar as cal
 from tillroll.sources import schemas, sinks
 from tillroll.sources.tables import conform, read_jsonl, read_table
 
-PURCHASE_RULES = (
-    ("missing_id", F.col("id").isNull()),
-    ("missing_client", F.col("client_id").isNull()),
-    ("missing_product", F.col("product_id").isNull()),
-    ("missing_timestamp", F.col("timestamp").isNull()),
-    ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
-    ("bad_total", F.col("total").isNull() | (F.col("total") < 0)),
-)
-
-RESTOCK_RULES = (
-    ("missing_id", F.col("id").isNull()),
-    ("missing_product", F.col("product_id").isNull()),
-    ("missing_timestamp", F.col("timestamp").isNull()),
-    ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
-    ("bad_total", F.col("total").isNull() | (F.col("total") < 0)),
-)
+def purchase_rules() -> list[tuple[str, Column]]:
+    """Landing rules of sales lines, in the order they are checked."""
+    return [
+        ("missing_id", F.col("id").isNull()),
+        ("missing_client", F.col("client_id").isNull()),
+        ("missing_product", F.col("product_id").isNull()),
+        ("missing_timestamp", F.col("timestamp").isNull()),
+        ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
+        ("bad_total", F.col("total").isNull() | (F.col("total") < 0)),
+    ]
+
+
+def restock_rules() -> list[tuple[str, Column]]:
+    """Landing rules of restocking orders, in the order they are checked."""
+    return [
+        ("missing_id", F.col("id").isNull()),
+        ("missing_product", F.col("product_id").isNull()),
+        ("missing_timestamp", F.col("timestamp").isNull()),
+        ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
+        ("bad_total", F.col("total").isNull() | (F.col("total") < 0)),
+    ]
 
 
 def first_broken_rule(rules) -> Column:
@@ -68,12 +72,12 @@ def _refused(grouped: DataFrame, cols: list[str]) -> DataFrame:
 
 def clean_purchases(rows: DataFrame) -> DataFrame:
     """Distinct valid sales lines."""
-    return _accepted(_grouped(rows, PURCHASE_RULES), rows.columns)
+    return _accepted(_grouped(rows, purchase_rules()), rows.columns)
 
 
 def refused_purchases(rows: DataFrame) -> DataFrame:
     """Sales lines refused by the landing rules, with the first rule broken."""
-    return _refused(_grouped(rows, PURCHASE_RULES), rows.columns)
+    return _refused(_grouped(rows, purchase_rules()), rows.columns)
 
 
 def purchases_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -116,13 +120,13 @@ def purchases_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     """Land sales lines: ``out/table`` partitioned by UTC order month, ``out/quarantine``."""
     out = out or workspace.output_dir(spark, "purchases_ingest")
     rows = read_table(spark, root, "purchases")
-    return land(spark, rows, PURCHASE_RULES, f"{out}/table", f"{out}/quarantine", True)
+    return land(spark, rows, purchase_rules(), f"{out}/table", f"{out}/quarantine", True)
 
 
 def land_purchases_jsonl(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Land sales lines from JSON-lines files read with the declared types."""
     rows = read_jsonl(spark, path, schemas.PURCHASES)
-    return land(spark, rows, PURCHASE_RULES, f"{out}/table", f"{out}/quarantine", True)
+    return land(spark, rows, purchase_rules(), f"{out}/table", f"{out}/quarantine", True)
 
 
 PURCHASES_INGEST_SQL = """
@@ -136,7 +140,7 @@ def restocks_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     """Land restocking orders: ``out/table`` and ``out/quarantine``."""
     out = out or workspace.output_dir(spark, "restocks_ingest")
     rows = read_table(spark, root, "restocks")
-    return land(spark, rows, RESTOCK_RULES, f"{out}/table", f"{out}/quarantine", False)
+    return land(spark, rows, restock_rules(), f"{out}/table", f"{out}/quarantine", False)
 
 
 RESTOCKS_INGEST_SQL = """
@@ -147,7 +151,7 @@ WHERE id IS NOT NULL AND product_id IS NOT NULL AND "timestamp" IS NOT NULL AND
 
 # ---------------------------------------------------------------- JSON lines round trip
 
-ROUNDTRIP_RESTOCKS = StructType.fromDDL(
+ROUNDTRIP_RESTOCKS = (
     "id string, product_id string, quantity bigint, timestamp timestamp, total double, received_at timestamp")
 
 TIME_FORMAT = sinks.JSON_TIME_FORMAT

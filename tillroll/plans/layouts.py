@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll import workspace
 from tillroll.operators import layout
@@ -88,7 +87,7 @@ def partition_layout_report(spark: SparkSession, root: str, out: str | None = No
     out = out or workspace.output_dir(spark, "partition_layout_report")
     profiles = layout_profiles(restocks(spark, root), default_partitions(spark))
     sinks.write_csv(profiles.repartition("layout"), out, partition_by=["layout"])
-    back = read_csv(spark, out, StructType.fromDDL("partition_id int, row_count bigint, layout string"))
+    back = read_csv(spark, out, ("partition_id int, row_count bigint, layout string"))
     return back.select("layout", "partition_id", "row_count")
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll import workspace
 from tillroll.functions import calendar as cal
@@ -214,7 +213,7 @@ FROM c JOIN m USING (category) JOIN l USING (category)
 
 # ---------------------------------------------------------------- whole weekly job
 
-WEEKLY_REPORTS = StructType.fromDDL(
+WEEKLY_REPORTS = (
     "report string, year int, week int, category string, top5_most string, top5_least string, "
     "total_qty bigint, total_spent double"
 )

@@ -15,7 +15,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll import workspace
 from tillroll.functions import calendar as cal
@@ -150,7 +149,7 @@ CALENDAR_REPORTS = (
     ("clients_by_orders", "month", "client_id", "orders"),
 )
 
-CALENDAR_LONG = StructType.fromDDL(
+CALENDAR_LONG = (
     "report string, period int, rank int, entity_id string, measure double"
 )
 
@@ -187,7 +186,7 @@ def calendar_top10_reports(spark: SparkSession, root: str, out: str | None = Non
     result = calendar_top10(purchases(spark, root), k)
     sinks.write_csv(result.repartition("report", "period"), out, header=True,
                     partition_by=["report", "period"])
-    back = read_csv(spark, out, StructType.fromDDL(
+    back = read_csv(spark, out, (
         "rank int, entity_id string, measure double, report string, period int"))
     return back.select("report", "period", "rank", "entity_id", "measure")
 
@@ -222,7 +221,7 @@ def product_order_counts(spark: SparkSession, root: str, out: str | None = None)
     out = out or workspace.output_dir(spark, "product_order_counts")
     counts = order_counts_per_product(purchases(spark, root))
     sinks.write_csv(counts, out, header=False)
-    return read_csv(spark, out, StructType.fromDDL("product_id string, orders_count bigint"), header=False)
+    return read_csv(spark, out, ("product_id string, orders_count bigint"), header=False)
 
 
 PRODUCT_ORDER_COUNTS_SQL = """
@@ -373,7 +372,7 @@ ORDER BY clients_count ASC, products_count ASC NULLS FIRST
 
 # ---------------------------------------------------------------- spending job
 
-SPENDING_LONG = StructType.fromDDL("report string, group_key string, metric string, value double")
+SPENDING_LONG = ("report string, group_key string, metric string, value double")
 
 
 def _long(df: DataFrame, report: str, key: str, metrics: list[str]) -> DataFrame:
@@ -403,12 +402,12 @@ def spending_reports(spark: SparkSession, root: str, out: str | None = None,
                     sort_by=[desc("total_products_sold"), asc("product_id")])
     sinks.write_csv(hist, f"{out}/client_volume_histogram", single_file=True,
                     sort_by=[asc("clients_count"), asc("products_count")])
-    h = read_csv(spark, f"{out}/hourly_spending", StructType.fromDDL(
+    h = read_csv(spark, f"{out}/hourly_spending", (
         "hour int, average_spending double, min_spending double, max_spending double"))
-    d = read_csv(spark, f"{out}/discount_list", StructType.fromDDL(
+    d = read_csv(spark, f"{out}/discount_list", (
         "product_id string, total_products_sold bigint, total_registered_sales double, "
         "unit_product_price double, new_unit_product_price double"))
-    c = read_csv(spark, f"{out}/client_volume_histogram", StructType.fromDDL(
+    c = read_csv(spark, f"{out}/client_volume_histogram", (
         "products_count bigint, clients_count bigint"))
     return (
         _long(h, "hourly_spending", "hour", ["average_spending", "min_spending", "max_spending"])
@@ -474,7 +473,7 @@ def monthly_purchases_export(spark: SparkSession, root: str, out: str | None = N
     orders = purchases(spark, root)
     dated = orders.withColumn("order_month", cal.month_start(spark, "timestamp"))
     sinks.write_csv(dated.repartition("order_month"), out, header=True, partition_by=["order_month"])
-    back = spark.read.schema(StructType.fromDDL(
+    back = spark.read.schema((
         "id string, client_id string, timestamp timestamp, product_id string, quantity int, "
         "total double, received_at timestamp, order_month date")).option("header", True).csv(out)
     return back.groupBy("order_month").agg(

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll import workspace
 from tillroll.functions import calendar as cal
@@ -149,7 +148,7 @@ def client_stock_reports(spark: SparkSession, root: str, out: str | None = None)
     sinks.write_csv(best_clients_of(orders, shoppers), f"{out}/best_clients", single_file=True,
                     sort_by=[desc("total_transactions"), desc("total_amount"), asc("client_id")])
     sinks.write_csv(stock_health_of(orders, stock, shoppers), f"{out}/stock_health")
-    return read_csv(spark, f"{out}/stock_health", StructType.fromDDL(
+    return read_csv(spark, f"{out}/stock_health", (
         "product_id string, total_bought bigint, total_sold bigint, is_valid boolean"))
 
 

@@ -18,13 +18,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Select the declared columns in declared order with declared types.
 
     A column whose stored type differs is cast with ``try_cast`` so that a
     mistyped value becomes null instead of failing the job. Casts to the stored
     type are removed by the optimizer, so a conforming table costs nothing.
     """
+    schema = schemas.struct(schema)
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
@@ -37,14 +38,14 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """Read the Parquet table ``name`` under ``root`` with its declared schema."""
     schema = schema if schema is not None else schemas.BY_NAME.get(name)
     df = spark.read.parquet(table_path(root, name))
     return conform(df, schema) if schema is not None else df
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: StructType | None = None,
+def read_jsonl(spark: SparkSession, path: str, schema: StructType | str | None = None,
                path_glob: str | None = None) -> DataFrame:
     """Read JSON lines, gzipped or not, from a file, glob or directory.
 
@@ -65,6 +66,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """Read comma-separated text with a declared schema."""
     return spark.read.schema(schema).option("header", header).csv(path)

@@ -30,12 +30,12 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions import calendar as cal
 from tillroll.functions import money
-from tillroll.plans.landing import PURCHASE_RULES, first_broken_rule
+from tillroll.plans.landing import first_broken_rule, purchase_rules
 from tillroll.plans.restocking import order_category
 from tillroll.sources import schemas
 
 
-def landing_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+def landing_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet",
                    files_per_batch: int | None = None) -> DataFrame:
     """A stream of the files landing in ``path``, oldest first, read with ``schema``."""
     reader = spark.readStream.schema(schema).format(fmt)
@@ -64,7 +64,7 @@ def ingest_purchases(spark: SparkSession, source: str, table: str, quarantine: s
     """
     stream = landing_stream(spark, source, schemas.PURCHASES, files_per_batch=files_per_batch)
     cols = stream.columns
-    checked = stream.withColumn("reason", first_broken_rule(PURCHASE_RULES))
+    checked = stream.withColumn("reason", first_broken_rule(purchase_rules()))
     valid = checked.where(F.col("reason").isNull()).select(*cols).dropDuplicates(cols)
     invalid = checked.where(F.col("reason").isNotNull())
     landed = (valid.writeStream.format("parquet").option("path", table)
@@ -90,7 +90,7 @@ def upsert_changes(aggregated: DataFrame, table: str, checkpoint: str,
     return run(writer, available_now)
 
 
-def read_changes(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
+def read_changes(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
     """The current rows of a change table: per key, the row of the latest batch.
 
     Null keys are grouped like any value. One aggregate with ``max_by``; no
@@ -101,7 +101,7 @@ def read_changes(spark: SparkSession, table: str, keys: Sequence[str], schema: S
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     out = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
     if schema is not None:
-        out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        out = out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.struct(schema).fields])
     return out
 
 
