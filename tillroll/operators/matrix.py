@@ -97,12 +97,19 @@ def non_zero(m: Matrix) -> DataFrame:
     return summed(m.cells).where(F.col("value") != 0)
 
 
+def _operand(m: Matrix) -> DataFrame:
+    return m.cells if m.settled else m.cells.where(F.col("value") != 0)
+
+
 def multiply(left: Matrix, right: Matrix) -> Matrix:
     """The product ``left * right``; fails when the inner dimensions differ."""
     if left.n_cols != right.n_rows:
         raise ValueError(f"cannot multiply {left.shape} by {right.shape}: inner dimensions differ")
-    a = non_zero(left).select("i", F.col("j").alias("k"), F.col("value").alias("a"))
-    b = non_zero(right).select(F.col("i").alias("k"), "j", F.col("value").alias("b"))
+    # The product is linear in each operand, so repeated cells need not be
+    # added up first: the final sum per (i, j) adds them. Skipping that step
+    # saves a shuffle of the (large) left operand; zero cells are dropped.
+    a = _operand(left).select("i", F.col("j").alias("k"), F.col("value").alias("a"))
+    b = _operand(right).select(F.col("i").alias("k"), "j", F.col("value").alias("b"))
     if right.n_rows * right.n_cols <= BROADCAST_CELLS:
         b = F.broadcast(b)
     product = (

@@ -175,13 +175,13 @@ def category_summaries(stock: DataFrame, category: Column | None = None) -> Data
     Category totals roll up from the weekly totals, so the restocks are read
     and shuffled once for all three parts.
     """
-    totals = weekly_totals(stock, category)
+    # One filter for all three parts keeps their plans identical, so Spark
+    # computes and shuffles the weekly totals once and reuses the exchange.
+    totals = weekly_totals(stock, category).where(F.col("category").isNotNull())
     most = rank_slots(rank_weekly(totals, True, len(RANKS)), "m")
     least = rank_slots(rank_weekly(totals, False, len(RANKS)), "l")
-    per_cat = (
-        totals.where(F.col("category").isNotNull()).groupBy("category")
-        .agg(F.sum("quantity").alias("total_qty_cat"), money.money_sum("total").alias("total_spent"))
-    )
+    per_cat = totals.groupBy("category").agg(
+        F.sum("quantity").alias("total_qty_cat"), money.money_sum("total").alias("total_spent"))
     return (
         per_cat.join(most, "category").join(least, "category")
         .select(
