@@ -20,6 +20,7 @@ from tillroll.functions import calendar as cal
 from tillroll.sources import schemas, sinks
 from tillroll.sources.tables import conform, read_jsonl, read_table
 
+
 def purchase_rules() -> list[tuple[str, Column]]:
     """Landing rules of sales lines, in the order they are checked."""
     return [
