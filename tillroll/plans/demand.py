@@ -2,9 +2,10 @@
 
 Weekly units sold per product (distinct sales lines, weeks starting Monday,
 UTC) are smoothed exponentially: s = x for the product's first week, then
-s = alpha * x + (1 - alpha) * s for every later week up to the last week of
-the data, weeks without sales counting as zero. The smoothed value is the
-forecast for the following week.
+s = alpha * x + (1 - alpha) * s for every later week up to the last complete
+week of the data, weeks without sales counting as zero. A trailing partial
+week is left out, since its few days would read as a drop in demand. The
+smoothed value is the forecast for the following week.
 
 The recursion has a closed form, a weighted sum over the weeks with sales, so
 the forecast is one aggregate per product with no per-product series built
@@ -15,7 +16,7 @@ covers the forecast beyond what is on hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar as cal
@@ -30,9 +31,21 @@ def weekly_units(orders: DataFrame) -> DataFrame:
     return lines.groupBy("product_id", week.alias("week")).agg(F.sum("quantity").alias("units"))
 
 
-def smoothed_forecast(weekly: DataFrame, alpha: float = 0.5) -> DataFrame:
-    """Exponentially smoothed units for the week after the data's last week."""
-    last = weekly.select(F.max("week")).scalar()
+def last_complete_week(orders: DataFrame) -> Column:
+    """Start of the last week (Monday, UTC) whose seven days the data covers."""
+    spark = orders.sparkSession
+    last_day = orders.select(F.max(F.to_date(cal.utc_wall(spark, "timestamp")))).scalar()
+    return F.date_sub(F.date_trunc("week", F.date_add(last_day, 1)).cast("date"), 7)
+
+
+def smoothed_forecast(weekly: DataFrame, alpha: float = 0.5, last: Column | None = None) -> DataFrame:
+    """Exponentially smoothed units for the week after ``last`` (default: the latest week given).
+
+    Weeks after ``last`` are ignored.
+    """
+    if last is None:
+        last = weekly.select(F.max("week")).scalar()
+    weekly = weekly.where(F.col("week") <= last)
     first = F.min("week").over(Window.partitionBy("product_id"))
     dated = weekly.select(
         "product_id", "week", F.coalesce("units", F.lit(0)).alias("units"),
@@ -50,7 +63,7 @@ def smoothed_forecast(weekly: DataFrame, alpha: float = 0.5) -> DataFrame:
 
 def demand_plan(orders: DataFrame, stock: DataFrame, alpha: float = 0.5) -> DataFrame:
     """Forecast, stock on hand and suggested restock per product with sales."""
-    forecast = smoothed_forecast(weekly_units(orders), alpha)
+    forecast = smoothed_forecast(weekly_units(orders), alpha, last_complete_week(orders))
     sold = orders.where(F.col("product_id").isNotNull()).distinct().groupBy("product_id").agg(
         F.sum("quantity").alias("_sold"))
     bought = stock.where(F.col("product_id").isNotNull()).distinct().groupBy("product_id").agg(
