@@ -110,7 +110,7 @@ def land(spark: SparkSession, rows: DataFrame, rules, table: str, quarantine: st
     accepted = _accepted(grouped, cols)
     if partition_by_month:
         dated = accepted.withColumn("order_month", cal.month_start(spark, "timestamp"))
-        sinks.write_parquet(dated.repartition("order_month"), table, partition_by=["order_month"])
+        sinks.write_parquet(dated.hint("rebalance", "order_month"), table, partition_by=["order_month"])
     else:
         sinks.write_parquet(accepted, table)
     sinks.write_jsonl(_refused(grouped, cols), quarantine)

@@ -465,17 +465,18 @@ FROM purchases WHERE dayofweek(timezone('UTC', "timestamp")) + 1 = 1 GROUP BY pr
 def monthly_purchases_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every line as CSV with header into one folder per UTC order month.
 
-    Rows are shuffled by month before the write so each month folder gets few
-    files; a hot month is split by AQE into several tasks. Returns the row
-    count and exact sales of each folder, read back from the written files.
+    Rows are rebalanced by month before the write: each month folder gets few
+    files, and adaptive execution splits a hot month over several tasks
+    instead of one. Returns the row count and exact sales of each folder,
+    read back from the written files.
     """
     out = out or workspace.output_dir(spark, "monthly_purchases_export")
     orders = purchases(spark, root)
     dated = orders.withColumn("order_month", cal.month_start(spark, "timestamp"))
-    sinks.write_csv(dated.repartition("order_month"), out, header=True, partition_by=["order_month"])
-    back = spark.read.schema((
+    sinks.write_csv(dated.hint("rebalance", "order_month"), out, header=True, partition_by=["order_month"])
+    back = read_csv(spark, out, (
         "id string, client_id string, timestamp timestamp, product_id string, quantity int, "
-        "total double, received_at timestamp, order_month date")).option("header", True).csv(out)
+        "total double, received_at timestamp, order_month date"))
     return back.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("rows"), money.money_sum("total").alias("sales"))
 

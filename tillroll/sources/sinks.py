@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Times keep microseconds and their offset, so text outputs read back exactly.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def _prepare(df: DataFrame, single_file: bool, sort_by=None) -> DataFrame:
     if single_file:
         df = df.repartition(1)
@@ -27,7 +31,12 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     ``sort_by`` keeps a report's row order in a single file; for several files
     use ``partition_by`` or accept Spark's per-part order.
     """
-    writer = _prepare(df, single_file, sort_by).write.mode(mode).option("header", header)
+    writer = (
+        _prepare(df, single_file, sort_by).write.mode(mode).option("header", header)
+        # Spark trims text fields on write by default; values are kept exactly.
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", JSON_TIME_FORMAT)
+    )
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:
@@ -35,10 +44,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     writer.csv(path)
 
 
-# Times keep microseconds and their offset, so JSON lines read back exactly.
-JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
     """Write JSON lines, nested columns kept as nested objects, times to the microsecond."""
     writer = df.write.mode(mode).option("timestampFormat", JSON_TIME_FORMAT)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources import schemas
+from tillroll.sources.sinks import JSON_TIME_FORMAT
 
 
 def table_path(root: str, name: str) -> str:
@@ -66,6 +67,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+# A null marker no text field holds: unquoted empty fields still read as null,
+# while a quoted empty field ("") stays an empty string.
+_NO_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
-    """Read comma-separated text with a declared schema."""
-    return spark.read.schema(schema).option("header", header).csv(path)
+    """Read comma-separated text written by ``sinks.write_csv`` with a declared schema."""
+    return (
+        spark.read.schema(schema).option("header", header)
+        .option("nullValue", _NO_NULL_MARKER).option("timestampFormat", JSON_TIME_FORMAT)
+        .csv(path)
+    )

@@ -37,11 +37,16 @@ from tillroll.sources import schemas
 
 def landing_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the files landing in ``path``, oldest first, read with ``schema``."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """A stream of the files landing in ``path``, oldest first, read with ``schema``.
+
+    Only the declared columns are returned, even when files land in
+    ``key=value`` subfolders (whose keys the file source would add).
+    """
+    declared = schemas.struct(schema)
+    reader = spark.readStream.schema(declared).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+    return reader.load(path).select(*declared.fieldNames())
 
 
 def run(writer, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
