@@ -9,6 +9,7 @@ used as is, so the common case adds no expression at all.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +79,27 @@ def as_of_midnight(spark: SparkSession, as_of: _dt.date | str | None) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def _months_earlier(day: _dt.date, months: int) -> _dt.date:
+    index = day.year * 12 + (day.month - 1) - months
+    return _dt.date(index // 12, index % 12 + 1, 1)
+
+
 def within_months_before(spark: SparkSession, ts: Column | str, as_of, months: float = 6.0) -> Column:
     """True when ``ts`` is at most ``months`` fractional months before ``as_of``.
 
     Uses Spark's month difference: whole months when both days of month are
     equal or both are month-ends, else day differences over 31 days a month,
     time of day included. Later instants, future ones too, pass; null fails.
+
+    For a fixed ``as_of`` a plain lower bound on the instant, a month wider
+    than needed, is added: Parquet scans can skip row groups with it, while
+    the month rule still decides every row that is read.
     """
-    return F.months_between(as_of_midnight(spark, as_of), utc_wall(spark, ts)) <= F.lit(float(months))
+    c = F.col(ts) if isinstance(ts, str) else ts
+    exact = F.months_between(as_of_midnight(spark, as_of), utc_wall(spark, c)) <= F.lit(float(months))
+    if as_of is None:
+        return exact
+    day = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    first = _months_earlier(day, int(math.ceil(months)) + 1)
+    bound = _dt.datetime(first.year, first.month, first.day, tzinfo=_dt.timezone.utc)
+    return (c >= F.lit(bound)) & exact

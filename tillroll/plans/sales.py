@@ -57,12 +57,8 @@ FROM purchases
 
 # ---------------------------------------------------------------- leaderboards
 
-_MEASURES = {
-    # name -> (aggregate, output column)
-    "sales": (lambda: money.money_sum("total"), "gross_sales"),
-    "spending": (lambda: money.money_sum("total"), "gross_spending"),
-    "orders": (lambda: F.count("id"), "orders_count"),
-}
+# Output column of each leaderboard measure.
+_MEASURES = {"sales": "gross_sales", "spending": "gross_spending", "orders": "orders_count"}
 
 
 def period_entity_totals(orders: DataFrame, period: str, entity: str) -> DataFrame:
@@ -84,7 +80,7 @@ def period_entity_totals(orders: DataFrame, period: str, entity: str) -> DataFra
 def rank_period_entities(totals: DataFrame, period: str, entity: str, measure: str, k: int = 10) -> DataFrame:
     """Top k entities per period by one measure, ties by entity id (null first)."""
     source = "_orders" if measure == "orders" else "_sales"
-    out = _MEASURES[measure][1]
+    out = _MEASURES[measure]
     ranked = top_k_per_group(totals, [period], [desc(source), asc(entity)], k)
     return ranked.select(period, "rank", entity, F.col(source).alias(out))
 
@@ -168,7 +164,7 @@ def calendar_top10(orders: DataFrame, k: int = 10) -> DataFrame:
         parts.append(ranked.select(
             F.lit(report).alias("report"), F.col(period).alias("period"), "rank",
             F.col(entity).alias("entity_id"),
-            F.col(_MEASURES[measure][1]).cast("double").alias("measure"),
+            F.col(_MEASURES[measure]).cast("double").alias("measure"),
         ))
     result = parts[0]
     for p in parts[1:]:
