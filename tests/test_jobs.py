@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from tillroll.plans import landing, layouts, matrices, profiles, restocking, sales, shoppers
+from tillroll.plans import formats, landing, layouts, matrices, profiles, restocking, sales, shoppers
 
 
 def test_calendar_reports_one_folder_per_report_and_period(spark, sf001, tmp_path):
@@ -112,3 +112,21 @@ def test_profile_job_writes_json_lines(spark, sf001, tmp_path):
     out = str(tmp_path / "p")
     profiles.profile_image_metadata(spark, sf001, out=out)
     assert glob.glob(f"{out}/part-*.json")
+
+
+def test_nested_profiles_round_trip_exactly(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "odd")
+    if not os.path.isdir(root):
+        root = os.path.join(data_root, "sf0.01")
+    back = formats.json_nested_roundtrip(spark, root, out=str(tmp_path / "n"))
+    src = profiles.profiles(spark, root)
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_glob_scan_reads_only_matching_folders(spark, sf001, tmp_path):
+    out = str(tmp_path / "g")
+    got = formats.jsonl_glob_scan(spark, sf001, pattern="order_month=2017-0[1-3]*", out=out)
+    months = {r.m for r in got.selectExpr("month(timestamp) AS m").distinct().collect()}
+    assert months <= {1, 2, 3}
+    assert glob.glob(f"{out}/order_month=2018-*")
