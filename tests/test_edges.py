@@ -251,3 +251,22 @@ def test_matrix_entry_lines(spark):
     got = sorted(r.line for r in mx.entry_lines(cells).collect())
     assert got == ["MatrixEntry(0,1,5.0)", "MatrixEntry(1,1,1.0E7)", "MatrixEntry(1,2,9.0E-4)",
                    "MatrixEntry(2,3,-2.5)"]
+
+
+def test_hot_replay_group_is_spread_over_tasks(spark):
+    from tillroll.plans import landing
+
+    t = ts(2018, 7, 1)
+    # One made-up line replayed 250,001 times, and one invalid line present three times.
+    hot = spark.range(250_001).select(
+        F.lit("a").alias("id"), F.lit("c").alias("client_id"), F.lit(t).alias("timestamp"),
+        F.lit("p").alias("product_id"), F.lit(1).alias("quantity"), F.lit(2.0).alias("total"),
+        F.lit(t).alias("received_at"))
+    bad = orders_df(spark, [(None, "c", t, "p", 1, 2.0)] * 3)
+    rows = hot.unionByName(bad)
+    refused = landing.refused_purchases(rows)
+    assert {r.reason: r["count"] for r in refused.groupBy("reason").count().collect()} == {
+        "replay": 250_000, "missing_id": 3}
+    per_task = [r["count"] for r in refused.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) <= landing.COPY_CHUNK
+    assert landing.clean_purchases(rows).count() == 1

@@ -43,11 +43,14 @@ def test_matrix_name_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(matrix), EqualTo(matrix,c)]" in plan
 
 
-def test_basket_pairs_shuffle_lines_once(spark, sf001):
-    """Both self-join sides and the repeated-tuple branch share one shuffle of the lines."""
+def test_basket_pairs_shuffle_combined_tuples_only(spark, sf001):
+    """Lines are combined map-side into tuples before any shuffle; the tuples
+    are then shuffled once by order and that exchange serves both self-join
+    sides and the repeated-tuple branch."""
     df = warehouse.basket_pairs(spark, sf001)
     df.collect()
     final = plan_of(df)
     stages = final.count("ShuffleQueryStage")
     reused = final.count("ReusedExchange")
-    assert stages - reused == 1
+    assert stages - reused == 2
+    assert "partial_count" in final

@@ -7,8 +7,10 @@ code point so each unordered pair has one form.
 
 Pairs come from a self-join on the order id with an ordering condition, never
 from collecting an order into one list, so a large order spills like any sort
-instead of having to fit in memory. The lines are hash-partitioned by order
-once; the tuple count and the self-join both reuse that partitioning.
+instead of having to fit in memory. Lines are first reduced to distinct
+(order, quantity, name) tuples with map-side combining, so even an order
+holding a third of all lines reaches the self-join as at most one row per
+distinct tuple (bounded by catalogue names times quantities), not per line.
 """
 
 from __future__ import annotations
@@ -22,10 +24,7 @@ def order_tuples(lines: DataFrame, order: str = "order_id", quantity: str = "qua
     """Distinct (order, quantity, name) tuples with the number of lines holding each."""
     clean = lines.where(F.col(quantity).isNotNull() & F.col(name).isNotNull()).select(
         F.col(order).alias("order_id"), F.col(quantity).cast("bigint").alias("q"), F.col(name).alias("n"))
-    return (
-        clean.repartition("order_id")
-        .groupBy("order_id", "q", "n").agg(F.count(F.lit(1)).alias("c"))
-    )
+    return clean.groupBy("order_id", "q", "n").agg(F.count(F.lit(1)).alias("c"))
 
 
 def basket_pairs_of(lines: DataFrame, order: str = "order_id", quantity: str = "quantity",

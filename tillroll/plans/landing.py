@@ -63,12 +63,29 @@ def _accepted(grouped: DataFrame, cols: list[str]) -> DataFrame:
     return grouped.where(F.col("reason").isNull()).select(*cols)
 
 
+# Copies of one row are re-emitted in chunks of this many rows, one task each.
+COPY_CHUNK = 100_000
+
+
 def _refused(grouped: DataFrame, cols: list[str]) -> DataFrame:
-    """Invalid rows once per copy; valid rows once per extra copy, as replays."""
+    """Invalid rows once per copy; valid rows once per extra copy, as replays.
+
+    A row replayed millions of times is not expanded by one task: its count
+    is cut into chunks, the chunk rows are spread over tasks, and each task
+    emits the copies of its chunks.
+    """
     copies = F.when(F.col("reason").isNull(), F.col("_copies") - 1).otherwise(F.col("_copies"))
     reason = F.coalesce(F.col("reason"), F.lit("replay"))
     kept = grouped.where(copies > 0).select(*cols, reason.alias("reason"), copies.alias("_n"))
-    return kept.select(*cols, "reason", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_k")).drop("_k")
+    last_chunk = ((F.col("_n") - 1) / F.lit(COPY_CHUNK)).cast("long")
+    chunks = kept.select(*cols, "reason", "_n", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_c"))
+    sized = chunks.select(*cols, "reason", F.least(
+        F.lit(COPY_CHUNK).cast("long"), F.col("_n") - F.col("_c") * F.lit(COPY_CHUNK)).alias("_m"))
+    # A numbered round-robin shuffle: adaptive execution would merge the tiny
+    # chunk rows by bytes, ignoring how many rows each one emits.
+    spread = sized.repartition(int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.select(*cols, "reason", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"))).alias("_k")) \
+        .drop("_k")
 
 
 def clean_purchases(rows: DataFrame) -> DataFrame:
