@@ -270,3 +270,29 @@ def test_hot_replay_group_is_spread_over_tasks(spark):
     per_task = [r["count"] for r in refused.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) <= landing.COPY_CHUNK
     assert landing.clean_purchases(rows).count() == 1
+
+
+def test_blocked_product_equals_broadcast_product(spark, sf001):
+    import numpy as np
+
+    from tillroll.plans import matrices
+
+    a = matrices.stored(spark, sf001, "a")
+    b = matrices.stored(spark, sf001, "b")
+    broadcast = mx.multiply(a, b)
+    blocked = mx.multiply(a, b, broadcast_cells=0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = blocked.cells._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        rows = blocked.cells.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    want = np.zeros(broadcast.shape)
+    for r in broadcast.cells.collect():
+        want[r.i, r.j] = r.value
+    got = np.zeros(blocked.shape)
+    for r in rows:
+        got[r.i, r.j] = r.value
+    assert np.array_equal(got, want)

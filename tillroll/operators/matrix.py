@@ -9,8 +9,11 @@ A product joins the left cells with the right cells on the inner index and
 sums the products per (i, j); only non-zero operand cells take part, so sparse
 inputs cost in proportion to their non-zeros. When the right operand's shape
 proves it small, it is broadcast and the whole product runs map-side up to one
-shuffle of partial sums; otherwise both sides are shuffled on the inner index
-and adaptive execution splits skewed partitions.
+shuffle of partial sums. Otherwise the join key is (row block, column block,
+inner index): each left cell is copied to every column block and each right
+cell to every row block (at most ``MAX_BLOCKS`` copies each), so the work
+spreads over blocks x blocks x inner-index tasks instead of being capped by
+the inner dimension.
 
 Powers and chains cut lineage after each product (a reliable checkpoint in
 the shared folder), so plans stay flat however many rounds run.
@@ -27,6 +30,9 @@ from tillroll import workspace
 
 # Right operands with at most this many cells (about 24 bytes each) are broadcast.
 BROADCAST_CELLS = 2_000_000
+# Rows (columns) per block of the blocked join, and the most blocks per side.
+BLOCK = 1024
+MAX_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -101,7 +107,11 @@ def _operand(m: Matrix) -> DataFrame:
     return m.cells if m.settled else m.cells.where(F.col("value") != 0)
 
 
-def multiply(left: Matrix, right: Matrix) -> Matrix:
+def _blocks(n: int) -> int:
+    return max(1, min(MAX_BLOCKS, -(-n // BLOCK)))
+
+
+def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS) -> Matrix:
     """The product ``left * right``; fails when the inner dimensions differ."""
     if left.n_cols != right.n_rows:
         raise ValueError(f"cannot multiply {left.shape} by {right.shape}: inner dimensions differ")
@@ -110,10 +120,17 @@ def multiply(left: Matrix, right: Matrix) -> Matrix:
     # saves a shuffle of the (large) left operand; zero cells are dropped.
     a = _operand(left).select("i", F.col("j").alias("k"), F.col("value").alias("a"))
     b = _operand(right).select(F.col("i").alias("k"), "j", F.col("value").alias("b"))
-    if right.n_rows * right.n_cols <= BROADCAST_CELLS:
-        b = F.broadcast(b)
+    if right.n_rows * right.n_cols <= broadcast_cells:
+        joined = a.join(F.broadcast(b), "k")
+    else:
+        row_blocks, col_blocks = _blocks(left.n_rows), _blocks(right.n_cols)
+        a = a.select("*", F.pmod(F.col("i"), F.lit(row_blocks).cast("long")).alias("rb"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.lit(col_blocks - 1).cast("long"))).alias("cb"))
+        b = b.select("*", F.pmod(F.col("j"), F.lit(col_blocks).cast("long")).alias("cb"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))).alias("rb"))
+        joined = a.join(b, ["rb", "cb", "k"])
     product = (
-        a.join(b, "k").groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("value"))
+        joined.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("value"))
         .where(F.col("value") != 0)
     )
     return Matrix(product, left.n_rows, right.n_cols, settled=True)
