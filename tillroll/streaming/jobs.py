@@ -61,16 +61,27 @@ def run(writer, available_now: bool = True, interval: str | None = None) -> Stre
 # ---------------------------------------------------------------- landing
 
 def ingest_purchases(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                     files_per_batch: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+                     files_per_batch: int | None = None, available_now: bool = True,
+                     replay_horizon: str | None = None) -> list[StreamingQuery]:
     """Land valid distinct sales lines into ``table`` and invalid ones into ``quarantine``.
 
     Two queries share the source, each with its own checkpoint under
     ``checkpoint``. Returns the started (or finished) queries.
+
+    By default a replayed line is dropped however late it arrives, which keeps
+    one state entry per distinct line for good. When replays are known to
+    arrive within ``replay_horizon`` (for example ``"2 days"``) of the first
+    copy, deduplication is bounded by a watermark on ``received_at`` and state
+    older than the horizon is dropped.
     """
     stream = landing_stream(spark, source, schemas.PURCHASES, files_per_batch=files_per_batch)
     cols = stream.columns
     checked = stream.withColumn("reason", first_broken_rule(purchase_rules()))
-    valid = checked.where(F.col("reason").isNull()).select(*cols).dropDuplicates(cols)
+    valid = checked.where(F.col("reason").isNull()).select(*cols)
+    if replay_horizon:
+        valid = valid.withWatermark("received_at", replay_horizon).dropDuplicatesWithinWatermark(cols)
+    else:
+        valid = valid.dropDuplicates(cols)
     invalid = checked.where(F.col("reason").isNotNull())
     landed = (valid.writeStream.format("parquet").option("path", table)
               .option("checkpointLocation", f"{checkpoint}/table").outputMode("append"))
