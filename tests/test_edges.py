@@ -296,3 +296,10 @@ def test_blocked_product_equals_broadcast_product(spark, sf001):
     for r in rows:
         got[r.i, r.j] = r.value
     assert np.array_equal(got, want)
+
+
+def test_leaderboard_with_both_measures(spark):
+    rows = [("a", "c", ts(2018, 7, 1), "p1", 1, 5.0), (None, "c", ts(2018, 7, 1), "p1", 1, 5.0),
+            ("b", "c", ts(2018, 7, 1), "p2", 1, 7.0)]
+    got = sales.top_products_by_weekday(orders_df(spark, rows), "orders", both=True).orderBy("rank").collect()
+    assert [(r.product_id, r.orders_count, r.gross_sales) for r in got] == [("p1", 1, 10.0), ("p2", 1, 7.0)]

@@ -77,22 +77,34 @@ def period_entity_totals(orders: DataFrame, period: str, entity: str) -> DataFra
     )
 
 
-def rank_period_entities(totals: DataFrame, period: str, entity: str, measure: str, k: int = 10) -> DataFrame:
-    """Top k entities per period by one measure, ties by entity id (null first)."""
+def rank_period_entities(totals: DataFrame, period: str, entity: str, measure: str, k: int = 10,
+                         both: bool = False) -> DataFrame:
+    """Top k entities per period by one measure, ties by entity id (null first).
+
+    With ``both`` the other measure is returned too (sales or spend next to
+    the line count), as a report that shows both figures for the same ranks.
+    """
     source = "_orders" if measure == "orders" else "_sales"
     out = _MEASURES[measure]
     ranked = top_k_per_group(totals, [period], [desc(source), asc(entity)], k)
-    return ranked.select(period, "rank", entity, F.col(source).alias(out))
+    cols = [period, "rank", entity, F.col(source).alias(out)]
+    if both:
+        other = "_sales" if source == "_orders" else "_orders"
+        name = ("gross_spending" if period == "month" else "gross_sales") if other == "_sales" else "orders_count"
+        cols.append(F.col(other).alias(name))
+    return ranked.select(*cols)
 
 
-def top_products_by_weekday(orders: DataFrame, measure: str = "sales", k: int = 10) -> DataFrame:
+def top_products_by_weekday(orders: DataFrame, measure: str = "sales", k: int = 10,
+                            both: bool = False) -> DataFrame:
     totals = period_entity_totals(orders, "day_of_week", "product_id")
-    return rank_period_entities(totals, "day_of_week", "product_id", measure, k)
+    return rank_period_entities(totals, "day_of_week", "product_id", measure, k, both)
 
 
-def top_clients_by_month(orders: DataFrame, measure: str = "spending", k: int = 10) -> DataFrame:
+def top_clients_by_month(orders: DataFrame, measure: str = "spending", k: int = 10,
+                         both: bool = False) -> DataFrame:
     totals = period_entity_totals(orders, "month", "client_id")
-    return rank_period_entities(totals, "month", "client_id", measure, k)
+    return rank_period_entities(totals, "month", "client_id", measure, k, both)
 
 
 def weekday_products_by_sales(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
