@@ -1,7 +1,7 @@
 """Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
-approximate percentile aggregate; both merge partial states across tasks,
+Distinct counts use Spark's DataSketches HyperLogLog aggregate and quantiles
+its approximate percentile aggregate; both merge partial states across tasks,
 so a hot group never needs its rows in one place.
 
 Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
@@ -20,9 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(col: str | Column, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct non-null values, relative standard deviation ``rsd``."""
-    return F.approx_count_distinct(col, rsd=rsd)
+def distinct_estimate(col: str | Column, lg_k: int = 13) -> Column:
+    """HyperLogLog estimate of distinct non-null values with 2**lg_k registers.
+
+    Uses the DataSketches HLL aggregate: relative standard error about
+    1.04 / sqrt(2**lg_k), exact-list state while a group has few values (so
+    small groups stay small), and mergeable sketches.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
 def quantile_estimates(col: str | Column, quantiles: list[float], accuracy: int = 10_000) -> Column:

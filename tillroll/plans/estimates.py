@@ -19,15 +19,15 @@ def purchases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "purchases")
 
 
-def distinct_buyers(orders: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct shoppers per product (HyperLogLog++).
+def distinct_buyers(orders: DataFrame, lg_k: int = 13) -> DataFrame:
+    """Estimated distinct shoppers per product (HyperLogLog).
 
-    rsd 0.015 gives 2**13 registers (about 6 KB of state per product and
-    task) and a true standard error near 1.15%, so the 5% bound holds at more
-    than four standard errors.
+    2**13 registers give a standard error near 1.15%, so the 5% bound holds at
+    more than four standard errors; products with few buyers keep an exact
+    list of them instead of the register array.
     """
     return orders.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        sketches.distinct_estimate("client_id", rsd).alias("buyers_estimate"))
+        sketches.distinct_estimate("client_id", lg_k).alias("buyers_estimate"))
 
 
 def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
@@ -60,19 +60,18 @@ def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
     return heavy_products(purchases(spark, root))
 
 
-def monthly_active(orders: DataFrame, rsd: float = 0.0075) -> DataFrame:
+def monthly_active(orders: DataFrame, lg_k: int = 15) -> DataFrame:
     """Per UTC month: exact lines and estimated distinct shoppers.
 
-    rsd 0.0075 gives 2**15 registers and a standard error near 0.57%, so the
-    3% bound holds at five standard errors; there are few months, so the
-    larger state is cheap.
+    2**15 registers give a standard error near 0.57%, so the 3% bound holds at
+    five standard errors; there are few months, so the larger state is cheap.
     """
     spark = orders.sparkSession
     return (
         orders.where(F.col("timestamp").isNotNull())
         .groupBy(cal.month_start(spark, "timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("lines"),
-             sketches.distinct_estimate("client_id", rsd).alias("shoppers_estimate"))
+             sketches.distinct_estimate("client_id", lg_k).alias("shoppers_estimate"))
     )
 
 
