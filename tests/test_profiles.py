@@ -44,7 +44,7 @@ def test_header_fields_match_plain_python(spark, data_root, table):
         assert tuple(r.h) == header_by_hand(r.d), r.d[:80] if r.d else r.d
 
 
-def test_contract_examples(spark):
+def test_header_rule_examples(spark):
     # Made-up image payloads covering comments, CRLF, doubled spaces, binary pixels and truncation.
     cases = {
         b"P2\n# c\n3 2\n255\n1 2 3": ("P2", "3", "2", "255"),
