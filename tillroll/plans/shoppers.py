@@ -317,11 +317,14 @@ FROM i LEFT JOIN c ON c.client_id = i.id
 
 def product_scores(orders: DataFrame, stock: DataFrame) -> DataFrame:
     """Per product code: sales, buyers, restocks and stock balance; replays count once."""
-    sold = (
-        orders.distinct().where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-            F.sum("quantity").alias("units_sold"), money.exact_sum("total").alias("_sales"),
-            F.count_distinct("client_id").alias("buyers"))
+    # Two aggregation levels instead of a distinct count next to sums: Spark
+    # would otherwise expand every line once per kind of aggregate.
+    per_buyer = (
+        orders.distinct().where(F.col("product_id").isNotNull()).groupBy("product_id", "client_id").agg(
+            F.sum("quantity").alias("_q"), money.exact_sum("total").alias("_s"))
     )
+    sold = per_buyer.groupBy("product_id").agg(
+        F.sum("_q").alias("units_sold"), F.sum("_s").alias("_sales"), F.count("client_id").alias("buyers"))
     stocked = (
         stock.distinct().where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
             F.sum("quantity").alias("units_stocked"), money.exact_sum("total").alias("_cost"))
@@ -372,10 +375,14 @@ def country_months(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     lines = orders.where(F.col("timestamp").isNotNull()).distinct()
     joined = lines.join(current, "client_id")
     country = F.regexp_replace("country", r"^\s+|\s+$", "")
-    return joined.groupBy(country.alias("country"), cal.month_start(spark, "timestamp").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("client_id").alias("shoppers"),
-        money.money_sum("total").alias("sales"),
+    # Per shopper first, then per (country, month): no distinct-count expansion.
+    per_shopper = joined.groupBy(
+        country.alias("country"), cal.month_start(spark, "timestamp").alias("month"), "client_id",
+    ).agg(F.count(F.lit(1)).alias("_n"), money.exact_sum("total").alias("_s"))
+    return per_shopper.groupBy("country", "month").agg(
+        F.sum("_n").alias("lines"),
+        F.count(F.lit(1)).alias("shoppers"),
+        F.sum("_s").cast("double").alias("sales"),
     )
 
 
