@@ -426,6 +426,23 @@ def spending_reports(spark: SparkSession, root: str, out: str | None = None,
     )
 
 
+def _spending_long_sql() -> str:
+    parts = []
+    for report, source, key, metrics in (
+        ("hourly_spending", HOURLY_SPENDING_SQL, "hour", ["average_spending", "min_spending", "max_spending"]),
+        ("discount_list", DISCOUNT_LIST_SQL, "product_id",
+         ["total_products_sold", "total_registered_sales", "unit_product_price", "new_unit_product_price"]),
+        ("client_volume_histogram", CLIENT_VOLUME_HISTOGRAM_SQL, "products_count", ["clients_count"]),
+    ):
+        for m in metrics:
+            parts.append(f"SELECT '{report}' AS report, CAST({key} AS VARCHAR) AS group_key, '{m}' AS metric, "
+                         f"CAST({m} AS DOUBLE) AS value FROM ({source})")
+    return "\nUNION ALL\n".join(parts)
+
+
+SPENDING_REPORTS_SQL = _spending_long_sql()
+
+
 # ---------------------------------------------------------------- SQL period report
 
 PERIOD_REPORT_STATEMENT = """
