@@ -223,13 +223,16 @@ def order_counts_per_product(orders: DataFrame) -> DataFrame:
 def product_order_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Count lines per product and write the sorted list as headerless CSV.
 
-    The sort is a range-partitioned global sort, so the part files hold the
-    rows in order. Returns the rows read back with their declared types.
+    The sort is a range-partitioned global sort, so the part files, taken in
+    name order, hold the rows in order. Returns the rows read back with their
+    declared types, in the same order.
     """
     out = out or workspace.output_dir(spark, "product_order_counts")
     counts = order_counts_per_product(purchases(spark, root))
     sinks.write_csv(counts, out, header=False)
-    return read_csv(spark, out, ("product_id string, orders_count bigint"), header=False)
+    back = read_csv(spark, out, "product_id string, orders_count bigint", header=False)
+    # Reading splits files by size, not name, so the order is restored here.
+    return back.orderBy(desc("orders_count"), asc("product_id"))
 
 
 PRODUCT_ORDER_COUNTS_SQL = """
