@@ -2,8 +2,9 @@
 
 Reports bucket order times by UTC calendar fields whatever the session time
 zone is. When the session is not in UTC the instant is first turned into its
-UTC wall-clock time (a timestamp without time zone); otherwise the column is
-used as is, so the common case adds no expression at all.
+UTC wall-clock time (a timestamp without time zone, computed from epoch
+microseconds); otherwise the column is used as is, so the common case adds no
+expression at all.
 """
 
 from __future__ import annotations
@@ -21,13 +22,23 @@ def session_in_utc(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
 
 
+_DAY_MICROS = 86_400_000_000
+
+
 def utc_wall(spark: SparkSession, ts: Column | str) -> Column:
-    """The UTC wall-clock time of an instant, for calendar field extraction."""
+    """The UTC wall-clock time of an instant, for calendar field extraction.
+
+    Outside a UTC session the wall clock is built from epoch microseconds
+    (whole days to a date, the rest as microseconds of the day), never through
+    local time, so daylight-saving overlaps and gaps cannot shift a field.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
     if session_in_utc(spark):
         return c
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), c.cast("timestamp_ntz"))
+    micros = F.unix_micros(c)
+    of_day = F.pmod(micros, F.lit(_DAY_MICROS))
+    days = ((micros - of_day) / F.lit(_DAY_MICROS)).cast("int")
+    return F.timestamp_add("MICROSECOND", of_day, F.date_from_unix_date(days).cast("timestamp_ntz"))
 
 
 def weekday(spark: SparkSession, ts: Column | str) -> Column:
