@@ -4,6 +4,8 @@ Jobs never invent a machine-local folder on a cluster. They use the shared
 folder the cluster names in ``spark.checkpoint.dir`` (or the SparkContext's
 checkpoint directory). Only a ``local[...]`` session without that setting gets
 a fresh temporary folder, which is then registered as its checkpoint folder.
+Intermediate tables go to ``<folder>/tillroll-stage/<id>``, job outputs to
+``<folder>/tillroll-output/<job>``.
 """
 
 from __future__ import annotations
@@ -42,18 +44,6 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable and return the folder it writes to."""
-    folder = work_dir(spark)
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def output_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """Default output folder of a job under the shared folder.
 
@@ -64,10 +54,13 @@ def output_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably so later stages do not replay its plan.
+    """Materialize ``df`` as a Parquet table in the shared folder and read it back.
 
-    Uses a reliable checkpoint in the shared folder: it survives the loss of
-    the executors that computed it.
+    Later stages read the stored table instead of replaying ``df``'s plan;
+    the table survives the loss of the executors that computed it, is
+    compressed and columnar, and gives the planner its real size.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/tillroll-stage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
