@@ -15,7 +15,7 @@ cell to every row block (at most ``MAX_BLOCKS`` copies each), so the work
 spreads over blocks x blocks x inner-index tasks instead of being capped by
 the inner dimension.
 
-Powers and chains cut lineage after each product (a reliable checkpoint in
+Powers and chains cut lineage after each product (a Parquet table in
 the shared folder), so plans stay flat however many rounds run.
 """
 

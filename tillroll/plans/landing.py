@@ -6,7 +6,7 @@ often they were replayed; refused rows go to a quarantine folder with the
 first rule they break, and each extra copy of a valid row with ``replay``.
 
 Rows are grouped once by all their columns: that yields the distinct rows and
-the replay counts together, and the job checkpoints the grouped rows so the
+the replay counts together, and the job stores the grouped rows once so the
 table and the quarantine are written from one evaluation.
 """
 

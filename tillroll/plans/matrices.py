@@ -99,7 +99,7 @@ def matrix_text_product(spark: SparkSession, root: str, left: str = "a", right:
 
     Writes one ``MatrixEntry(i,j,value)`` line per non-zero cell, failing if
     ``out`` exists (by default a new folder per run). The product is
-    checkpointed once, then written and returned.
+    stored once, then written and returned.
     """
     out = out or workspace.output_dir(spark, "matrix_text_product", fresh=True)
     product = workspace.cut_lineage(mx.multiply(stored(spark, root, left), stored(spark, root, right)).cells)

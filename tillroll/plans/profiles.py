@@ -64,7 +64,7 @@ def validate_images(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def profile_image_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write accepted profiles as a Parquet table and rejected ones to a quarantine folder.
 
-    The check is evaluated once: profiles with their reason are checkpointed,
+    The check is evaluated once: profiles with their reason are stored once,
     then split into ``out/accepted`` (Parquet) and ``out/quarantine`` (JSON
     lines). Returns the rejected profiles with their reason.
     """

@@ -6,7 +6,7 @@ totals, and a per-category summary. The category is the first two characters
 of the restock's order id, as the shop's buyers file them.
 
 One aggregate, the weekly product totals, feeds every report; within one plan
-Spark reuses its shuffle, and the file-to-file job checkpoints it once for its
+Spark reuses its shuffle, and the file-to-file job stores it once for its
 three outputs.
 """
 
@@ -222,7 +222,7 @@ WEEKLY_REPORTS = (
 def weekly_category_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Top-five totals, bottom-five totals and category summary, each one gzip CSV file.
 
-    The weekly totals are checkpointed once into the shared folder; the three
+    The weekly totals are stored once in the shared folder; the three
     reports are then small and each is written as a single headerless gzip
     CSV under ``out/top_5_most``, ``out/top_5_least`` and ``out/categories``.
     Returns the three reports as one table with a ``report`` column.
