@@ -5,11 +5,19 @@ cells are zero; cells repeated at one (i, j) add up. The shape is the largest
 index plus one unless given, and is carried along because dropping zero cells
 can hide trailing rows or columns.
 
-A product joins the left cells with the right cells on the inner index and
-sums the products per (i, j); only non-zero operand cells take part, so sparse
-inputs cost in proportion to their non-zeros. When the right operand's shape
-proves it small, it is broadcast and the whole product runs map-side up to one
-shuffle of partial sums. Otherwise the join key is (row block, column block,
+When the right operand's shape proves it small (at most ``DENSE_RIGHT_CELLS``
+cells) and the left rows are short, the product runs row by row: the left
+cells are gathered into rows (one group per row index, bounded by the column
+count), the right operand is broadcast once as a dense array, and each task
+multiplies Arrow batches of rows with numpy. A tall left matrix then costs
+one shuffle of its cells and one small matrix product per batch, instead of
+one joined row per scalar product.
+
+Otherwise a product joins the left cells with the right cells on the inner
+index and sums the products per (i, j); only non-zero operand cells take
+part, so sparse inputs cost in proportion to their non-zeros. When the right
+operand is small it is broadcast and the whole product runs map-side up to
+one shuffle of partial sums. Otherwise the join key is (row block, column block,
 inner index): each left cell is copied to every column block and each right
 cell to every row block (at most ``MAX_BLOCKS`` copies each), so the work
 spreads over blocks x blocks x inner-index tasks instead of being capped by
@@ -30,6 +38,11 @@ from tillroll import workspace
 
 # Right operands with at most this many cells (about 24 bytes each) are broadcast.
 BROADCAST_CELLS = 2_000_000
+# Dense row-by-row products: the largest right operand (cells, 8 bytes each
+# once dense), the longest left row, and the most values held per chunk.
+DENSE_RIGHT_CELLS = 2_000_000
+DENSE_MAX_INNER = 4096
+DENSE_CHUNK_VALUES = 4_000_000
 # Rows (columns) per block of the blocked join, and the most blocks per side.
 BLOCK = 1024
 MAX_BLOCKS = 32
@@ -111,10 +124,57 @@ def _blocks(n: int) -> int:
     return max(1, min(MAX_BLOCKS, -(-n // BLOCK)))
 
 
-def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS) -> Matrix:
-    """The product ``left * right``; fails when the inner dimensions differ."""
+def _multiply_dense_rows(left: Matrix, right: Matrix) -> Matrix:
+    """Row-by-row product with the right operand dense and broadcast (see module notes)."""
+    import numpy as np
+
+    spark = left.cells.sparkSession
+    # The right operand is proven small by its shape: at most DENSE_RIGHT_CELLS.
+    b_cells = _operand(right).toPandas()
+    dense_b = np.zeros((right.n_rows, right.n_cols))
+    np.add.at(dense_b, (b_cells["i"].to_numpy(), b_cells["j"].to_numpy()), b_cells["value"].to_numpy())
+    shared = spark.sparkContext.broadcast(dense_b)
+    n_inner, n_out = left.n_cols, right.n_cols
+    chunk = max(1, DENSE_CHUNK_VALUES // max(n_inner, n_out, 1))
+
+    def times_right(batches):
+        import numpy as np
+        import pandas as pd
+
+        b = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), chunk):
+                part = batch.iloc[start:start + chunk]
+                lengths = part["js"].map(len).to_numpy()
+                if lengths.sum() == 0:
+                    continue
+                rows = np.repeat(np.arange(len(part)), lengths)
+                a = np.zeros((len(part), n_inner))
+                np.add.at(a, (rows, np.concatenate(part["js"].to_numpy()).astype(np.int64)),
+                          np.concatenate(part["vs"].to_numpy()).astype(np.float64))
+                c = a @ b
+                r, j = np.nonzero(c)
+                yield pd.DataFrame({"i": part["i"].to_numpy()[r].astype(np.int64),
+                                    "j": j.astype(np.int64), "value": c[r, j]})
+
+    rows = _operand(left).groupBy("i").agg(F.collect_list("j").alias("js"), F.collect_list("value").alias("vs"))
+    product = rows.mapInPandas(times_right, "i long, j long, value double")
+    return Matrix(product, left.n_rows, right.n_cols, settled=True)
+
+
+def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS,
+             method: str = "auto") -> Matrix:
+    """The product ``left * right``; fails when the inner dimensions differ.
+
+    ``method`` is ``auto``, ``dense_rows`` or ``cells``.
+    """
     if left.n_cols != right.n_rows:
         raise ValueError(f"cannot multiply {left.shape} by {right.shape}: inner dimensions differ")
+    small_right = right.n_rows * right.n_cols <= DENSE_RIGHT_CELLS and left.n_cols <= DENSE_MAX_INNER
+    if method == "dense_rows" or (method == "auto" and small_right and broadcast_cells > 0):
+        if not small_right:
+            raise ValueError("the dense row-by-row product needs a small right operand and short rows")
+        return _multiply_dense_rows(left, right)
     # The product is linear in each operand, so repeated cells need not be
     # added up first: the final sum per (i, j) adds them. Skipping that step
     # saves a shuffle of the (large) left operand; zero cells are dropped.
