@@ -31,7 +31,7 @@ def land_jsonl(df: DataFrame, path: str, by_month: bool = False) -> None:
     if by_month:
         dated = df.withColumn("order_month", cal.month_start(df.sparkSession, "timestamp"))
         dated.hint("rebalance", "order_month").write.mode("overwrite") \
-            .option("compression", "gzip").option("timestampFormat", sinks.JSON_TIME_FORMAT) \
+            .option("compression", "gzip").option("timestampFormat", sinks.TEXT_TIME_FORMAT) \
             .partitionBy("order_month").json(path)
     else:
         sinks.write_jsonl(df, path, compression="gzip")
@@ -59,7 +59,7 @@ def jsonl_inferred_scan(spark: SparkSession, root: str, out: str | None = None)
     land_jsonl(read_table(spark, root, "purchases"), path)
     inferred = read_jsonl(spark, path)
     restored = inferred.select(*[
-        (F.try_to_timestamp(F.col(c), F.lit(sinks.JSON_TIME_FORMAT)) if c in PURCHASE_TIMES else F.col(c)).alias(c)
+        (F.try_to_timestamp(F.col(c), F.lit(sinks.TEXT_TIME_FORMAT)) if c in PURCHASE_TIMES else F.col(c)).alias(c)
         for c in inferred.columns])
     return conform(restored, schemas.PURCHASES.replace("quantity int", "quantity bigint"))
 

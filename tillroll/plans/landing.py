@@ -172,7 +172,7 @@ WHERE id IS NOT NULL AND product_id IS NOT NULL AND "timestamp" IS NOT NULL AND
 ROUNDTRIP_RESTOCKS = (
     "id string, product_id string, quantity bigint, timestamp timestamp, total double, received_at timestamp")
 
-TIME_FORMAT = sinks.JSON_TIME_FORMAT
+TIME_FORMAT = sinks.TEXT_TIME_FORMAT
 
 
 def restocks_jsonl_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

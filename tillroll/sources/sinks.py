@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 # Times keep microseconds and their offset, so text outputs read back exactly.
-JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TEXT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _prepare(df: DataFrame, single_file: bool, sort_by=None) -> DataFrame:
@@ -35,7 +35,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
         _prepare(df, single_file, sort_by).write.mode(mode).option("header", header)
         # Spark trims text fields on write by default; values are kept exactly.
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", JSON_TIME_FORMAT)
+        .option("timestampFormat", TEXT_TIME_FORMAT)
     )
     if compression:
         writer = writer.option("compression", compression)
@@ -46,7 +46,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
     """Write JSON lines, nested columns kept as nested objects, times to the microsecond."""
-    writer = df.write.mode(mode).option("timestampFormat", JSON_TIME_FORMAT)
+    writer = df.write.mode(mode).option("timestampFormat", TEXT_TIME_FORMAT)
     if compression:
         writer = writer.option("compression", compression)
     writer.json(path)

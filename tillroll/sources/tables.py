@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources import schemas
-from tillroll.sources.sinks import JSON_TIME_FORMAT
+from tillroll.sources.sinks import TEXT_TIME_FORMAT
 
 
 def table_path(root: str, name: str) -> str:
@@ -76,6 +76,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
     """Read comma-separated text written by ``sinks.write_csv`` with a declared schema."""
     return (
         spark.read.schema(schema).option("header", header)
-        .option("nullValue", _NO_NULL_MARKER).option("timestampFormat", JSON_TIME_FORMAT)
+        .option("nullValue", _NO_NULL_MARKER).option("timestampFormat", TEXT_TIME_FORMAT)
         .csv(path)
     )
