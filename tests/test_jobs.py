@@ -130,3 +130,15 @@ def test_glob_scan_reads_only_matching_folders(spark, sf001, tmp_path):
     months = {r.m for r in got.selectExpr("month(timestamp) AS m").distinct().collect()}
     assert months <= {1, 2, 3}
     assert glob.glob(f"{out}/order_month=2018-*")
+
+
+def test_matrix_sink_lines_read_back_to_cells(spark, sf001, tmp_path):
+    from tillroll.operators import matrix as mx
+
+    lines = matrices.matrix_text_sink(spark, sf001, name="b", out=str(tmp_path / "b")).collect()
+    parsed = {}
+    for r in lines:
+        i, j, v = r.line[len("MatrixEntry("):-1].split(",")
+        parsed[(int(i), int(j))] = float(v)
+    cells = mx.non_zero(matrices.stored(spark, sf001, "b")).collect()
+    assert parsed == {(c.i, c.j): c.value for c in cells}

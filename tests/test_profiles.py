@@ -77,3 +77,46 @@ def test_validation_reasons(spark, sf001, tmp_path):
     bad = accepted.where(~F.col("image.metadata.magic").isin(*image.MAGIC_CODES)
                          | ~F.col("image.metadata.width").rlike("^[0-9]+$"))
     assert bad.count() == 0
+
+
+def reason_by_hand(data):
+    if data is None:
+        return "no_image"
+    if len(data) % 4 or not re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", data):
+        return "not_base64"
+    magic, width, height, max_value = header_by_hand(data)
+    if magic not in ("P1", "P2", "P3", "P4", "P5", "P6"):
+        return "bad_magic"
+    needs_max = magic in ("P2", "P3", "P5", "P6")
+    if height is None or (needs_max and max_value is None):
+        return "short_header"
+
+    def ok(token):
+        return token is not None and token.isascii() and token.isdigit() and 1 <= int(token) <= 65535
+
+    if not ok(width) or not ok(height) or (needs_max and not ok(max_value)):
+        return "bad_number"
+    return None
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_format_counts_and_reasons_match_plain_python(spark, data_root, table, tmp_path):
+    from collections import Counter
+
+    root = os.path.join(data_root, table)
+    if not os.path.isdir(root):
+        pytest.skip("absent")
+    rows = profiles.profiles(spark, root).select(F.col("image.data").alias("d"), "isAlive").collect()
+    want_counts = Counter()
+    want_alive = Counter()
+    for r in rows:
+        magic = header_by_hand(r.d)[0]
+        want_counts[magic] += 1
+        want_alive[magic] += 1 if r.isAlive else 0
+    got = {r.magic: (r.profiles, r.alive) for r in profiles.image_format_counts(spark, root).collect()}
+    assert got == {m: (want_counts[m], want_alive[m]) for m in want_counts}
+    want_reasons = Counter(reason_by_hand(r.d) for r in rows)
+    want_reasons.pop(None, None)
+    rejected = profiles.profile_image_validation(spark, root, out=str(tmp_path / "v"))
+    got_reasons = Counter(r.reason for r in rejected.select("reason").collect())
+    assert got_reasons == want_reasons
