@@ -67,3 +67,22 @@ def test_segments_are_reproducible(spark, sf0001):
     a = behaviour.client_segments(spark, sf0001).select("client_id", "segment")
     b = behaviour.client_segments(spark, sf0001).select("client_id", "segment")
     assert a.exceptAll(b).count() == 0
+
+
+def test_segment_profiles_cover_all_shoppers(spark, sf0001):
+    seg = behaviour.client_segments(spark, sf0001)
+    prof = behaviour.segment_profiles(seg).collect()
+    assert sum(r.shoppers for r in prof) == seg.count()
+    spends = [r.mean_spend for r in sorted(prof, key=lambda r: r.segment) if r.segment > 0]
+    assert spends == sorted(spends, reverse=True)
+
+
+def test_backtest_errors_are_consistent(spark, sf001):
+    rows = demand.weekly_demand_backtest(spark, sf001).collect()
+    assert rows
+    assert all(abs(r.abs_error - abs(r.forecast_units - r.actual_units)) < 1e-9 for r in rows)
+    weekly = demand.weekly_units(read_table(spark, sf001, "purchases"))
+    held = rows[0].held_out_week
+    sold = {r.product_id: r.units for r in weekly.where(F.col("week") == F.lit(held)).collect()}
+    got = {r.product_id: r.actual_units for r in rows if r.actual_units}
+    assert got == {k: v for k, v in sold.items() if v}

@@ -81,3 +81,27 @@ def demand_plan(orders: DataFrame, stock: DataFrame, alpha: float = 0.5) -> Data
 
 def weekly_demand_forecast(spark: SparkSession, root: str, alpha: float = 0.5) -> DataFrame:
     return demand_plan(read_table(spark, root, "purchases"), read_table(spark, root, "restocks"), alpha)
+
+
+def backtest(orders: DataFrame, alpha: float = 0.5) -> DataFrame:
+    """Forecast the last complete week from the weeks before it and compare with what sold.
+
+    One row per product sold before or in that week: the forecast, the units
+    actually sold (0 if none), and the absolute error. Use it to compare
+    smoothing factors before trusting a restock plan.
+    """
+    weekly = weekly_units(orders)
+    held = last_complete_week(orders)
+    forecast = smoothed_forecast(weekly, alpha, F.date_sub(held, 7))
+    actual = weekly.where(F.col("week") == held).select("product_id", F.col("units").alias("actual_units"))
+    joined = forecast.join(actual, "product_id", "full")
+    units = F.coalesce("forecast_units", F.lit(0.0))
+    sold = F.coalesce("actual_units", F.lit(0)).cast("bigint")
+    return joined.select(
+        "product_id", held.alias("held_out_week"), units.alias("forecast_units"), sold.alias("actual_units"),
+        F.abs(units - sold).alias("abs_error"),
+    )
+
+
+def weekly_demand_backtest(spark: SparkSession, root: str, alpha: float = 0.5) -> DataFrame:
+    return backtest(read_table(spark, root, "purchases"), alpha)
