@@ -303,3 +303,22 @@ def test_leaderboard_with_both_measures(spark):
             ("b", "c", ts(2018, 7, 1), "p2", 1, 7.0)]
     got = sales.top_products_by_weekday(orders_df(spark, rows), "orders", both=True).orderBy("rank").collect()
     assert [(r.product_id, r.orders_count, r.gross_sales) for r in got] == [("p1", 1, 10.0), ("p2", 1, 7.0)]
+
+
+def test_dense_row_product_equals_cell_product(spark, sf001):
+    import numpy as np
+
+    from tillroll.plans import matrices
+
+    a = matrices.stored(spark, sf001, "a")
+    b = matrices.stored(spark, sf001, "b")
+    dense = mx.multiply(a, b, method="dense_rows")
+    cells = mx.multiply(a, b, method="cells")
+    assert "MapInPandas" in dense.cells._jdf.queryExecution().executedPlan().toString()
+    want = np.zeros(cells.shape)
+    for r in cells.cells.collect():
+        want[r.i, r.j] = r.value
+    got = np.zeros(dense.shape)
+    for r in dense.cells.collect():
+        got[r.i, r.j] = r.value
+    assert np.array_equal(got, want)

@@ -6,7 +6,8 @@ index plus one unless given, and is carried along because dropping zero cells
 can hide trailing rows or columns.
 
 When the right operand's shape proves it small (at most ``DENSE_RIGHT_CELLS``
-cells) and the left rows are short, the product runs row by row: the left
+cells), the left rows are short and the left operand is large enough to pay
+for the setup, the product runs row by row: the left
 cells are gathered into rows (one group per row index, bounded by the column
 count), the right operand is broadcast once as a dense array, and each task
 multiplies Arrow batches of rows with numpy. A tall left matrix then costs
@@ -42,6 +43,9 @@ BROADCAST_CELLS = 2_000_000
 # once dense), the longest left row, and the most values held per chunk.
 DENSE_RIGHT_CELLS = 2_000_000
 DENSE_MAX_INNER = 4096
+# Below this many left cells the fixed cost of the dense path (a broadcast and
+# Python workers) outweighs what it saves, and the broadcast cell join is used.
+DENSE_MIN_LEFT_CELLS = 1_000_000
 DENSE_CHUNK_VALUES = 4_000_000
 # Rows (columns) per block of the blocked join, and the most blocks per side.
 BLOCK = 1024
@@ -171,7 +175,8 @@ def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS
     if left.n_cols != right.n_rows:
         raise ValueError(f"cannot multiply {left.shape} by {right.shape}: inner dimensions differ")
     small_right = right.n_rows * right.n_cols <= DENSE_RIGHT_CELLS and left.n_cols <= DENSE_MAX_INNER
-    if method == "dense_rows" or (method == "auto" and small_right and broadcast_cells > 0):
+    large_left = left.n_rows * left.n_cols >= DENSE_MIN_LEFT_CELLS
+    if method == "dense_rows" or (method == "auto" and small_right and large_left and broadcast_cells > 0):
         if not small_right:
             raise ValueError("the dense row-by-row product needs a small right operand and short rows")
         return _multiply_dense_rows(left, right)
