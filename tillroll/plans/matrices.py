@@ -67,9 +67,16 @@ FROM r GROUP BY matrix
 
 
 def stored(spark: SparkSession, root: str, name: str) -> mx.Matrix:
-    """The stored matrix ``name`` with its inferred shape."""
+    """The stored matrix ``name`` with its inferred shape.
+
+    The shape comes from one small aggregate over the text lines (largest row
+    index, widest line), without exploding them into cells.
+    """
     named = lines(spark, root).where(F.col("matrix") == name)
-    return mx.from_cells(mx.cells_from_lines(named))
+    parts = F.split(F.col("value"), ",")
+    row = named.agg(F.max(F.get(parts, 0).try_cast("bigint")), F.max(F.size(parts) - 1)).first()
+    shape = ((row[0] + 1) if row[0] is not None else 0, row[1] if row[1] is not None else 0)
+    return mx.from_cells(mx.cells_from_lines(named), shape)
 
 
 def matrix_from_text(spark: SparkSession, path: str) -> mx.Matrix:
