@@ -14,7 +14,7 @@ from tillroll.sources.tables import read_table
 def test_forecast_equals_the_recursion(spark, sf0001):
     orders = read_table(spark, sf0001, "purchases")
     weekly = demand.weekly_units(orders)
-    rows = weekly.collect()
+    rows = [r for r in weekly.collect() if r.week is not None]
     last = max(r.week for r in rows)
     series = defaultdict(dict)
     for r in rows:

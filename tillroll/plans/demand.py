@@ -23,10 +23,19 @@ from tillroll.functions import calendar as cal
 from tillroll.sources.tables import read_table
 
 
-def weekly_units(orders: DataFrame) -> DataFrame:
-    """Units sold per (product, week start), from distinct lines with a product and time."""
+def distinct_sales(orders: DataFrame) -> DataFrame:
+    """Distinct sales lines that name a product (replayed lines once)."""
+    return orders.where(F.col("product_id").isNotNull()).distinct()
+
+
+def weekly_units(orders: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Units sold per (product, week start) from distinct lines with a product.
+
+    Lines without a time form one group with a null week, so the series also
+    carries every unit sold.
+    """
     spark = orders.sparkSession
-    lines = orders.where(F.col("product_id").isNotNull() & F.col("timestamp").isNotNull()).distinct()
+    lines = orders if deduplicated else distinct_sales(orders)
     week = F.date_trunc("week", cal.utc_wall(spark, "timestamp")).cast("date")
     return lines.groupBy("product_id", week.alias("week")).agg(F.sum("quantity").alias("units"))
 
@@ -38,38 +47,51 @@ def last_complete_week(orders: DataFrame) -> Column:
     return F.date_sub(F.date_trunc("week", F.date_add(last_day, 1)).cast("date"), 7)
 
 
-def smoothed_forecast(weekly: DataFrame, alpha: float = 0.5, last: Column | None = None) -> DataFrame:
+def smoothed_forecast(weekly: DataFrame, alpha: float = 0.5, last: Column | None = None,
+                      keep_unobserved: bool = False) -> DataFrame:
     """Exponentially smoothed units for the week after ``last`` (default: the latest week given).
 
-    Weeks after ``last`` are ignored.
+    Weeks after ``last`` and the null week do not enter the smoothing. One
+    aggregate per product also returns the units of the last observed week,
+    of the week after ``last`` (``next_week_units``) and of all weeks
+    (``total_units``), so callers need no second pass over the sales.
+    Products without an observed week are dropped unless ``keep_unobserved``.
     """
     if last is None:
         last = weekly.select(F.max("week")).scalar()
-    weekly = weekly.where(F.col("week") <= last)
-    first = F.min("week").over(Window.partitionBy("product_id"))
+    week = F.col("week")
+    seen = week.isNotNull() & (week <= last)
+    first = F.min(F.when(seen, week)).over(Window.partitionBy("product_id"))
     dated = weekly.select(
-        "product_id", "week", F.coalesce("units", F.lit(0)).alias("units"),
-        (F.datediff(last, F.col("week")) / 7).cast("int").alias("age"),
+        "product_id", F.coalesce("units", F.lit(0)).alias("units"), seen.alias("_seen"),
+        (F.datediff(last, week) / 7).cast("int").alias("age"),
         (F.datediff(last, first) / 7).cast("int").alias("span"),
+        F.coalesce(week == F.date_add(last, 7), F.lit(False)).alias("_next"),
     )
-    weight = F.when(F.col("age") == F.col("span"), F.pow(F.lit(1 - alpha), F.col("age"))) \
+    weight = F.when(~F.col("_seen"), F.lit(0.0)) \
+        .when(F.col("age") == F.col("span"), F.pow(F.lit(1 - alpha), F.col("age"))) \
         .otherwise(F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("age")))
-    return dated.groupBy("product_id").agg(
+    out = dated.groupBy("product_id").agg(
         F.sum(F.col("units") * weight).alias("forecast_units"),
-        (F.max("span") + 1).alias("weeks_observed"),
-        F.sum(F.when(F.col("age") == 0, F.col("units")).otherwise(F.lit(0))).alias("last_week_units"),
-    ).withColumn("forecast_week", F.date_add(last, 7))
+        (F.max(F.when(F.col("_seen"), F.col("span"))) + 1).alias("weeks_observed"),
+        F.sum(F.when(F.col("_seen") & (F.col("age") == 0), F.col("units")).otherwise(F.lit(0))).alias("last_week_units"),
+        F.sum(F.when(F.col("_next"), F.col("units")).otherwise(F.lit(0))).alias("next_week_units"),
+        F.sum("units").alias("total_units"),
+    )
+    if not keep_unobserved:
+        out = out.where(F.col("weeks_observed").isNotNull())
+    return out.withColumn("forecast_week", F.date_add(last, 7))
 
 
 def demand_plan(orders: DataFrame, stock: DataFrame, alpha: float = 0.5) -> DataFrame:
     """Forecast, stock on hand and suggested restock per product with sales."""
+    # Units sold come out of the same aggregate as the forecast, so the sales
+    # lines are deduplicated and shuffled once.
     forecast = smoothed_forecast(weekly_units(orders), alpha, last_complete_week(orders))
-    sold = orders.where(F.col("product_id").isNotNull()).distinct().groupBy("product_id").agg(
-        F.sum("quantity").alias("_sold"))
     bought = stock.where(F.col("product_id").isNotNull()).distinct().groupBy("product_id").agg(
         F.sum("quantity").alias("_bought"))
-    on_hand = (F.coalesce("_bought", F.lit(0)) - F.coalesce("_sold", F.lit(0))).cast("bigint")
-    joined = forecast.join(sold, "product_id", "left").join(bought, "product_id", "left")
+    on_hand = (F.coalesce("_bought", F.lit(0)) - F.coalesce("total_units", F.lit(0))).cast("bigint")
+    joined = forecast.join(bought, "product_id", "left")
     return joined.select(
         "product_id", "forecast_week", "forecast_units", "weeks_observed",
         F.col("last_week_units").cast("bigint").alias("last_week_units"),
@@ -90,13 +112,12 @@ def backtest(orders: DataFrame, alpha: float = 0.5) -> DataFrame:
     actually sold (0 if none), and the absolute error. Use it to compare
     smoothing factors before trusting a restock plan.
     """
-    weekly = weekly_units(orders)
     held = last_complete_week(orders)
-    forecast = smoothed_forecast(weekly, alpha, F.date_sub(held, 7))
-    actual = weekly.where(F.col("week") == held).select("product_id", F.col("units").alias("actual_units"))
-    joined = forecast.join(actual, "product_id", "full")
-    units = F.coalesce("forecast_units", F.lit(0.0))
-    sold = F.coalesce("actual_units", F.lit(0)).cast("bigint")
+    both = smoothed_forecast(weekly_units(orders), alpha, F.date_sub(held, 7), keep_unobserved=True)
+    # Sold before the held-out week, or in it.
+    joined = both.where(F.col("weeks_observed").isNotNull() | (F.col("next_week_units") > 0))
+    units = F.col("forecast_units")
+    sold = F.col("next_week_units").cast("bigint")
     return joined.select(
         "product_id", held.alias("held_out_week"), units.alias("forecast_units"), sold.alias("actual_units"),
         F.abs(units - sold).alias("abs_error"),
