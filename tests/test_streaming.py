@@ -59,7 +59,8 @@ def test_running_counts_match_batch(spark, tmp_path):
     for wave in (first, second):
         lines(spark, wave).coalesce(1).write.mode("append").parquet(source)
         stream = jobs.stream_of(spark, source, "purchases")
-        jobs.upsert_changes(jobs.product_order_counts_changes(stream), f"{work}/t", f"{work}/ck")
+        jobs.upsert_changes(jobs.product_order_counts_changes(stream), f"{work}/t", f"{work}/ck",
+                            keys=["product_id"], compact_every=1)
     got = jobs.read_changes(spark, f"{work}/t", ["product_id"])
     want = sales.order_counts_per_product(lines(spark, first + second))
     assert counts(got.collect()) == counts(want.collect())
@@ -89,3 +90,20 @@ def test_watermark_drops_rows_later_than_the_allowance(spark, tmp_path):
     windows = {r.window_start.replace(tzinfo=None): (r.lines, r.sales) for r in spark.read.parquet(f"{work}/t").collect()}
     start = t.replace(tzinfo=None)
     assert windows[start] == (1, 1.0)
+
+
+def test_compaction_keeps_the_current_rows(spark, tmp_path):
+    first, second = wave_rows()
+    source, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    for wave in (first, second, first):
+        lines(spark, wave).coalesce(1).write.mode("append").parquet(source)
+        stream = jobs.stream_of(spark, source, "purchases")
+        jobs.upsert_changes(jobs.product_order_counts_changes(stream), f"{work}/t", f"{work}/ck",
+                            keys=["product_id"], compact_every=2)
+    got = jobs.read_changes(spark, f"{work}/t", ["product_id"])
+    want = sales.order_counts_per_product(lines(spark, first + second + first))
+    assert counts(got.collect()) == counts(want.collect())
+    import os
+    assert os.path.isdir(f"{work}/t/snapshots/upto=2")
+    jobs.compact_changes(spark, f"{work}/t", ["product_id"])
+    assert counts(jobs.read_changes(spark, f"{work}/t", ["product_id"]).collect()) == counts(want.collect())

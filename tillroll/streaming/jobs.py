@@ -9,9 +9,12 @@ and restarted at any point without losing or doubling output:
   deduplication over all columns, so copies that arrive far apart still count
   once; the state holds one entry per distinct valid row.
 * Running aggregates run in update mode. Each micro-batch's changed groups are
-  written to their own ``batch_id=N`` folder of a change table, overwriting
-  that folder, so a replayed batch replaces its own output. ``read_changes``
-  keeps the latest version of every key.
+  written to their own ``changes/batch_id=N`` folder of a change table,
+  overwriting that folder, so a replayed batch replaces its own output. Every
+  ``compact_every`` batches the current rows are written as a snapshot
+  ``snapshots/upto=N``. ``read_changes`` takes the latest snapshot plus the
+  change folders after it (pruned by folder), keeping the latest version of
+  every key, so reads stay bounded however long the stream runs.
 * Event-time windows use a watermark in append mode: a window is written once
   when the watermark passes its end, and rows later than that are dropped.
 
@@ -92,35 +95,86 @@ def ingest_purchases(spark: SparkSession, source: str, table: str, quarantine: s
 
 # ---------------------------------------------------------------- change tables
 
-def _write_changes(table: str):
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _write_changes(table: str, keys: Sequence[str], compact_every: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_changes(batch.sparkSession, table, keys, upto=batch_id)
     return write
 
 
-def upsert_changes(aggregated: DataFrame, table: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Write the changed groups of every micro-batch into the change table ``table``."""
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(_write_changes(table))
+def upsert_changes(aggregated: DataFrame, table: str, checkpoint: str, keys: Sequence[str] | None = None,
+                   available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
+    """Write the changed groups of every micro-batch into the change table ``table``.
+
+    ``keys`` are the grouping columns; with them, a snapshot of the current
+    rows is written every ``compact_every`` batches.
+    """
+    every = compact_every if keys else None
+    writer = (aggregated.writeStream.outputMode("update")
+              .foreachBatch(_write_changes(table, list(keys or []), every))
               .option("checkpointLocation", checkpoint))
     return run(writer, available_now)
 
 
+def _latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != order]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _rows(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """Rows that decide the state after batch ``upto`` (default: the last batch).
+
+    The latest snapshot before that point, then only the change folders after
+    it; the batch folder is a partition column, so older folders are pruned.
+    """
+    changes = spark.read.parquet(f"{table}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(upto))
+    if not _exists(spark, f"{table}/snapshots"):
+        return changes
+    snapshots = spark.read.parquet(f"{table}/snapshots")
+    if upto is not None:
+        snapshots = snapshots.where(F.col("upto") < F.lit(upto))
+    base_upto = snapshots.agg(F.max("upto")).first()[0]
+    if base_upto is None:
+        return changes
+    base = snapshots.where(F.col("upto") == F.lit(base_upto)).withColumnRenamed("upto", "batch_id")
+    return base.unionByName(changes.where(F.col("batch_id") > F.lit(base_upto)))
+
+
 def read_changes(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
     """The current rows of a change table: per key, the row of the latest batch.
 
-    Null keys are grouped like any value. One aggregate with ``max_by``; no
-    window, so a key updated by every batch costs one row per batch.
+    Reads the latest snapshot, if any, and only the change folders written
+    after it. Null keys are grouped like any value. One aggregate with
+    ``max_by``; no window, so a key updated by every batch costs one row per
+    batch since the snapshot.
     """
-    changes = spark.read.parquet(table)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    out = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    out = _latest(_rows(spark, table), keys, "batch_id")
     if schema is not None:
         out = out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.struct(schema).fields])
     return out
 
 
+def compact_changes(spark: SparkSession, table: str, keys: Sequence[str], upto: int | None = None) -> None:
+    """Write the current rows after batch ``upto`` as the snapshot ``snapshots/upto=N``.
+
+    Nothing is deleted: later reads simply skip the change folders up to N.
+    Rewriting the same snapshot (a replayed batch) gives the same rows.
+    """
+    if upto is None:
+        upto = spark.read.parquet(f"{table}/changes").agg(F.max("batch_id")).first()[0]
+    current = _latest(_rows(spark, table, upto), keys, "batch_id")
+    current.write.mode("overwrite").parquet(f"{table}/snapshots/upto={upto}")
+
+
 # ---------------------------------------------------------------- running aggregates
 
 def product_order_counts_changes(stream: DataFrame) -> DataFrame:
