@@ -54,3 +54,41 @@ def test_basket_pairs_shuffle_combined_tuples_only(spark, sf001):
     reused = final.count("ReusedExchange")
     assert stages - reused == 2
     assert "partial_count" in final
+
+
+def test_hot_shopper_join_partition_is_split(spark):
+    """A shopper holding a third of all lines: adaptive execution splits its join partition."""
+    from pyspark.sql import functions as F
+
+    from tillroll.sources import schemas
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up sales: 300,000 lines, a third of them by shopper "hot".
+        orders = spark.range(300_000).select(
+            F.concat(F.lit("o"), F.col("id").cast("string")).alias("id"),
+            F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("c"), (F.col("id") % 5000).cast("string")))
+            .alias("client_id"),
+            F.lit(None).cast("timestamp").alias("timestamp"), F.lit("p").alias("product_id"),
+            F.lit(1).alias("quantity"), F.lit(1.0).alias("total"), F.lit(None).cast("timestamp").alias("received_at"))
+        regs = spark.range(5000).select(F.concat(F.lit("c"), F.col("id").cast("string")).alias("id")) \
+            .unionByName(spark.createDataFrame([("hot",)], "id string")) \
+            .select("id", F.lit("X").alias("country"), F.lit("F").alias("gender"), F.lit("N").alias("name"),
+                    F.lit(None).cast("timestamp").alias("registration_date"))
+        joined = shoppers.registered_orders(orders.select(*schemas.struct(schemas.PURCHASES).fieldNames()), regs)
+        # Run this DataFrame's own plan (kept on the JVM side) to see its final form.
+        assert joined._jdf.collectAsList().size() == 300_000
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in final and "skewed" in final
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
