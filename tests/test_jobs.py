@@ -142,3 +142,40 @@ def test_matrix_sink_lines_read_back_to_cells(spark, sf001, tmp_path):
         parsed[(int(i), int(j))] = float(v)
     cells = mx.non_zero(matrices.stored(spark, sf001, "b")).collect()
     assert parsed == {(c.i, c.j): c.value for c in cells}
+
+
+def test_landing_from_json_lines_equals_landing_from_the_table(spark, sf001, tmp_path):
+    from tillroll.sources import sinks
+
+    src = landing.read_table(spark, sf001, "purchases")
+    sinks.write_jsonl(src, str(tmp_path / "landing"), compression="gzip")
+    landed = landing.land_purchases_jsonl(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    want = landing.clean_purchases(src)
+    assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
+
+
+def test_matrix_from_plain_text_lines(spark, tmp_path):
+    from tillroll.operators import matrix as mx
+
+    path = tmp_path / "m.txt"
+    # Made-up matrix lines: row 1 appears twice and its cells add up.
+    path.write_text("0,1,2\n1,3,4\n1,1,0\n")
+    m = matrices.matrix_from_text(spark, str(path))
+    assert m.shape == (2, 2)
+    square = {(r.i, r.j): r.value for r in mx.multiply(m, m).cells.collect()}
+    assert square == {(0, 0): 9.0, (0, 1): 10.0, (1, 0): 20.0, (1, 1): 24.0}
+
+
+@pytest.mark.parametrize("kind,n", [("month", 7), ("weekday", 3)])
+def test_period_report_parameters(spark, sf001, kind, n):
+    from tests import oracle
+
+    got = sales.sql_period_report(spark, sf001, kind=kind, n=n)
+    entity = "client_id" if kind == "month" else "product_id"
+    field = "month(timezone('UTC', \"timestamp\"))" if kind == "month" else \
+        "dayofweek(timezone('UTC', \"timestamp\")) + 1"
+    sql = (f"SELECT {entity} AS entity_id, CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DOUBLE) AS gross_sales, "
+           f"COUNT(id) AS orders_count FROM purchases WHERE {field} = {n} GROUP BY 1")
+    oracle.assert_same_rows(got, oracle.duck(sf001), sql)
+    with pytest.raises(ValueError):
+        sales.sql_period_report(spark, sf001, kind="month", n=13)
