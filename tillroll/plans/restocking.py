@@ -169,18 +169,14 @@ def _slots_sql(rank_sql: str) -> str:
 CATEGORY_RANK_PIVOT_SQL = _slots_sql(WEEKLY_TOP_PRODUCTS_SQL)
 
 
-def category_summaries(stock: DataFrame, category: Column | None = None) -> DataFrame:
-    """Per category: ';'-joined top and bottom slots, and units and spend of all its restocks.
-
-    Category totals roll up from the weekly totals, so the restocks are read
-    and shuffled once for all three parts.
-    """
+def summaries_from_totals(totals: DataFrame) -> DataFrame:
+    """Category summaries from weekly totals (see ``category_summaries``)."""
     # One filter for all three parts keeps their plans identical, so Spark
     # computes and shuffles the weekly totals once and reuses the exchange.
-    totals = weekly_totals(stock, category).where(F.col("category").isNotNull())
-    most = rank_slots(rank_weekly(totals, True, len(RANKS)), "m")
-    least = rank_slots(rank_weekly(totals, False, len(RANKS)), "l")
-    per_cat = totals.groupBy("category").agg(
+    named = totals.where(F.col("category").isNotNull())
+    most = rank_slots(rank_weekly(named, True, len(RANKS)), "m")
+    least = rank_slots(rank_weekly(named, False, len(RANKS)), "l")
+    per_cat = named.groupBy("category").agg(
         F.sum("quantity").alias("total_qty_cat"), money.money_sum("total").alias("total_spent"))
     return (
         per_cat.join(most, "category").join(least, "category")
@@ -193,6 +189,15 @@ def category_summaries(stock: DataFrame, category: Column | None = None) -> Data
     )
 
 
+def category_summaries(stock: DataFrame, category: Column | None = None) -> DataFrame:
+    """Per category: ';'-joined top and bottom slots, and units and spend of all its restocks.
+
+    Category totals roll up from the weekly totals, so the restocks are read
+    and shuffled once for all three parts.
+    """
+    return summaries_from_totals(weekly_totals(stock, category))
+
+
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
     return category_summaries(restocks(spark, root))
 
@@ -231,18 +236,7 @@ def weekly_category_reports(spark: SparkSession, root: str, out: str | None = No
     totals = workspace.cut_lineage(weekly_totals(restocks(spark, root)))
     top = ranked_totals(rank_weekly(totals, True), "top5")
     bottom = ranked_totals(rank_weekly(totals, False), "bottom5")
-    most = rank_slots(rank_weekly(totals, True), "m")
-    least = rank_slots(rank_weekly(totals, False), "l")
-    per_cat = (
-        totals.where(F.col("category").isNotNull()).groupBy("category")
-        .agg(F.sum("quantity").alias("total_qty_cat"), money.money_sum("total").alias("total_spent"))
-    )
-    cats = per_cat.join(most, "category").join(least, "category").select(
-        "category",
-        F.concat_ws(";", *[F.col(f"m{r}") for r in RANKS]).alias("top5_most"),
-        F.concat_ws(";", *[F.col(f"l{r}") for r in RANKS]).alias("top5_least"),
-        "total_qty_cat", "total_spent",
-    )
+    cats = summaries_from_totals(totals)
     for df, name in ((top, "top_5_most"), (bottom, "top_5_least"), (cats, "categories")):
         sinks.write_csv(df, f"{out}/{name}", header=False, single_file=True, compression="gzip")
     null_s = F.lit(None).cast("string")
