@@ -24,8 +24,9 @@ cell to every row block (at most ``MAX_BLOCKS`` copies each), so the work
 spreads over blocks x blocks x inner-index tasks instead of being capped by
 the inner dimension.
 
-Powers and chains cut lineage after each product (a Parquet table in
-the shared folder), so plans stay flat however many rounds run.
+Powers and chains store large products as Parquet tables in the shared
+folder, and small ones every few steps, so plans stay bounded however many
+rounds run.
 """
 
 from __future__ import annotations
@@ -201,8 +202,22 @@ def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS
     return Matrix(product, left.n_rows, right.n_cols, settled=True)
 
 
-def _settled(m: Matrix) -> Matrix:
-    return Matrix(workspace.cut_lineage(non_zero(m)), m.n_rows, m.n_cols, settled=True)
+# Products with more possible cells than this are always stored; smaller ones
+# every few steps, which keeps plans small without a write per product.
+STORE_CELLS = 1_000_000
+STORE_EVERY_SQUARING = 3
+STORE_EVERY_PRODUCT = 4
+
+
+def _settled(m: Matrix, step: int = 0, every: int = 1) -> Matrix:
+    """``m`` with lineage cut when it is large or when ``step`` reaches ``every``.
+
+    Squaring refers to its operand twice, so an unstored chain of squarings
+    doubles the plan each time; storing every few steps keeps it bounded.
+    """
+    if m.n_rows * m.n_cols > STORE_CELLS or (step + 1) % every == 0:
+        return Matrix(workspace.cut_lineage(non_zero(m)), m.n_rows, m.n_cols, settled=True)
+    return m
 
 
 def multiply_chain(*ms: Matrix) -> Matrix:
@@ -213,8 +228,8 @@ def multiply_chain(*ms: Matrix) -> Matrix:
         if x.n_cols != y.n_rows:
             raise ValueError(f"cannot multiply {x.shape} by {y.shape}: inner dimensions differ")
     result = ms[0]
-    for nxt in ms[1:]:
-        result = _settled(multiply(result, nxt))
+    for step, nxt in enumerate(ms[1:]):
+        result = _settled(multiply(result, nxt), step, STORE_EVERY_PRODUCT)
     if result.settled:
         return result
     return Matrix(non_zero(result), result.n_rows, result.n_cols, settled=True)
@@ -232,13 +247,15 @@ def power(m: Matrix, n: int) -> Matrix:
         raise ValueError("the exponent must be at least 1")
     result: Matrix | None = None
     base = m
+    step = 0
     while True:
         if n & 1:
-            result = base if result is None else _settled(multiply(result, base))
+            result = base if result is None else _settled(multiply(result, base), step, STORE_EVERY_SQUARING)
         n >>= 1
         if not n:
             break
-        base = _settled(multiply(base, base))
+        base = _settled(multiply(base, base), step, STORE_EVERY_SQUARING)
+        step += 1
     return Matrix(non_zero(result), result.n_rows, result.n_cols, settled=True)
 
 
@@ -248,8 +265,8 @@ def repeated_square(m: Matrix, times: int) -> Matrix:
     if times < 0:
         raise ValueError("times must be at least 0")
     result = m
-    for _ in range(times):
-        result = _settled(multiply(result, result))
+    for step in range(times):
+        result = _settled(multiply(result, result), step, STORE_EVERY_SQUARING)
     return Matrix(non_zero(result), result.n_rows, result.n_cols, settled=True)
 
 

@@ -66,26 +66,43 @@ FROM r GROUP BY matrix
 """
 
 
-def stored(spark: SparkSession, root: str, name: str) -> mx.Matrix:
-    """The stored matrix ``name`` with its inferred shape.
+def stored_shapes(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, tuple[int, int]]:
+    """Shapes of the stored matrices ``names`` from one small aggregate over their lines.
 
-    The shape comes from one small aggregate over the text lines (largest row
-    index, widest line), without exploding them into cells.
+    The shape is the largest row index plus one and the widest line, without
+    exploding lines into cells. A name without lines has shape (0, 0).
     """
-    named = lines(spark, root).where(F.col("matrix") == name)
     parts = F.split(F.col("value"), ",")
-    row = named.agg(F.max(F.get(parts, 0).try_cast("bigint")), F.max(F.size(parts) - 1)).first()
-    shape = ((row[0] + 1) if row[0] is not None else 0, row[1] if row[1] is not None else 0)
+    rows = (
+        lines(spark, root).where(F.col("matrix").isin(*names)).groupBy("matrix")
+        .agg(F.max(F.get(parts, 0).try_cast("bigint")).alias("r"), F.max(F.size(parts) - 1).alias("c"))
+        .collect()
+    )
+    found = {r.matrix: ((r.r + 1) if r.r is not None else 0, r.c or 0) for r in rows}
+    return {n: found.get(n, (0, 0)) for n in names}
+
+
+def stored(spark: SparkSession, root: str, name: str, shape: tuple[int, int] | None = None) -> mx.Matrix:
+    """The stored matrix ``name``; its shape is inferred from its lines unless given."""
+    named = lines(spark, root).where(F.col("matrix") == name)
+    if shape is None:
+        shape = stored_shapes(spark, root, [name])[name]
     return mx.from_cells(mx.cells_from_lines(named), shape)
 
 
+def stored_all(spark: SparkSession, root: str, names: Sequence[str]) -> list[mx.Matrix]:
+    """Several stored matrices, their shapes found in one job."""
+    shapes = stored_shapes(spark, root, list(dict.fromkeys(names)))
+    return [stored(spark, root, n, shapes[n]) for n in names]
+
+
 def matrix_from_text(spark: SparkSession, path: str) -> mx.Matrix:
     """A matrix stored as plain text lines ``i,v0,v1,...`` at ``path``."""
     return mx.from_cells(mx.cells_from_lines(read_lines(spark, path)))
 
 
 def matrix_multiply(spark: SparkSession, root: str, left: str = "a", right: str = "b") -> DataFrame:
-    return mx.multiply(stored(spark, root, left), stored(spark, root, right)).cells
+    return mx.multiply(*stored_all(spark, root, [left, right])).cells
 
 
 def _product_sql(left: str, right: str) -> str:
@@ -109,7 +126,7 @@ def matrix_text_product(spark: SparkSession, root: str, left: str = "a", right:
     stored once, then written and returned.
     """
     out = out or workspace.output_dir(spark, "matrix_text_product", fresh=True)
-    product = workspace.cut_lineage(mx.multiply(stored(spark, root, left), stored(spark, root, right)).cells)
+    product = workspace.cut_lineage(mx.multiply(*stored_all(spark, root, [left, right])).cells)
     sinks.write_text(mx.entry_lines(product), out, mode="errorifexists")
     return product
 
@@ -126,7 +143,7 @@ def matrix_text_sink(spark: SparkSession, root: str, name: str = "c", out: str |
 
 
 def matrix_chain(spark: SparkSession, root: str, names: Sequence[str] = ("c", "d", "e", "f")) -> DataFrame:
-    return mx.multiply_chain(*[stored(spark, root, n) for n in names]).cells
+    return mx.multiply_chain(*stored_all(spark, root, list(names))).cells
 
 
 def matrix_power(spark: SparkSession, root: str, name: str = "c", n: int = 3) -> DataFrame:
@@ -139,4 +156,5 @@ def matrix_repeated_square(spark: SparkSession, root: str, name: str = "c", time
 
 def matrix_product_of_powers(spark: SparkSession, root: str,
                              terms: Sequence[tuple[str, int]] = (("c", 2), ("d", 2), ("e", 2), ("f", 2))) -> DataFrame:
-    return mx.product_of_powers([(stored(spark, root, name), n) for name, n in terms]).cells
+    operands = stored_all(spark, root, [name for name, _ in terms])
+    return mx.product_of_powers([(m, n) for m, (_, n) in zip(operands, terms)]).cells
