@@ -322,3 +322,23 @@ def test_dense_row_product_equals_cell_product(spark, sf001):
     for r in dense.cells.collect():
         got[r.i, r.j] = r.value
     assert np.array_equal(got, want)
+
+
+@pytest.mark.parametrize("side", [7, 64])
+def test_block_product_equals_cell_product(spark, sf001, side):
+    import numpy as np
+
+    from tillroll.operators.matrix import _multiply_blocks
+    from tillroll.plans import matrices
+
+    a, b = matrices.stored_all(spark, sf001, ["a", "b"])
+    blocks = _multiply_blocks(a, b, side=side)
+    cells = mx.multiply(a, b, method="cells")
+    want = np.zeros(cells.shape)
+    for r in cells.cells.collect():
+        want[r.i, r.j] = r.value
+    got = np.zeros(blocks.shape)
+    for r in blocks.cells.collect():
+        got[r.i, r.j] = r.value
+    assert np.allclose(got, want, rtol=1e-12, atol=0)
+    assert blocks.cells.count() == np.count_nonzero(want)

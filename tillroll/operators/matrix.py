@@ -167,14 +167,76 @@ def _multiply_dense_rows(left: Matrix, right: Matrix) -> Matrix:
     return Matrix(product, left.n_rows, right.n_cols, settled=True)
 
 
+def _gather_blocks(cells: DataFrame, row: str, col: str, side: int, names: tuple[str, str]) -> DataFrame:
+    """Cells gathered into side x side blocks: (block row, block col, local rows, cols, values).
+
+    A block holds at most side * side distinct cells, so every group is bounded.
+    """
+    return cells.groupBy(
+        F.floor(F.col(row) / side).alias(names[0]), F.floor(F.col(col) / side).alias(names[1]),
+    ).agg(
+        F.collect_list(F.pmod(F.col(row), F.lit(side))).alias(f"{names[0]}_r"),
+        F.collect_list(F.pmod(F.col(col), F.lit(side))).alias(f"{names[0]}_c"),
+        F.collect_list("value").alias(f"{names[0]}_v"),
+    )
+
+
+def _multiply_blocks(left: Matrix, right: Matrix, side: int = 512) -> Matrix:
+    """Product of two large matrices by dense side x side blocks multiplied in numpy.
+
+    Left block (rb, kb) is copied to every column block cb and right block
+    (kb, cb) to every row block rb; the pairs meet on (rb, cb, kb), each task
+    multiplies its block pairs one at a time, and partial cells are summed
+    per (i, j).
+    """
+    a = _gather_blocks(_operand(left), "i", "j", side, ("rb", "kb"))
+    b = _gather_blocks(_operand(right), "i", "j", side, ("kb2", "cb"))
+    row_blocks = max(1, -(-left.n_rows // side))
+    col_blocks = max(1, -(-right.n_cols // side))
+    a = a.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(col_blocks - 1).cast("long"))).alias("cb"))
+    b = b.withColumnRenamed("kb2", "kb").select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))).alias("rb"))
+    pairs = a.join(b, ["rb", "cb", "kb"])
+
+    def block_product(pair):
+        import numpy as np
+        import pandas as pd
+
+        out = []
+        for rec in pair.itertuples(index=False):
+            x = np.zeros((side, side))
+            np.add.at(x, (np.asarray(rec.rb_r, dtype=np.int64), np.asarray(rec.rb_c, dtype=np.int64)),
+                      np.asarray(rec.rb_v, dtype=np.float64))
+            y = np.zeros((side, side))
+            np.add.at(y, (np.asarray(rec.kb2_r, dtype=np.int64), np.asarray(rec.kb2_c, dtype=np.int64)),
+                      np.asarray(rec.kb2_v, dtype=np.float64))
+            z = x @ y
+            r, c = np.nonzero(z)
+            out.append(pd.DataFrame({"i": (r + rec.rb * side).astype(np.int64),
+                                     "j": (c + rec.cb * side).astype(np.int64), "value": z[r, c]}))
+        if not out:
+            return pd.DataFrame({"i": pd.Series(dtype="int64"), "j": pd.Series(dtype="int64"),
+                                 "value": pd.Series(dtype="float64")})
+        return pd.concat(out, ignore_index=True)
+
+    # One group per block pair: each call holds two blocks, never a batch of them.
+    partial = pairs.select("rb", "cb", "kb", "rb_r", "rb_c", "rb_v", "kb2_r", "kb2_c", "kb2_v") \
+        .groupBy("rb", "cb", "kb").applyInPandas(block_product, "i long, j long, value double")
+    product = partial.groupBy("i", "j").agg(F.sum("value").alias("value")).where(F.col("value") != 0)
+    return Matrix(product, left.n_rows, right.n_cols, settled=True)
+
+
 def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS,
              method: str = "auto") -> Matrix:
     """The product ``left * right``; fails when the inner dimensions differ.
 
-    ``method`` is ``auto``, ``dense_rows`` or ``cells``.
+    ``method`` is ``auto``, ``dense_rows``, ``cells`` or ``blocks`` (dense blocks
+    multiplied in numpy; for large, mostly non-zero operands).
     """
     if left.n_cols != right.n_rows:
         raise ValueError(f"cannot multiply {left.shape} by {right.shape}: inner dimensions differ")
+    if method == "blocks":
+        return _multiply_blocks(left, right)
     small_right = right.n_rows * right.n_cols <= DENSE_RIGHT_CELLS and left.n_cols <= DENSE_MAX_INNER
     large_left = left.n_rows * left.n_cols >= DENSE_MIN_LEFT_CELLS
     if method == "dense_rows" or (method == "auto" and small_right and large_left and broadcast_cells > 0):
