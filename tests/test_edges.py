@@ -342,3 +342,14 @@ def test_block_product_equals_cell_product(spark, sf001, side):
         got[r.i, r.j] = r.value
     assert np.allclose(got, want, rtol=1e-12, atol=0)
     assert blocks.cells.count() == np.count_nonzero(want)
+
+
+def test_auto_picks_blocks_for_large_dense_operands(spark, sf001, monkeypatch):
+    from tillroll.operators import matrix as matrix_ops
+    from tillroll.plans import matrices
+
+    a, b = matrices.stored_all(spark, sf001, ["a", "b"])
+    assert a.density is not None and a.density > 0.1
+    monkeypatch.setattr(matrix_ops, "DENSE_RIGHT_CELLS", 0)
+    product = matrix_ops.multiply(a, b, broadcast_cells=0)
+    assert "FlatMapGroupsInPandas" in product.cells._jdf.queryExecution().executedPlan().toString()

@@ -48,6 +48,9 @@ DENSE_MAX_INNER = 4096
 # Python workers) outweighs what it saves, and the broadcast cell join is used.
 DENSE_MIN_LEFT_CELLS = 1_000_000
 DENSE_CHUNK_VALUES = 4_000_000
+# Both operands at least this dense (and the right one too big to broadcast):
+# multiply dense blocks instead of joining cells.
+BLOCKS_MIN_DENSITY = 0.1
 # Rows (columns) per block of the blocked join, and the most blocks per side.
 BLOCK = 1024
 MAX_BLOCKS = 32
@@ -60,6 +63,14 @@ class Matrix:
     n_cols: int
     # True when no (i, j) repeats and no cell is zero, as for every product.
     settled: bool = False
+    # Number of non-zero stored values when known (read with the shape).
+    nnz: int | None = None
+
+    @property
+    def density(self) -> float | None:
+        if self.nnz is None:
+            return None
+        return self.nnz / max(1, self.n_rows * self.n_cols)
 
     @property
     def shape(self) -> tuple[int, int]:
@@ -95,12 +106,12 @@ def summed(cells: DataFrame) -> DataFrame:
     return cells.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
-def from_cells(cells: DataFrame, shape: tuple[int, int] | None = None) -> Matrix:
+def from_cells(cells: DataFrame, shape: tuple[int, int] | None = None, nnz: int | None = None) -> Matrix:
     """A matrix of the given cells; its shape is inferred when not given (one small job)."""
     if shape is None:
         row = cells.agg(F.max("i"), F.max("j")).first()
         shape = ((row[0] + 1) if row[0] is not None else 0, (row[1] + 1) if row[1] is not None else 0)
-    return Matrix(cells.select("i", "j", "value"), int(shape[0]), int(shape[1]))
+    return Matrix(cells.select("i", "j", "value"), int(shape[0]), int(shape[1]), nnz=nnz)
 
 
 def from_entries(spark, entries, shape: tuple[int, int] | None = None) -> Matrix:
@@ -235,7 +246,9 @@ def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS
     """
     if left.n_cols != right.n_rows:
         raise ValueError(f"cannot multiply {left.shape} by {right.shape}: inner dimensions differ")
-    if method == "blocks":
+    dense_pair = all(m.density is not None and m.density >= BLOCKS_MIN_DENSITY for m in (left, right))
+    too_big = right.n_rows * right.n_cols > max(broadcast_cells, DENSE_RIGHT_CELLS)
+    if method == "blocks" or (method == "auto" and too_big and dense_pair):
         return _multiply_blocks(left, right)
     small_right = right.n_rows * right.n_cols <= DENSE_RIGHT_CELLS and left.n_cols <= DENSE_MAX_INNER
     large_left = left.n_rows * left.n_cols >= DENSE_MIN_LEFT_CELLS

@@ -66,28 +66,31 @@ FROM r GROUP BY matrix
 """
 
 
-def stored_shapes(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, tuple[int, int]]:
-    """Shapes of the stored matrices ``names`` from one small aggregate over their lines.
+def stored_shapes(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, tuple[int, int, int]]:
+    """(rows, columns, non-zero values) of the stored matrices ``names``, in one small job.
 
-    The shape is the largest row index plus one and the widest line, without
-    exploding lines into cells. A name without lines has shape (0, 0).
+    The shape is the largest row index plus one and the widest line; lines are
+    split but not exploded into cells. A name without lines gives (0, 0, 0).
     """
     parts = F.split(F.col("value"), ",")
+    values = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+    non_zero = F.size(F.filter(values, lambda v: F.coalesce(v.try_cast("double") != 0, F.lit(True))))
     rows = (
         lines(spark, root).where(F.col("matrix").isin(*names)).groupBy("matrix")
-        .agg(F.max(F.get(parts, 0).try_cast("bigint")).alias("r"), F.max(F.size(parts) - 1).alias("c"))
+        .agg(F.max(F.get(parts, 0).try_cast("bigint")).alias("r"), F.max(F.size(parts) - 1).alias("c"),
+             F.sum(non_zero).alias("nz"))
         .collect()
     )
-    found = {r.matrix: ((r.r + 1) if r.r is not None else 0, r.c or 0) for r in rows}
-    return {n: found.get(n, (0, 0)) for n in names}
+    found = {r.matrix: ((r.r + 1) if r.r is not None else 0, r.c or 0, r.nz or 0) for r in rows}
+    return {n: found.get(n, (0, 0, 0)) for n in names}
 
 
-def stored(spark: SparkSession, root: str, name: str, shape: tuple[int, int] | None = None) -> mx.Matrix:
-    """The stored matrix ``name``; its shape is inferred from its lines unless given."""
+def stored(spark: SparkSession, root: str, name: str, shape: tuple[int, int, int] | None = None) -> mx.Matrix:
+    """The stored matrix ``name``; its shape and non-zero count are read from its lines unless given."""
     named = lines(spark, root).where(F.col("matrix") == name)
     if shape is None:
         shape = stored_shapes(spark, root, [name])[name]
-    return mx.from_cells(mx.cells_from_lines(named), shape)
+    return mx.from_cells(mx.cells_from_lines(named), shape[:2], nnz=shape[2])
 
 
 def stored_all(spark: SparkSession, root: str, names: Sequence[str]) -> list[mx.Matrix]:
