@@ -179,3 +179,17 @@ def test_period_report_parameters(spark, sf001, kind, n):
     oracle.assert_same_rows(got, oracle.duck(sf001), sql)
     with pytest.raises(ValueError):
         sales.sql_period_report(spark, sf001, kind="month", n=13)
+
+
+def test_stored_shapes_count_non_zero_values(spark, sf001):
+    from tests import oracle
+
+    shapes = matrices.stored_shapes(spark, sf001, ["a", "b", "c", "zz"])
+    con = oracle.duck(sf001)
+    for name in ("a", "b", "c"):
+        rows, cols, nnz = shapes[name]
+        want = con.execute(
+            f"SELECT MAX(i) + 1, MAX(j) + 1, COUNT(*) FILTER (WHERE value <> 0) "
+            f"FROM ({matrices.MATRIX_TEXT_SCAN_SQL}) WHERE matrix = '{name}'").fetchone()
+        assert (rows, cols, nnz) == tuple(want)
+    assert shapes["zz"] == (0, 0, 0)
