@@ -92,3 +92,10 @@ def test_hot_shopper_join_partition_is_split(spark):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_recency_bound_reaches_the_scan(spark, sf001):
+    df = sales.recent_purchases(spark, sf001, as_of="2018-12-15")
+    plan = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "GreaterThanOrEqual(timestamp,2018-05-01" in plan
