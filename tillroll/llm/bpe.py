@@ -16,7 +16,7 @@ from __future__ import annotations
 import codecs
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
 import pandas as pd
@@ -28,11 +28,9 @@ from tillroll.llm.common import documents, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
-SPACES = regex.compile(r"\p{White_Space}+")
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-SEPARATORS = regex.compile("[\x1c-\x1f]")
-#: Encoded runs and token pairs remembered per Python worker.
-REMEMBERED = 300_000
+PIECES = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\p{White_Space}\p{L}\p{N}]+")
+#: Encoded pieces per generation, and token pairs, remembered per Python worker.
+REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -42,20 +40,24 @@ def byte_letters() -> list[str]:
     return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
-class Encoded(dict):
-    """Per run of text without white space its ids and its tokens, joined by spaces; computed when first asked for."""
+class Remembered(dict):
+    """Results of a function of one text, of which the ones used lately are kept.
 
-    def __init__(self, codec: Codec):
+    Two generations of at most ``REMEMBERED`` entries bound memory: when the
+    younger is full it replaces the older, and entries found there move up.
+    """
+
+    def __init__(self, function: Callable[[str], tuple[str, str]]):
         super().__init__()
-        self.codec = codec
+        self.function = function
+        self.older: dict[str, tuple[str, str]] = {}
 
-    def __missing__(self, run: str) -> tuple[str, str]:
+    def __missing__(self, text: str) -> tuple[str, str]:
+        found = self.older.get(text) or self.function(text)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        # capital sigma has one lower case here, wherever it stands in a word
-        plain = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
-        tokens = [token for piece in PIECES.findall(plain) for token in self.codec.tokens(piece)]
-        self[run] = found = " ".join([str(self.codec.ids[token]) for token in tokens]), " ".join(tokens)
+        self[text] = found
         return found
 
 
@@ -73,7 +75,7 @@ class Codec:
         self.names = {number: token for token, number in (self.ids | self.special).items()}
         self.lookahead = max(len(token.removesuffix(WORD_END)) for token in self.ids)
         self.agreeing: dict[tuple[str, str], bool] = {}
-        self.encoded = Encoded(self)
+        self.pieces = Remembered(self.encode_piece)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def merge(self, symbols: list[str]) -> list[str]:
@@ -145,17 +147,25 @@ class Codec:
         letters[-1] += WORD_END
         return self.merge(letters)
 
-    def encode(self, text: str | None) -> tuple[str, str]:
-        """Ids and tokens of a text, each joined by spaces. Special tokens written out in the text count as themselves."""
+    def encode_piece(self, piece: str) -> tuple[str, str]:
+        tokens = list(self.tokens(piece))
+        return " ".join([str(self.ids[token]) for token in tokens]), " ".join(tokens)
+
+    def encode(self, text: str | None) -> tuple[str, str, int]:
+        """Ids and tokens of a text, each joined by spaces, and their number.
+
+        Special tokens written out in the text count as themselves.
+        """
         found: list[tuple[str, str]] = []
         for part in self.specials.split(text or "") if self.specials else [text or ""]:
             if part in self.special:
                 found.append((str(self.special[part]), part))
             else:
-                # str.split() also breaks at four control characters that are no white space here
-                runs = SPACES.split(part) if SEPARATORS.search(part) else part.split()
-                found += map(self.encoded.__getitem__, runs)
-        return " ".join([ids for ids, _ in found if ids]), " ".join([tokens for _, tokens in found if tokens])
+                # capital sigma has one lower case here, wherever it stands in a word
+                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                found += map(self.pieces.__getitem__, PIECES.findall(plain))
+        ids, tokens = map(" ".join, zip(*found)) if found else ("", "")
+        return ids, tokens, ids.count(" ") + 1 if ids else 0
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text of a stream of ids, piece by piece; a space follows each word."""
@@ -192,8 +202,8 @@ def encode_digests(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids, tokens = own.encode(text)
-                rows.append((ids.count(" ") + 1 if ids else 0, _digest(ids), _digest(tokens)))
+                ids, tokens, size = own.encode(text)
+                rows.append((size, _digest(ids), _digest(tokens)))
             frame = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             frame.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
             yield frame
