@@ -5,9 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillroll.workspace import work_dir
 
 #: A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,23 +24,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, keeping it in the shared checkpoint folder.
-
-    Later reads survive lost executors. Spark removes the files once nothing
-    refers to them if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint()
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def spans_text(spans):
-    """``kind:start:end`` of each span struct, comma-joined."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD, documents, stored
+from tillroll.llm.common import WORD, documents
+from tillroll.workspace import cut_lineage
 
 MAX_REPEATS = 3
 #: Each source's documents are cut into this many groups, so no task sums a whole source.
@@ -63,9 +64,9 @@ def plan_mixture(docs: DataFrame) -> DataFrame:
     if it is left out. Null sources form a source of their own; texts without words are
     never taken. Documents stand in their source's stream by a hash of their id.
     """
-    sized = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = cut_lineage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
                    .withColumn("draw", F.xxhash64("doc_id")).withColumn("part", F.pmod("draw", F.lit(GROUPS)).cast("int")))
-    parts = stored(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")))
+    parts = cut_lineage(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")))
     # one row per source comes to the driver
     sizes = {row["source"]: row["size"] for row in parts.groupBy("source").agg(F.sum("part_size").alias("size")).collect()}
     weights = source_weights(list(sizes))

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SPACES, documents, stored, words_of
+from tillroll.llm.common import SPACES, documents, words_of
+from tillroll.workspace import cut_lineage
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -147,7 +148,7 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str
 
     rows = docs.select("lang", "text").mapInPandas(partial, "lang string, sums array<double>")
     total = [F.sum(F.col("sums")[i]) for i in range(bins + 1)]
-    grouped = stored(rows.groupBy("lang").agg(F.array(*total).alias("sums")))
+    grouped = cut_lineage(rows.groupBy("lang").agg(F.array(*total).alias("sums")))
     pooled = grouped.agg(*total).first()
     if not pooled[0]:
         return {}

@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, stored, words_of
+from tillroll.llm.common import documents, words_of
+from tillroll.workspace import cut_lineage
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -104,7 +105,7 @@ def components(links: DataFrame) -> DataFrame:
     def state(edges: DataFrame):
         return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root")), F.sum(F.xxhash64("node", "root") % 1_000_003)).first()
 
-    edges = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node <> root").distinct())
+    edges = cut_lineage(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node <> root").distinct())
     before = None
     while (now := state(edges)) != before:
         before = now
@@ -114,7 +115,7 @@ def components(links: DataFrame) -> DataFrame:
                   .where("node <> root").distinct())
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = larger.join(lowest, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        edges = stored(smaller.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct())
+        edges = cut_lineage(smaller.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct())
     return edges
 
 
@@ -123,8 +124,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Null and empty texts share fingerprint zero and are linked like any other.
     """
-    marked = stored(fingerprints(docs))
-    codes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    marked = cut_lineage(fingerprints(docs))
+    codes = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
     roots = components(near_links(codes)).select(F.col("node").alias("bits"), "root")
     rooted = codes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

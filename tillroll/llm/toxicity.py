@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, stored
+from tillroll.llm.common import documents
+from tillroll.workspace import cut_lineage
 
 INSULTS = "idiot moron stupid scum loser pathetic trash worthless disgusting clown dumb imbecile vermin filth".split()
 THREATS = "kill hurt destroy murder burn töten umbringen tuer frapper matar golpear".split()
@@ -152,7 +153,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, training: Training = Train
     """
     chosen = (labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training.max_documents))
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
+    sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     grammar = Grammar(dict.fromkeys(INSULTS, training.seed_weight), dict.fromkeys(THREATS, training.seed_weight))
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
