@@ -128,7 +128,7 @@ def matrix_text_product(spark: SparkSession, root: str, left: str = "a", right:
     ``out`` exists (by default a new folder per run). The product is
     stored once, then written and returned.
     """
-    out = out or workspace.output_dir(spark, "matrix_text_product", fresh=True)
+    out = out or workspace.output_dir(spark, "matrix_text_product")
     product = workspace.cut_lineage(mx.multiply(*stored_all(spark, root, [left, right])).cells)
     sinks.write_text(mx.entry_lines(product), out, mode="errorifexists")
     return product
@@ -139,7 +139,7 @@ MATRIX_TEXT_PRODUCT_SQL = MATRIX_MULTIPLY_SQL
 
 def matrix_text_sink(spark: SparkSession, root: str, name: str = "c", out: str | None = None) -> DataFrame:
     """Write a stored matrix's non-zero cells as ``MatrixEntry`` lines; fail if ``out`` exists."""
-    out = out or workspace.output_dir(spark, "matrix_text_sink", fresh=True)
+    out = out or workspace.output_dir(spark, "matrix_text_sink")
     entries = mx.entry_lines(mx.non_zero(stored(spark, root, name)))
     sinks.write_text(entries, out, mode="errorifexists")
     return read_lines(spark, out).select(F.col("value").alias("line"))

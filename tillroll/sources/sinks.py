@@ -35,7 +35,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
         _prepare(df, single_file, sort_by).write.mode(mode).option("header", header)
         # Spark trims text fields on write by default; values are kept exactly.
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", TEXT_TIME_FORMAT)
+        # A quote inside a value is doubled, so backslashes stay ordinary characters.
+        .option("escape", '"').option("timestampFormat", TEXT_TIME_FORMAT)
     )
     if compression:
         writer = writer.option("compression", compression)

@@ -73,9 +73,13 @@ _NO_NULL_MARKER = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
-    """Read comma-separated text written by ``sinks.write_csv`` with a declared schema."""
+    """Read comma-separated text written by ``sinks.write_csv`` with a declared schema.
+
+    Values may hold line breaks, so each file is read by one task.
+    """
     return (
         spark.read.schema(schema).option("header", header)
+        .option("multiLine", True).option("lineSep", "\n").option("escape", '"')
         .option("nullValue", _NO_NULL_MARKER).option("timestampFormat", TEXT_TIME_FORMAT)
         .csv(path)
     )

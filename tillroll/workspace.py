@@ -1,56 +1,35 @@
-"""Where jobs put their outputs and cut lineage.
-
-Jobs never invent a machine-local folder on a cluster. They use the shared
-folder the cluster names in ``spark.checkpoint.dir`` (or the SparkContext's
-checkpoint directory). Only a ``local[...]`` session without that setting gets
-a fresh temporary folder, which is then registered as its checkpoint folder.
-Intermediate tables go to ``<folder>/tillroll-stage/<id>``, job outputs to
-``<folder>/tillroll-output/<job>``.
+"""Where jobs put their outputs and intermediate tables.
+
+Jobs never invent a folder. They use the shared one that the cluster names in
+``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory) and stop
+if there is none. Every run writes its outputs to a new folder,
+``<folder>/tillroll-output/<job>/<id>``, so earlier results stay readable.
+Intermediate tables go to ``<folder>/tillroll-stage/<id>``; ``release`` removes
+one when nothing reads it any more, and the rest go when Python exits.
 """
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _configured_dir(spark: SparkSession) -> str | None:
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir
-    try:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        sc_dir = None
-    return sc_dir or None
+#: Folders of the tables staged by this process, with their session.
+_staged: dict[str, SparkSession] = {}
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs."""
-    found = _configured_dir(spark)
-    if found:
-        return found.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a cluster job needs a shared folder for "
-            "checkpoints and outputs"
-        )
-    folder = tempfile.mkdtemp(prefix="tillroll-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
-
-
-def output_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Default output folder of a job under the shared folder.
-
-    ``fresh`` gives a new folder per run, for writers that refuse to overwrite.
-    """
-    base = f"{work_dir(spark)}/tillroll-output/{job}"
-    return f"{base}/{uuid.uuid4().hex}" if fresh else base
+    """The shared folder for checkpoints, intermediate tables and job outputs."""
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not found:
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for intermediate tables and outputs")
+    return found.rstrip("/")
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of a job."""
+    return f"{work_dir(spark)}/tillroll-output/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -62,5 +41,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/tillroll-stage/{uuid.uuid4().hex}"
+    _staged[path] = spark
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table._staged_path = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove staged tables, given as ``cut_lineage`` returned them. Nothing may read them afterwards."""
+    for table in tables:
+        _remove(table._staged_path)
+
+
+def _remove(path: str) -> None:
+    spark = _staged.pop(path, None)
+    if spark is not None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    for path in list(_staged):
+        try:
+            _remove(path)
+        except Exception:
+            return  # the JVM has gone already
