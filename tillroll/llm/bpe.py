@@ -19,12 +19,13 @@ import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.common import documents, tokenizer_file
+from tillroll.llm.common import documents, in_slices, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -216,8 +217,8 @@ def tokenize(docs: DataFrame, path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
-        for batch in batches:
-            ids = [[int(x) for x in own.encode(text)[0].split()] for text in batch["text"].to_pylist()]
+        for batch in in_slices(batches):
+            ids = [np.array(own.encode(text)[0].split(), dtype=np.int32) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], pa.array(ids, pa.list_(pa.int32()))],
                                              names=["doc_id", "source", "token_ids"])
 

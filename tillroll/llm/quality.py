@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SPACES, documents, words_of
+from tillroll.llm.common import SPACES, documents, in_slices, words_of
 from tillroll.workspace import cut_lineage
 
 #: Frequent function words of English, German, French and Spanish.
@@ -194,7 +194,7 @@ def keep_good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame
     references = language_references(docs, limits)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             kept = [judge(lang, text, references, limits)[VERDICT]
                     for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist())]
             yield batch.filter(pa.array(kept, pa.bool_()))

@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.common import documents
+from tillroll.llm.common import documents, in_slices
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -128,7 +128,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """All documents with findings masked and ``n_chars`` brought in line; other columns unchanged."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch["text"].to_pylist()
             masked = [redact(text) for text in texts]
             columns = dict(zip(batch.schema.names, batch.columns))
