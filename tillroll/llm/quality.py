@@ -144,7 +144,7 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str
                     classes, common = histograms(text, words)
                     shares = np.concatenate([[1], classes / classes.sum(), common / common.sum()])
                     sums[lang] = sums.get(lang, 0) + shares
-            yield pd.DataFrame({"lang": list(sums), "sums": [list(s) for s in sums.values()]})
+            yield pd.DataFrame({"lang": pd.Series(list(sums), dtype=object), "sums": pd.Series([list(s) for s in sums.values()], dtype=object)})
 
     rows = docs.select("lang", "text").mapInPandas(partial, "lang string, sums array<double>")
     total = [F.sum(F.col("sums")[i]) for i in range(bins + 1)]
