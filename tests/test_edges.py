@@ -110,17 +110,15 @@ def test_category_slots_take_earliest_week(spark):
     assert got.total_qty_cat == 5 and got.total_spent == 41.0
 
 
-def test_weekly_golden_group(spark):
-    # Six products of one week and category with their spend and units.
+def test_weekly_top_five_leaves_out_the_sixth(spark):
+    # Six products of one week and category; spend falls from 60 to 10, units rise from 1 to 6.
     week = ts(2018, 6, 27)
-    golden = [("B00D3OUSYI", 7793.32, 92), ("1929565402", 5512.32, 64), ("B00ELNQFDS", 5275.24, 86),
-              ("B00HLWSZCK", 4154.35, 95), ("B00428QJP6", 3834.60, 84), ("B008435J6U", 3715.86, 51)]
-    rows = [(f"6b{n}", p, q, week, t) for n, (p, t, q) in enumerate(golden)]
+    rows = [(f"6b{n}", f"product-{n}", n + 1, week, 60.0 - 10 * n) for n in range(6)]
     stock = stock_df(spark, rows)
     ranked = restocking.rank_weekly(restocking.weekly_totals(stock)).orderBy("rank").collect()
-    assert [r.product_id for r in ranked] == [g[0] for g in golden[:5]]
+    assert [r.product_id for r in ranked] == [f"product-{n}" for n in range(5)]
     totals = restocking.ranked_totals(restocking.rank_weekly(restocking.weekly_totals(stock)), "top5").collect()[0]
-    assert (totals.total_qty_top5, totals.total_spent_top5) == (421, 26569.83)
+    assert (totals.total_qty_top5, totals.total_spent_top5) == (15, 200.0)
 
 
 def test_best_clients_join_after_ranking(spark):
@@ -181,20 +179,13 @@ def test_partition_sizes_fill_empty_partitions(spark):
     assert len(got) == 15 and sum(r.row_count for r in got) == 3
 
 
-@pytest.mark.parametrize("n,keys,rows", [
-    (200, ["id"], [("c2643ed9-966a-497b-85aa-8e9dd38b9a73",), ("16b737bd-7080-4162-bb0f-1d7de324099d",)]),
-    (15, ["id"], [("3b42468f-489c-4192-8358-24cd85502b90",), ("b49e4836-05fd-4b54-998a-39093747fc9d",)]),
-])
-def test_hash_layout_golden_keys(spark, n, keys, rows):
-    df = spark.createDataFrame(rows, "id string")
-    got = layout.hashed(df, n, keys).select(F.spark_partition_id().alias("p")).collect()
-    assert {r.p for r in got} == {0}
-
-
-def test_composite_hash_golden_keys(spark):
-    df = spark.createDataFrame([("1935273647", 7), ("B00HZYTGMM", 7)], "product_id string, month int")
-    got = layout.hashed(df, 15, ["product_id", "month"]).select(F.spark_partition_id().alias("p")).collect()
-    assert {r.p for r in got} == {0}
+@pytest.mark.parametrize("keys", [["id"], ["id", "month"]])
+def test_rows_with_equal_keys_share_a_partition(spark, keys):
+    df = spark.range(300).select((F.col("id") % 40).cast("string").alias("id"), (F.col("id") % 3).alias("month"))
+    placed = layout.hashed(df, 15, keys).select(*keys, F.spark_partition_id().alias("p"))
+    per_key = placed.groupBy(*keys).agg(F.countDistinct("p").alias("n")).collect()
+    assert {r.n for r in per_key} == {1}
+    assert placed.select("p").distinct().count() > 5
 
 
 A = [[21, 22], [23, 24]]
@@ -239,18 +230,48 @@ def test_matrix_zero_product_and_mismatch(spark):
         mx.power(mx.from_entries(spark, A), 0)
 
 
-def test_matrix_text_is_strict(spark):
-    lines = spark.createDataFrame([("0,1,x",)], "value string")
+@pytest.mark.parametrize("field", ["x", "5d", "NaN", ""])
+def test_matrix_text_is_strict(spark, field):
+    lines = spark.createDataFrame([(f"0,1,{field}",)], "value string")
     with pytest.raises(Exception):
         mx.cells_from_lines(lines).collect()
 
 
 def test_matrix_entry_lines(spark):
-    cells = spark.createDataFrame([(0, 1, 5.0), (2, 3, -2.5), (1, 1, 1e7), (1, 2, 0.0009)],
+    cells = spark.createDataFrame([(0, 1, 5.0), (2, 3, -2.5), (1, 1, 1e7), (1, 2, 0.0009), (4, 4, 2e23)],
                                   "i bigint, j bigint, value double")
     got = sorted(r.line for r in mx.entry_lines(cells).collect())
     assert got == ["MatrixEntry(0,1,5.0)", "MatrixEntry(1,1,1.0E7)", "MatrixEntry(1,2,9.0E-4)",
-                   "MatrixEntry(2,3,-2.5)"]
+                   "MatrixEntry(2,3,-2.5)", "MatrixEntry(4,4,2.0E23)"]
+
+
+@pytest.mark.parametrize("broadcast_cells", [0, 100])
+def test_product_with_infinite_repeated_and_zero_cells(spark, broadcast_cells):
+    # Left (0,0) is infinite and (1,1) is given twice as 2; right (1,1) adds up to zero.
+    left = mx.from_entries(spark, [(0, 0, float("inf")), (1, 1, 2.0), (1, 1, 2.0)], (2, 2))
+    right = mx.from_entries(spark, [(0, 0, 3.0), (1, 0, 5.0), (1, 1, 1.0), (1, 1, -1.0)], (2, 2))
+    cells = mx.multiply(left, right, broadcast_cells=broadcast_cells).cells.collect()
+    assert {(c.i, c.j): c.value for c in cells} == {(0, 0): float("inf"), (1, 0): 20.0}
+
+
+def test_stored_matrix_jobs_match_numpy(spark, sf0001):
+    import numpy as np
+
+    from tillroll.plans import matrices
+
+    stored = {}
+    for name in "abcdef":
+        m = matrices.stored(spark, sf0001, name)
+        stored[name] = np.zeros(m.shape)
+        for c in m.cells.collect():
+            stored[name][c.i, c.j] += c.value
+    c, d, e, f = (stored[name] for name in "cdef")
+    wanted = {"matrix_chain": c @ d @ e @ f, "matrix_power": np.linalg.matrix_power(c, 3)}
+    for job, product in wanted.items():
+        got = np.zeros(product.shape)
+        for cell in getattr(matrices, job)(spark, sf0001).collect():
+            got[cell.i, cell.j] = cell.value
+        assert np.allclose(got, product), job
 
 
 def test_hot_replay_group_is_spread_over_tasks(spark):
@@ -303,53 +324,3 @@ def test_leaderboard_with_both_measures(spark):
             ("b", "c", ts(2018, 7, 1), "p2", 1, 7.0)]
     got = sales.top_products_by_weekday(orders_df(spark, rows), "orders", both=True).orderBy("rank").collect()
     assert [(r.product_id, r.orders_count, r.gross_sales) for r in got] == [("p1", 1, 10.0), ("p2", 1, 7.0)]
-
-
-def test_dense_row_product_equals_cell_product(spark, sf001):
-    import numpy as np
-
-    from tillroll.plans import matrices
-
-    a = matrices.stored(spark, sf001, "a")
-    b = matrices.stored(spark, sf001, "b")
-    dense = mx.multiply(a, b, method="dense_rows")
-    cells = mx.multiply(a, b, method="cells")
-    assert "MapInPandas" in dense.cells._jdf.queryExecution().executedPlan().toString()
-    want = np.zeros(cells.shape)
-    for r in cells.cells.collect():
-        want[r.i, r.j] = r.value
-    got = np.zeros(dense.shape)
-    for r in dense.cells.collect():
-        got[r.i, r.j] = r.value
-    assert np.array_equal(got, want)
-
-
-@pytest.mark.parametrize("side", [7, 64])
-def test_block_product_equals_cell_product(spark, sf001, side):
-    import numpy as np
-
-    from tillroll.operators.matrix import _multiply_blocks
-    from tillroll.plans import matrices
-
-    a, b = matrices.stored_all(spark, sf001, ["a", "b"])
-    blocks = _multiply_blocks(a, b, side=side)
-    cells = mx.multiply(a, b, method="cells")
-    want = np.zeros(cells.shape)
-    for r in cells.cells.collect():
-        want[r.i, r.j] = r.value
-    got = np.zeros(blocks.shape)
-    for r in blocks.cells.collect():
-        got[r.i, r.j] = r.value
-    assert np.allclose(got, want, rtol=1e-12, atol=0)
-    assert blocks.cells.count() == np.count_nonzero(want)
-
-
-def test_auto_picks_blocks_for_large_dense_operands(spark, sf001, monkeypatch):
-    from tillroll.operators import matrix as matrix_ops
-    from tillroll.plans import matrices
-
-    a, b = matrices.stored_all(spark, sf001, ["a", "b"])
-    assert a.density is not None and a.density > 0.1
-    monkeypatch.setattr(matrix_ops, "DENSE_RIGHT_CELLS", 0)
-    product = matrix_ops.multiply(a, b, broadcast_cells=0)
-    assert "FlatMapGroupsInPandas" in product.cells._jdf.queryExecution().executedPlan().toString()

@@ -120,3 +120,15 @@ def test_format_counts_and_reasons_match_plain_python(spark, data_root, table, t
     rejected = profiles.profile_image_validation(spark, root, out=str(tmp_path / "v"))
     got_reasons = Counter(r.reason for r in rejected.select("reason").collect())
     assert got_reasons == want_reasons
+
+
+def test_text_after_the_padding_and_zero_padded_sizes(spark):
+    import base64
+
+    from tillroll.functions import image
+
+    good = base64.b64encode(b"P1 0000000012 007 1").decode()
+    texts = [good, good[:-1] + "\n", base64.b64encode(b"P1 000000065536 7 1").decode()]
+    df = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, data string")
+    got = {r.n: (r.problem, r.fields.magic) for r in df.select("n", image.header_problem(df.data).alias("problem"), image.header_fields(df.data).alias("fields")).collect()}
+    assert got == {0: (None, "P1"), 1: ("not_base64", None), 2: ("bad_number", "P1")}

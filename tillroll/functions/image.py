@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Standard alphabet with at most two '=' of padding; length is checked apart.
-BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 _SEP = r"(?:\s++|#[^\n]*+)*+"
 _TOKEN = r"([^\s#]++)?"
@@ -51,8 +51,8 @@ def header_fields(data: Column) -> Column:
 
 
 def _plain_int_in_range(token: Column, low: int = 1, high: int = 65535) -> Column:
-    digits = token.rlike(r"^[0-9]{1,9}$")
-    value = F.when(digits, token.cast("int"))
+    digits = token.rlike(r"^0*[0-9]{1,5}\z")
+    value = F.when(digits, F.right(token, F.lit(5)).cast("int"))
     return F.coalesce(digits & value.between(low, high), F.lit(False))
 
 

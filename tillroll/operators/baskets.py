@@ -29,24 +29,23 @@ def order_tuples(lines: DataFrame, order: str = "order_id", quantity: str = "qua
 
 def basket_pairs_of(lines: DataFrame, order: str = "order_id", quantity: str = "quantity",
                     name: str = "product_name") -> DataFrame:
-    """Per order and unordered name pair, the summed pair weight."""
-    t = order_tuples(lines, order, quantity, name)
-    left = t.select("order_id", F.col("q").alias("q1"), F.col("n").alias("n1"))
-    right = t.select(F.col("order_id").alias("o2"), F.col("q").alias("q2"), F.col("n").alias("n2"))
-    before = (F.col("n1") < F.col("n2")) | ((F.col("n1") == F.col("n2")) & (F.col("q1") < F.col("q2")))
-    cross = left.join(right, (left["order_id"] == right["o2"]) & before).select(
-        "order_id",
-        F.least("n1", "n2").alias("product_a"), F.greatest("n1", "n2").alias("product_b"),
-        (F.col("q1") * F.col("q2")).alias("weight"),
-    )
-    repeated = t.where(F.col("c") >= 2).select(
+    """Per order and unordered name pair, the summed pair weight.
+
+    The products of all quantities of two names add up to the product of their
+    sums, so each name enters the self-join once per order.
+    """
+    q, c = F.col("q"), F.col("c")
+    names = order_tuples(lines, order, quantity, name).groupBy("order_id", "n").agg(
+        F.sum("q").alias("s"), F.sum(q * q).alias("squares"), F.count(F.lit(1)).alias("tuples"),
+        F.coalesce(F.sum(F.when(c >= 2, q * q)), F.lit(0)).alias("repeated"), F.max("c").alias("most"))
+    left = names.select("order_id", F.col("n").alias("product_a"), F.col("s").alias("s1"))
+    right = names.select(F.col("order_id").alias("o2"), F.col("n").alias("product_b"), F.col("s").alias("s2"))
+    cross = left.join(right, (left["order_id"] == right["o2"]) & (F.col("product_a") < F.col("product_b"))).select(
+        "order_id", "product_a", "product_b", (F.col("s1") * F.col("s2")).alias("weight"))
+    own = names.where((F.col("tuples") >= 2) | (F.col("most") >= 2)).select(
         "order_id", F.col("n").alias("product_a"), F.col("n").alias("product_b"),
-        (F.col("q") * F.col("q")).alias("weight"),
-    )
-    return (
-        cross.unionByName(repeated)
-        .groupBy("order_id", "product_a", "product_b").agg(F.sum("weight").alias("weight"))
-    )
+        (F.expr("(s * s - squares) div 2") + F.col("repeated")).alias("weight"))
+    return cross.unionByName(own)
 
 
 def pair_weights(pairs: DataFrame) -> DataFrame:

@@ -40,17 +40,6 @@ from tillroll import workspace
 
 # Right operands with at most this many cells (about 24 bytes each) are broadcast.
 BROADCAST_CELLS = 2_000_000
-# Dense row-by-row products: the largest right operand (cells, 8 bytes each
-# once dense), the longest left row, and the most values held per chunk.
-DENSE_RIGHT_CELLS = 2_000_000
-DENSE_MAX_INNER = 4096
-# Below this many left cells the fixed cost of the dense path (a broadcast and
-# Python workers) outweighs what it saves, and the broadcast cell join is used.
-DENSE_MIN_LEFT_CELLS = 1_000_000
-DENSE_CHUNK_VALUES = 4_000_000
-# Both operands at least this dense (and the right one too big to broadcast):
-# multiply dense blocks instead of joining cells.
-BLOCKS_MIN_DENSITY = 0.1
 # Rows (columns) per block of the blocked join, and the most blocks per side.
 BLOCK = 1024
 MAX_BLOCKS = 32
@@ -66,19 +55,17 @@ class Matrix:
     # Number of non-zero stored values when known (read with the shape).
     nnz: int | None = None
 
-    @property
-    def density(self) -> float | None:
-        if self.nnz is None:
-            return None
-        return self.nnz / max(1, self.n_rows * self.n_cols)
-
     @property
     def shape(self) -> tuple[int, int]:
         return (self.n_rows, self.n_cols)
 
 
+# Casts also accept type suffixes and names such as NaN, which are no decimal numbers.
+NUMBER_TEXT = {"bigint": r"^\s*[+-]?[0-9]+\s*\z", "double": r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"}
+
+
 def _number(text: Column, kind: str, what: str) -> Column:
-    value = text.try_cast(kind)
+    value = F.when(text.rlike(NUMBER_TEXT[kind]), text.try_cast(kind))
     return F.when(value.isNull(), F.raise_error(F.concat(F.lit(f"not a {what}: "), F.coalesce(text, F.lit("<missing>"))))) \
         .otherwise(value)
 
@@ -140,127 +127,18 @@ def _blocks(n: int) -> int:
     return max(1, min(MAX_BLOCKS, -(-n // BLOCK)))
 
 
-def _multiply_dense_rows(left: Matrix, right: Matrix) -> Matrix:
-    """Row-by-row product with the right operand dense and broadcast (see module notes)."""
-    import numpy as np
-
-    spark = left.cells.sparkSession
-    # The right operand is proven small by its shape: at most DENSE_RIGHT_CELLS.
-    b_cells = _operand(right).toPandas()
-    dense_b = np.zeros((right.n_rows, right.n_cols))
-    np.add.at(dense_b, (b_cells["i"].to_numpy(), b_cells["j"].to_numpy()), b_cells["value"].to_numpy())
-    shared = spark.sparkContext.broadcast(dense_b)
-    n_inner, n_out = left.n_cols, right.n_cols
-    chunk = max(1, DENSE_CHUNK_VALUES // max(n_inner, n_out, 1))
-
-    def times_right(batches):
-        import numpy as np
-        import pandas as pd
-
-        b = shared.value
-        for batch in batches:
-            for start in range(0, len(batch), chunk):
-                part = batch.iloc[start:start + chunk]
-                lengths = part["js"].map(len).to_numpy()
-                if lengths.sum() == 0:
-                    continue
-                rows = np.repeat(np.arange(len(part)), lengths)
-                a = np.zeros((len(part), n_inner))
-                np.add.at(a, (rows, np.concatenate(part["js"].to_numpy()).astype(np.int64)),
-                          np.concatenate(part["vs"].to_numpy()).astype(np.float64))
-                c = a @ b
-                r, j = np.nonzero(c)
-                yield pd.DataFrame({"i": part["i"].to_numpy()[r].astype(np.int64),
-                                    "j": j.astype(np.int64), "value": c[r, j]})
-
-    rows = _operand(left).groupBy("i").agg(F.collect_list("j").alias("js"), F.collect_list("value").alias("vs"))
-    product = rows.mapInPandas(times_right, "i long, j long, value double")
-    return Matrix(product, left.n_rows, right.n_cols, settled=True)
-
-
-def _gather_blocks(cells: DataFrame, row: str, col: str, side: int, names: tuple[str, str]) -> DataFrame:
-    """Cells gathered into side x side blocks: (block row, block col, local rows, cols, values).
-
-    A block holds at most side * side distinct cells, so every group is bounded.
-    """
-    return cells.groupBy(
-        F.floor(F.col(row) / side).alias(names[0]), F.floor(F.col(col) / side).alias(names[1]),
-    ).agg(
-        F.collect_list(F.pmod(F.col(row), F.lit(side))).alias(f"{names[0]}_r"),
-        F.collect_list(F.pmod(F.col(col), F.lit(side))).alias(f"{names[0]}_c"),
-        F.collect_list("value").alias(f"{names[0]}_v"),
-    )
-
-
-def _multiply_blocks(left: Matrix, right: Matrix, side: int = 512) -> Matrix:
-    """Product of two large matrices by dense side x side blocks multiplied in numpy.
-
-    Left block (rb, kb) is copied to every column block cb and right block
-    (kb, cb) to every row block rb; the pairs meet on (rb, cb, kb), each task
-    multiplies its block pairs one at a time, and partial cells are summed
-    per (i, j).
-    """
-    a = _gather_blocks(_operand(left), "i", "j", side, ("rb", "kb"))
-    b = _gather_blocks(_operand(right), "i", "j", side, ("kb2", "cb"))
-    row_blocks = max(1, -(-left.n_rows // side))
-    col_blocks = max(1, -(-right.n_cols // side))
-    a = a.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(col_blocks - 1).cast("long"))).alias("cb"))
-    b = b.withColumnRenamed("kb2", "kb").select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))).alias("rb"))
-    pairs = a.join(b, ["rb", "cb", "kb"])
-
-    def block_product(pair):
-        import numpy as np
-        import pandas as pd
-
-        out = []
-        for rec in pair.itertuples(index=False):
-            x = np.zeros((side, side))
-            np.add.at(x, (np.asarray(rec.rb_r, dtype=np.int64), np.asarray(rec.rb_c, dtype=np.int64)),
-                      np.asarray(rec.rb_v, dtype=np.float64))
-            y = np.zeros((side, side))
-            np.add.at(y, (np.asarray(rec.kb2_r, dtype=np.int64), np.asarray(rec.kb2_c, dtype=np.int64)),
-                      np.asarray(rec.kb2_v, dtype=np.float64))
-            z = x @ y
-            r, c = np.nonzero(z)
-            out.append(pd.DataFrame({"i": (r + rec.rb * side).astype(np.int64),
-                                     "j": (c + rec.cb * side).astype(np.int64), "value": z[r, c]}))
-        if not out:
-            return pd.DataFrame({"i": pd.Series(dtype="int64"), "j": pd.Series(dtype="int64"),
-                                 "value": pd.Series(dtype="float64")})
-        return pd.concat(out, ignore_index=True)
-
-    # One group per block pair: each call holds two blocks, never a batch of them.
-    partial = pairs.select("rb", "cb", "kb", "rb_r", "rb_c", "rb_v", "kb2_r", "kb2_c", "kb2_v") \
-        .groupBy("rb", "cb", "kb").applyInPandas(block_product, "i long, j long, value double")
-    product = partial.groupBy("i", "j").agg(F.sum("value").alias("value")).where(F.col("value") != 0)
-    return Matrix(product, left.n_rows, right.n_cols, settled=True)
-
-
-def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS,
-             method: str = "auto") -> Matrix:
+def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS) -> Matrix:
     """The product ``left * right``; fails when the inner dimensions differ.
 
-    ``method`` is ``auto``, ``dense_rows``, ``cells`` or ``blocks`` (dense blocks
-    multiplied in numpy; for large, mostly non-zero operands).
+    Cells meet on the inner index. A right operand whose shape proves it small
+    is sent to every task; larger ones are joined in blocks of rows and columns.
     """
     if left.n_cols != right.n_rows:
         raise ValueError(f"cannot multiply {left.shape} by {right.shape}: inner dimensions differ")
-    dense_pair = all(m.density is not None and m.density >= BLOCKS_MIN_DENSITY for m in (left, right))
-    too_big = right.n_rows * right.n_cols > max(broadcast_cells, DENSE_RIGHT_CELLS)
-    if method == "blocks" or (method == "auto" and too_big and dense_pair):
-        return _multiply_blocks(left, right)
-    small_right = right.n_rows * right.n_cols <= DENSE_RIGHT_CELLS and left.n_cols <= DENSE_MAX_INNER
-    large_left = left.n_rows * left.n_cols >= DENSE_MIN_LEFT_CELLS
-    if method == "dense_rows" or (method == "auto" and small_right and large_left and broadcast_cells > 0):
-        if not small_right:
-            raise ValueError("the dense row-by-row product needs a small right operand and short rows")
-        return _multiply_dense_rows(left, right)
-    # The product is linear in each operand, so repeated cells need not be
-    # added up first: the final sum per (i, j) adds them. Skipping that step
-    # saves a shuffle of the (large) left operand; zero cells are dropped.
+    # The right operand has one cell per position before it is copied. The left
+    # one need not: the final sum per (i, j) adds repeated cells.
     a = _operand(left).select("i", F.col("j").alias("k"), F.col("value").alias("a"))
-    b = _operand(right).select(F.col("i").alias("k"), "j", F.col("value").alias("b"))
+    b = non_zero(right).select(F.col("i").alias("k"), "j", F.col("value").alias("b"))
     if right.n_rows * right.n_cols <= broadcast_cells:
         joined = a.join(F.broadcast(b), "k")
     else:
@@ -277,20 +155,18 @@ def multiply(left: Matrix, right: Matrix, broadcast_cells: int = BROADCAST_CELLS
     return Matrix(product, left.n_rows, right.n_cols, settled=True)
 
 
-# Products with more possible cells than this are always stored; smaller ones
-# every few steps, which keeps plans small without a write per product.
-STORE_CELLS = 1_000_000
+# Products are stored every few steps, which keeps plans small without a write per product.
 STORE_EVERY_SQUARING = 3
 STORE_EVERY_PRODUCT = 4
 
 
 def _settled(m: Matrix, step: int = 0, every: int = 1) -> Matrix:
-    """``m`` with lineage cut when it is large or when ``step`` reaches ``every``.
+    """``m`` with lineage cut at every ``every``-th step.
 
     Squaring refers to its operand twice, so an unstored chain of squarings
     doubles the plan each time; storing every few steps keeps it bounded.
     """
-    if m.n_rows * m.n_cols > STORE_CELLS or (step + 1) % every == 0:
+    if (step + 1) % every == 0:
         return Matrix(workspace.cut_lineage(non_zero(m)), m.n_rows, m.n_cols, settled=True)
     return m
 
@@ -350,9 +226,21 @@ def product_of_powers(terms: list[tuple[Matrix, int]]) -> Matrix:
     return multiply_chain(*[power(m, n) for m, n in terms])
 
 
+def shortest_text(value: Column) -> Column:
+    """The shortest decimal text that reads back to the same double.
+
+    The plain cast can give 17 digits where 16 suffice, in scientific notation.
+    """
+    text, rounded = value.cast("string"), F.format_string("%.15E", value)
+    digits = F.regexp_replace(F.regexp_extract(rounded, r"^(-?[0-9]\.[0-9]+?)0*E", 1), r"\.\z", ".0")
+    exponent = F.regexp_extract(rounded, r"E([+-][0-9]+)$", 1).cast("int").cast("string")
+    shorter = F.concat(digits, F.lit("E"), exponent)
+    return F.when(text.contains("E") & (F.length(shorter) < F.length(text)) & (shorter.try_cast("double") == value), shorter).otherwise(text)
+
+
 def entry_lines(cells: DataFrame) -> DataFrame:
     """One ``MatrixEntry(i,j,value)`` line per cell; value in shortest round-trip form."""
     return cells.select(F.concat(
         F.lit("MatrixEntry("), F.col("i").cast("string"), F.lit(","), F.col("j").cast("string"),
-        F.lit(","), F.col("value").cast("double").cast("string"), F.lit(")"),
+        F.lit(","), shortest_text(F.col("value").cast("double")), F.lit(")"),
     ).alias("line"))

@@ -13,9 +13,7 @@ at least the true count minus n / (counters + 1), n being the rows seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,44 +36,13 @@ def quantile_estimates(col: str | Column, quantiles: list[float], accuracy: int
     return F.percentile_approx(col, quantiles, accuracy)
 
 
-def misra_gries(df: DataFrame, column: str, counters: int) -> DataFrame:
-    """Per-task Misra-Gries summaries of ``column`` (nulls skipped): (item, count) rows.
+def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Values whose estimated frequency reaches ``report_share`` of all rows: (value, rows_estimate).
 
-    Each task returns at most ``counters`` rows; memory per task is bounded by
-    the summary plus one Arrow batch. The task function refers to nothing of
-    this package, so executors need only pandas.
+    Each task keeps at most ``tracked`` counters, so memory stays bounded; an
+    estimate is off by at most the rows that were not tracked.
     """
-    field = df.schema[column].dataType.simpleString()
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        for batch in batches:
-            for item, n in batch[column].dropna().value_counts().items():
-                summary[item] = summary.get(item, 0) + int(n)
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count; keep what stays positive.
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {k: v - cut for k, v in summary.items() if v > cut}
-        yield pd.DataFrame({
-            "item": pd.Series(list(summary.keys()), dtype=object),
-            "count": pd.Series(list(summary.values()), dtype="int64"),
-        })
-
-    return df.select(column).mapInPandas(summarize, f"item {field}, count long")
-
-
-def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.01, error_share: float = 0.002) -> DataFrame:
-    """Values whose estimated frequency reaches ``report_share`` of all rows.
-
-    With counters = ceil(1 / error_share), every estimate is within
-    ``error_share * n`` below the true frequency, so values at or above
-    ``report_share + error_share`` are always reported and values below
-    ``report_share`` never are. Returns (value, rows_estimate).
-    """
-    import math
-
-    counters = math.ceil(1.0 / error_share)
+    most = int(1 / report_share) + 1
     total = df.select(F.count(F.lit(1))).scalar()
-    merged = misra_gries(df, column, counters).groupBy("item").agg(F.sum("count").alias("rows_estimate"))
-    return merged.where(F.col("rows_estimate") >= total * F.lit(report_share)).select(
-        F.col("item").alias(column), "rows_estimate")
+    top = df.where(F.col(column).isNotNull()).agg(F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top")).toDF(column, "rows_estimate").where(F.col("rows_estimate") >= total * F.lit(report_share))

@@ -51,9 +51,9 @@ def approx_spending_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return spending_quantiles(purchases(spark, root))
 
 
-def heavy_products(orders: DataFrame, report_share: float = 0.01, error_share: float = 0.002) -> DataFrame:
+def heavy_products(orders: DataFrame, report_share: float = 0.01) -> DataFrame:
     """Products with at least about ``report_share`` of all sales lines (Misra-Gries)."""
-    return sketches.heavy_hitters(orders, "product_id", report_share, error_share)
+    return sketches.heavy_hitters(orders, "product_id", report_share)
 
 
 def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:

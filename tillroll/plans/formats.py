@@ -59,7 +59,7 @@ def jsonl_inferred_scan(spark: SparkSession, root: str, out: str | None = None)
     land_jsonl(read_table(spark, root, "purchases"), path)
     inferred = read_jsonl(spark, path)
     restored = inferred.select(*[
-        (F.try_to_timestamp(F.col(c), F.lit(sinks.TEXT_TIME_FORMAT)) if c in PURCHASE_TIMES else F.col(c)).alias(c)
+        (F.try_to_timestamp(F.col(c)) if c in PURCHASE_TIMES else F.col(c)).alias(c)
         for c in inferred.columns])
     return conform(restored, schemas.PURCHASES.replace("quantity int", "quantity bigint"))
 

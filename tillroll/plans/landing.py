@@ -186,7 +186,7 @@ def restocks_jsonl_roundtrip(spark: SparkSession, root: str, out: str | None = N
     sinks.write_jsonl(stock, out, compression="gzip")
     inferred = read_jsonl(spark, out)
     restored = inferred.select(*[
-        (F.try_to_timestamp(F.col(c), F.lit(TIME_FORMAT)) if c in ("timestamp", "received_at") else F.col(c)).alias(c)
+        (F.try_to_timestamp(F.col(c)) if c in ("timestamp", "received_at") else F.col(c)).alias(c)
         for c in inferred.columns])
     # A column that is null on every row is absent from the inferred schema.
     return conform(restored, ROUNDTRIP_RESTOCKS)

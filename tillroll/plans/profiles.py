@@ -53,14 +53,6 @@ def image_format_counts(spark: SparkSession, root: str) -> DataFrame:
     return format_counts(profiles(spark, root))
 
 
-def validate_images(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted profiles with header metadata, rejected profiles with a reason)."""
-    checked = df.withColumn("reason", image.header_problem(F.col("image.data")))
-    accepted = with_image_metadata(checked.where(F.col("reason").isNull()).drop("reason"))
-    rejected = checked.where(F.col("reason").isNotNull())
-    return accepted, rejected
-
-
 def profile_image_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write accepted profiles as a Parquet table and rejected ones to a quarantine folder.
 

@@ -247,16 +247,17 @@ SELECT * FROM purchases p WHERE p.client_id IS NULL
 def never_stocked(orders: DataFrame, stock: DataFrame) -> DataFrame:
     """Products sold but never restocked, with units, lines and sales.
 
-    Sales are aggregated per product before the anti-join, so the join sees
-    one row per product and the hot product costs nothing extra.
+    Both sides are reduced to one row per product before they meet, so a hot
+    product costs nothing extra.
     """
     sold = (
         orders.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
             F.sum("quantity").alias("units_sold"), F.count("id").alias("orders_count"),
             money.money_sum("total").alias("sales"))
     )
-    stocked = stock.select("product_id").where(F.col("product_id").isNotNull())
-    return sold.join(stocked, "product_id", "left_anti")
+    # an anti-join would be moved below the aggregate
+    stocked = stock.select("product_id").distinct().withColumn("stocked", F.lit(True))
+    return sold.join(stocked, "product_id", "left").where(F.col("stocked").isNull()).drop("stocked")
 
 
 def never_stocked_products(spark: SparkSession, root: str) -> DataFrame:
@@ -373,13 +374,12 @@ def country_months(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     spark = orders.sparkSession
     current = current_registrations(shoppers).select(F.col("id").alias("client_id"), "country")
     lines = orders.where(F.col("timestamp").isNotNull()).distinct()
-    joined = lines.join(current, "client_id")
     country = F.regexp_replace("country", r"^\s+|\s+$", "")
-    # Per shopper first, then per (country, month): no distinct-count expansion.
-    per_shopper = joined.groupBy(
-        country.alias("country"), cal.month_start(spark, "timestamp").alias("month"), "client_id",
-    ).agg(F.count(F.lit(1)).alias("_n"), money.exact_sum("total").alias("_s"))
-    return per_shopper.groupBy("country", "month").agg(
+    # Per shopper and month first: the join sees few rows, and shoppers need no distinct count.
+    per_shopper = lines.groupBy("client_id", cal.month_start(spark, "timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), money.exact_sum("total").alias("_s"))
+    joined = per_shopper.join(current, "client_id").withColumn("country", country)
+    return joined.groupBy("country", "month").agg(
         F.sum("_n").alias("lines"),
         F.count(F.lit(1)).alias("shoppers"),
         F.sum("_s").cast("double").alias("sales"),
