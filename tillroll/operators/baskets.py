@@ -15,43 +15,52 @@ distinct tuple (bounded by catalogue names times quantities), not per line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def order_tuples(lines: DataFrame, order: str = "order_id", quantity: str = "quantity",
-                 name: str = "product_name") -> DataFrame:
-    """Distinct (order, quantity, name) tuples with the number of lines holding each."""
+                 name: str = "product_name", keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct (order, quantity, name) tuples with the number of lines holding each.
+
+    Columns named in ``keep`` become part of the tuple.
+    """
     clean = lines.where(F.col(quantity).isNotNull() & F.col(name).isNotNull()).select(
-        F.col(order).alias("order_id"), F.col(quantity).cast("bigint").alias("q"), F.col(name).alias("n"))
-    return clean.groupBy("order_id", "q", "n").agg(F.count(F.lit(1)).alias("c"))
+        F.col(order).alias("order_id"), F.col(quantity).cast("bigint").alias("q"), F.col(name).alias("n"), *keep)
+    return clean.groupBy("order_id", "q", "n", *keep).agg(F.count(F.lit(1)).alias("c"))
 
 
-def basket_pairs_of(lines: DataFrame, order: str = "order_id", quantity: str = "quantity",
-                    name: str = "product_name") -> DataFrame:
-    """Per order and unordered name pair, the summed pair weight.
+def pairs_of_groups(tuples: DataFrame, group: str, a: str, b: str) -> DataFrame:
+    """Per order and unordered pair of groups of its tuples, the summed pair weight.
 
-    The products of all quantities of two names add up to the product of their
-    sums, so each name enters the self-join once per order.
+    The products of all quantities of two groups add up to the product of
+    their sums, so each group enters the self-join once per order.
     """
     q, c = F.col("q"), F.col("c")
-    names = order_tuples(lines, order, quantity, name).groupBy("order_id", "n").agg(
+    groups = tuples.groupBy("order_id", group).agg(
         F.sum("q").alias("s"), F.sum(q * q).alias("squares"), F.count(F.lit(1)).alias("tuples"),
         F.coalesce(F.sum(F.when(c >= 2, q * q)), F.lit(0)).alias("repeated"), F.max("c").alias("most"))
-    left = names.select("order_id", F.col("n").alias("product_a"), F.col("s").alias("s1"))
-    right = names.select(F.col("order_id").alias("o2"), F.col("n").alias("product_b"), F.col("s").alias("s2"))
-    cross = left.join(right, (left["order_id"] == right["o2"]) & (F.col("product_a") < F.col("product_b"))).select(
-        "order_id", "product_a", "product_b", (F.col("s1") * F.col("s2")).alias("weight"))
-    own = names.where((F.col("tuples") >= 2) | (F.col("most") >= 2)).select(
-        "order_id", F.col("n").alias("product_a"), F.col("n").alias("product_b"),
+    left = groups.select("order_id", F.col(group).alias(a), F.col("s").alias("s1"))
+    right = groups.select(F.col("order_id").alias("o2"), F.col(group).alias(b), F.col("s").alias("s2"))
+    cross = left.join(right, (left["order_id"] == right["o2"]) & (F.col(a) < F.col(b))).select(
+        "order_id", a, b, (F.col("s1") * F.col("s2")).alias("weight"))
+    own = groups.where((F.col("tuples") >= 2) | (F.col("most") >= 2)).select(
+        "order_id", F.col(group).alias(a), F.col(group).alias(b),
         (F.expr("(s * s - squares) div 2") + F.col("repeated")).alias("weight"))
     return cross.unionByName(own)
 
 
-def pair_weights(pairs: DataFrame) -> DataFrame:
-    """Total weight and number of contributing orders per name pair."""
-    return pairs.groupBy("product_a", "product_b").agg(
-        F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("orders"))
+def basket_pairs_of(lines: DataFrame, order: str = "order_id", quantity: str = "quantity",
+                    name: str = "product_name") -> DataFrame:
+    """Per order and unordered name pair, the summed pair weight."""
+    return pairs_of_groups(order_tuples(lines, order, quantity, name), "n", "product_a", "product_b")
+
+
+def pair_weights(pairs: DataFrame, a: str = "product_a", b: str = "product_b") -> DataFrame:
+    """Total weight and number of contributing orders per pair."""
+    return pairs.groupBy(a, b).agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("orders"))
 
 
 def basket_sizes(items: DataFrame, order: str = "order_item_order_id") -> DataFrame:

@@ -5,16 +5,7 @@ cells are zero; cells repeated at one (i, j) add up. The shape is the largest
 index plus one unless given, and is carried along because dropping zero cells
 can hide trailing rows or columns.
 
-When the right operand's shape proves it small (at most ``DENSE_RIGHT_CELLS``
-cells), the left rows are short and the left operand is large enough to pay
-for the setup, the product runs row by row: the left
-cells are gathered into rows (one group per row index, bounded by the column
-count), the right operand is broadcast once as a dense array, and each task
-multiplies Arrow batches of rows with numpy. A tall left matrix then costs
-one shuffle of its cells and one small matrix product per batch, instead of
-one joined row per scalar product.
-
-Otherwise a product joins the left cells with the right cells on the inner
+A product joins the left cells with the right cells on the inner
 index and sums the products per (i, j); only non-zero operand cells take
 part, so sparse inputs cost in proportion to their non-zeros. When the right
 operand is small it is broadcast and the whole product runs map-side up to

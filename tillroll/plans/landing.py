@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tillroll import workspace
 from tillroll.functions import calendar as cal
+from tillroll.operators.ranking import asc, desc
+from tillroll.plans import restocking, shoppers
 from tillroll.sources import schemas, sinks
-from tillroll.sources.tables import conform, read_jsonl, read_table
+from tillroll.sources.tables import conform, read_jsonl, read_landed, read_table
 
 
 def purchase_rules() -> list[tuple[str, Column]]:
@@ -195,3 +197,26 @@ def restocks_jsonl_roundtrip(spark: SparkSession, root: str, out: str | None = N
 RESTOCKS_JSONL_ROUNDTRIP_SQL = """
 SELECT id, product_id, CAST(quantity AS BIGINT) AS quantity, "timestamp", total, received_at FROM restocks
 """
+
+
+# ---------------------------------------------------------------- reports over landed files
+
+def landed_reports(spark: SparkSession, landed: str, out: str | None = None) -> DataFrame:
+    """Best-shopper and weekly category reports straight from landed JSON lines.
+
+    ``landed`` holds the folders ``purchases``, ``shoppers`` and ``restocks``.
+    Writes ``out/best_clients`` as CSV with header and the weekly reports
+    under ``out/weekly``, replacing earlier output, and returns the rows of all
+    four reports in one form.
+    """
+    out = out or workspace.output_dir(spark, "landed_reports")
+    orders, clients, stock = (read_landed(spark, f"{landed}/{name}", name) for name in ("purchases", "shoppers", "restocks"))
+    best = workspace.cut_lineage(shoppers.best_clients_of(orders, clients))
+    sinks.write_csv(best, f"{out}/best_clients", single_file=True,
+                    sort_by=[desc("total_transactions"), desc("total_amount"), asc("client_id")])
+    none = F.lit(None).cast("int")
+    weekly = restocking.write_weekly_reports(stock, f"{out}/weekly")
+    return best.select(F.lit("best_clients").alias("report"), none.alias("year"), none.alias("week"), F.col("client_id").alias("entity_id"),
+                       F.col("total_products").alias("units"), F.col("total_amount").alias("spend")).unionByName(
+        weekly.select("report", "year", "week", F.col("category").alias("entity_id"), F.col("total_qty").alias("units"),
+                      F.col("total_spent").alias("spend")))

@@ -6,8 +6,10 @@ Reading one matrix filters on its name, which Parquet applies at the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,3 +163,62 @@ def matrix_product_of_powers(spark: SparkSession, root: str,
                              terms: Sequence[tuple[str, int]] = (("c", 2), ("d", 2), ("e", 2), ("f", 2))) -> DataFrame:
     operands = stored_all(spark, root, [name for name, _ in terms])
     return mx.product_of_powers([(m, n) for m, (_, n) in zip(operands, terms)]).cells
+
+
+# A tall matrix has few columns: their pairwise products must fit in one task.
+MOST_COLUMNS = 2048
+
+
+def components(named_lines: DataFrame, k: int = 5, negligible: float = 1e-6) -> DataFrame:
+    """Coordinates of every row along the matrix's k strongest directions.
+
+    Directions are right singular vectors, not centred, with their largest
+    entry positive. Tasks add up the products of columns, whose size does
+    not depend on the number of rows; only their sum reaches the driver.
+    Directions whose singular value is at most ``negligible`` times the largest
+    are left out.
+    """
+    # One more zero per line keeps rows that hold no value.
+    cells = mx.summed(mx.cells_from_lines(named_lines.select(F.concat("value", F.lit(",0")).alias("value"))))
+    held = F.when(F.col("value") != 0, F.struct("j", "value"))
+    rows = workspace.cut_lineage(cells.groupBy("i").agg(F.collect_list(held).alias("row")))
+    width = (rows.agg(F.max(F.array_max("row.j"))).first()[0] or 0) + 1
+    if width > MOST_COLUMNS:
+        raise ValueError(f"{width} columns; components are found for at most {MOST_COLUMNS}")
+
+    def dense(batch: pd.DataFrame) -> np.ndarray:
+        found = np.zeros((len(batch), width))
+        for at, row in enumerate(batch["row"]):
+            for cell in row:
+                found[at, cell["j"]] = cell["value"]
+        return found
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            block = dense(batch)
+            total += block.T @ block
+        a, b = np.nonzero(total)
+        yield pd.DataFrame({"a": a, "b": b, "value": total[a, b]})
+
+    gram = np.zeros((width, width))
+    sums = rows.select("row").mapInPandas(products, "a int, b int, value double").groupBy("a", "b").agg(F.sum("value").alias("value")).toPandas()
+    gram[sums["a"], sums["b"]] = sums["value"]
+    squares, vectors = np.linalg.eigh((gram + gram.T) / 2)
+    strengths = np.sqrt(np.maximum(squares[::-1], 0))[:k]
+    vectors = vectors[:, ::-1][:, :k][:, strengths > negligible * strengths[0]]
+    sizes = np.abs(vectors)
+    largest = np.argmax(sizes >= sizes.max(axis=0) * (1 - 1e-9), axis=0)
+    vectors = vectors * np.sign(vectors[largest, np.arange(vectors.shape[1])])
+    count = vectors.shape[1]
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"i": np.repeat(batch["i"].to_numpy(), count), "component": np.tile(np.arange(1, count + 1), len(batch)),
+                                "value": (dense(batch) @ vectors).ravel(), "singular_value": np.tile(strengths[:count], len(batch))})
+
+    return rows.mapInPandas(project, "i bigint, component int, value double, singular_value double")
+
+
+def matrix_components(spark: SparkSession, root: str, name: str = "a", k: int = 5) -> DataFrame:
+    return components(lines(spark, root).where(F.col("matrix") == name), k)

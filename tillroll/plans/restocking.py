@@ -224,35 +224,40 @@ WEEKLY_REPORTS = (
 )
 
 
-def weekly_category_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def write_weekly_reports(stock: DataFrame, out: str) -> DataFrame:
     """Top-five totals, bottom-five totals and category summary, each one gzip CSV file.
 
-    The weekly totals are stored once in the shared folder; the three
-    reports are then small and each is written as a single headerless gzip
-    CSV under ``out/top_5_most``, ``out/top_5_least`` and ``out/categories``.
+    The weekly totals are stored once in the shared folder until the three
+    small reports are computed. Each report is a single headerless gzip CSV under
+    ``out/top_5_most``, ``out/top_5_least`` and ``out/categories``.
     Returns the three reports as one table with a ``report`` column.
     """
-    out = out or workspace.output_dir(spark, "weekly_category_reports")
-    totals = workspace.cut_lineage(weekly_totals(restocks(spark, root)))
-    top = ranked_totals(rank_weekly(totals, True), "top5")
-    bottom = ranked_totals(rank_weekly(totals, False), "bottom5")
-    cats = summaries_from_totals(totals)
-    for df, name in ((top, "top_5_most"), (bottom, "top_5_least"), (cats, "categories")):
-        sinks.write_csv(df, f"{out}/{name}", header=False, single_file=True, compression="gzip")
-    null_s = F.lit(None).cast("string")
-    return (
-        top.select(F.lit("top_5_most").alias("report"), "year", F.col("week_num").alias("week"),
-                   F.col("prod_cat").alias("category"), null_s.alias("top5_most"), null_s.alias("top5_least"),
-                   F.col("total_qty_top5").alias("total_qty"), F.col("total_spent_top5").alias("total_spent"))
-        .unionByName(bottom.select(
-            F.lit("top_5_least").alias("report"), "year", F.col("week_num").alias("week"),
-            F.col("prod_cat").alias("category"), null_s.alias("top5_most"), null_s.alias("top5_least"),
-            F.col("total_qty_bottom5").alias("total_qty"), F.col("total_spent_bottom5").alias("total_spent")))
-        .unionByName(cats.select(
-            F.lit("categories").alias("report"), F.lit(None).cast("int").alias("year"),
-            F.lit(None).cast("int").alias("week"), "category", "top5_most", "top5_least",
-            F.col("total_qty_cat").alias("total_qty"), "total_spent"))
-    )
+    totals = workspace.cut_lineage(weekly_totals(stock))
+    null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+
+    def weekly(report: str, highest: bool, suffix: str) -> DataFrame:
+        return ranked_totals(rank_weekly(totals, highest), suffix).select(
+            F.lit(report).alias("report"), "year", F.col("week_num").alias("week"), F.col("prod_cat").alias("category"),
+            null_s.alias("top5_most"), null_s.alias("top5_least"),
+            F.col(f"total_qty_{suffix}").alias("total_qty"), F.col(f"total_spent_{suffix}").alias("total_spent"))
+
+    categories = summaries_from_totals(totals).select(
+        F.lit("categories").alias("report"), null_i.alias("year"), null_i.alias("week"), "category", "top5_most", "top5_least",
+        F.col("total_qty_cat").alias("total_qty"), "total_spent")
+    reports = workspace.cut_lineage(
+        weekly("top_5_most", True, "top5").unionByName(weekly("top_5_least", False, "bottom5")).unionByName(categories))
+    workspace.release(totals)
+    by_week = ["year", "week", "category", "total_qty", "total_spent"]
+    by_category = ["category", "top5_most", "top5_least", "total_qty", "total_spent"]
+    for name, columns in (("top_5_most", by_week), ("top_5_least", by_week), ("categories", by_category)):
+        sinks.write_csv(reports.where(F.col("report") == name).select(*columns), f"{out}/{name}",
+                        header=False, single_file=True, compression="gzip")
+    return reports
+
+
+def weekly_category_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole weekly job over the stored restocks."""
+    return write_weekly_reports(restocks(spark, root), out or workspace.output_dir(spark, "weekly_category_reports"))
 
 
 WEEKLY_CATEGORY_REPORTS_SQL = f"""

@@ -8,6 +8,8 @@ whose hot-product partition adaptive execution splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,13 @@ def _items_products(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     return read_table(spark, root, "order_items"), read_table(spark, root, "products")
 
 
-def item_details(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines whose product is in the catalogue, with the product name."""
-    p = products.select(F.col("product_id").alias("_pid"), "product_name")
+def item_details(items: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Order lines whose product is in the catalogue, with the product name and the catalogue columns ``keep``."""
+    p = products.select(F.col("product_id").alias("_pid"), "product_name", *keep)
     joined = items.join(p, items["order_item_product_id"] == p["_pid"])
     return joined.select(
         "order_item_id", F.col("order_item_order_id").alias("order_id"),
-        F.col("order_item_quantity").alias("quantity"), "product_name",
+        F.col("order_item_quantity").alias("quantity"), "product_name", *keep,
     )
 
 
@@ -85,6 +87,33 @@ FROM ({PRODUCT_PAIR_WEIGHTS_SQL}) ORDER BY weight DESC, product_a, product_b LIM
 """
 
 
+def category_pair_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Which catalogue categories are bought together: pair weights rolled up to categories.
+
+    One name may stand in several categories, so a product is its name
+    together with its category.
+    """
+    lines = item_details(*_items_products(spark, root), keep=["product_category_id"])
+    tuples = baskets.order_tuples(lines, keep=["product_category_id"])
+    pairs = baskets.pairs_of_groups(tuples, "product_category_id", "category_a", "category_b")
+    return baskets.pair_weights(pairs, "category_a", "category_b")
+
+
+CATEGORY_PAIR_WEIGHTS_SQL = """
+WITH t AS (
+  SELECT i.order_item_order_id AS o, CAST(i.order_item_quantity AS BIGINT) AS q, p.product_name AS n,
+         p.product_category_id AS k, COUNT(*) AS c
+  FROM order_items i JOIN products p ON p.product_id = i.order_item_product_id
+  WHERE i.order_item_quantity IS NOT NULL AND p.product_name IS NOT NULL GROUP BY 1, 2, 3, 4),
+p AS (
+  SELECT a.o, least(a.k, b.k) AS category_a, greatest(a.k, b.k) AS category_b, a.q * b.q AS w
+  FROM t a JOIN t b ON a.o = b.o AND (a.q, a.n, a.k) < (b.q, b.n, b.k)
+  UNION ALL
+  SELECT o, k, k, q * q FROM t WHERE c >= 2)
+SELECT category_a, category_b, CAST(SUM(w) AS BIGINT) AS weight, COUNT(DISTINCT o) AS orders FROM p GROUP BY 1, 2
+"""
+
+
 def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
     items = read_table(spark, root, "order_items")
     return baskets.basket_sizes(items)

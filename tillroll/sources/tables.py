@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillroll.sources import schemas
 from tillroll.sources.sinks import TEXT_TIME_FORMAT
@@ -62,6 +62,24 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.json(path)
 
 
+# Date and time with an offset or Z, with or without a fraction.
+INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+
+
+def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the landed JSON lines of the table ``name`` with its declared types.
+
+    Every ISO-8601 form of an instant is read as that instant; other
+    texts and mistyped fields become null.
+    """
+    declared = schemas.struct(schemas.BY_NAME[name])
+    times = {f.name for f in declared if isinstance(f.dataType, TimestampType)}
+    as_text = StructType([StructField(f.name, StringType()) if f.name in times else f for f in declared])
+    return read_jsonl(spark, path, as_text).select(*(
+        F.when(F.col(f.name).rlike(INSTANT_TEXT), F.try_to_timestamp(F.col(f.name))).alias(f.name) if f.name in times else F.col(f.name)
+        for f in declared))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text, one row per line, in a single ``value`` column."""
     return spark.read.text(path)
