@@ -4,13 +4,16 @@ Every source has a target, the words it contributes in total, and a weight
 schedule over training time from 0 to 1. The integral of a schedule tells which
 share of the source's target is due by each moment. A document's place in its
 source's stream of words is therefore a moment of training: the demand curve
-inverted. Sources that need more words than they have are read again from the
-start, up to ``MAX_REPEATS`` times. Sorting by moment gives the training order.
+inverted. Sources that need more words than they have take documents again, up
+to ``MAX_REPEATS`` times. Sorting by moment gives the training order.
+
+Documents are taken whole. How often is settled for the longest ones first, so
+that shorter ones make up for what those overshoot or miss.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from tillroll.workspace import cut_lineage
 MAX_REPEATS = 3
 #: Each source's documents are cut into this many groups, so no task sums a whole source.
 GROUPS = 4096
+#: Documents with more than this share of their source's words are settled one by one: fewer than 1000 a source.
+LONG_SHARE = 0.001
 #: Relative weight at the start and at the end of training, by a source's own weight.
 SCHEDULES = {1: (1.5, 0.5), 2: (1.0, 1.0), 3: (0.5, 1.5)}
 
@@ -57,6 +62,23 @@ def moment(share: Column, start: Column, end: Column) -> Column:
     return F.when(F.abs(slope) < 1e-9, share).otherwise((F.sqrt(start * start + 2 * slope * mean * share) - start) / slope)
 
 
+def repeats_of(sizes: list[int], share: float, most: int = MAX_REPEATS) -> list[int]:
+    """How often to take each document so that the words taken stay near ``share`` times the words seen so far."""
+    owed, repeats = 0.0, []
+    for size in sizes:
+        owed += share * size
+        repeats.append(min(max(round(owed / size), 0), most))
+        owed -= repeats[-1] * size
+    return repeats
+
+
+def _settle_long(docs: pa.Table) -> pa.Table:
+    """Add ``repeats`` to the long documents of one source, longest first."""
+    docs = docs.sort_by([("size", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
+    share = docs["target"][0].as_py() / docs["source_size"][0].as_py()
+    return docs.append_column("repeats", pa.array(repeats_of(docs["size"].to_pylist(), share), pa.int32()))
+
+
 def plan_mixture(docs: DataFrame) -> DataFrame:
     """Per document its size, its source's size and target, and the ``moments`` it is read at.
 
@@ -64,29 +86,41 @@ def plan_mixture(docs: DataFrame) -> DataFrame:
     if it is left out. Null sources form a source of their own; texts without words are
     never taken. Documents stand in their source's stream by a hash of their id.
     """
-    sized = cut_lineage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-                   .withColumn("draw", F.xxhash64("doc_id")).withColumn("part", F.pmod("draw", F.lit(GROUPS)).cast("int")))
-    parts = cut_lineage(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")))
+    counted = cut_lineage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                          .withColumn("draw", F.xxhash64("doc_id")).withColumn("part", F.pmod("draw", F.lit(GROUPS)).cast("int")))
     # one row per source comes to the driver
-    sizes = {row["source"]: row["size"] for row in parts.groupBy("source").agg(F.sum("part_size").alias("size")).collect()}
+    sizes = {row["source"]: row["size"] for row in counted.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     weights = source_weights(list(sizes))
     targets = share_targets(sizes, weights)
     rows = [(source, size, float(targets[source]), *map(float, SCHEDULES[weights[source]])) for source, size in sizes.items()]
     table = docs.sparkSession.createDataFrame(rows, "source string, source_size long, target double, start double, end double")
+    sized = counted.join(table, counted["source"].eqNullSafe(table["source"])).drop(table["source"])
+    is_long = F.col("size") > LONG_SHARE * F.col("source_size")
+
+    some = sized.where(is_long)
+    long = cut_lineage(some.groupBy("source").applyInArrow(_settle_long, some.withColumn("repeats", F.lit(0)).schema))
+    settled = long.groupBy("source").agg(F.sum("size").alias("long_size"), F.sum(F.col("size") * F.col("repeats")).alias("long_taken"))
+
+    short = sized.where(~is_long)
+    parts = short.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-               .join(table, parts["source"].eqNullSafe(table["source"]))
-               .select(parts["source"], "part", "before", "source_size", "target", "start", "end"))
+    before = parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
+    offsets = (before.join(settled, before["source"].eqNullSafe(settled["source"]), "left")
+               .select(before["source"], "part", "before", F.coalesce("long_size", F.lit(0)).alias("long_size"),
+                       F.coalesce("long_taken", F.lit(0)).alias("long_taken")))
     within = Window.partitionBy("source", "part").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = sized.withColumn("upto", F.sum("size").over(within))
-    placed = (running.join(offsets, running["source"].eqNullSafe(offsets["source"]) & (running["part"] == offsets["part"]))
-              .select("doc_id", running["source"], "size", "source_size", "target", "start", "end",
-                      (F.col("before") + F.col("upto") - F.col("size") / 2).alias("middle")))
-    # a pass is taken if the middle of the document lies within the target
-    middles = F.array(*(F.col("middle") + F.lit(i) * F.col("source_size") for i in range(MAX_REPEATS)))
-    taken = F.when(F.col("size") > 0, F.filter(middles, lambda at: at <= F.col("target"))).otherwise(F.array().cast("array<double>"))
-    return placed.select("doc_id", "source", "size", "source_size", "target",
-                         F.transform(taken, lambda at: moment(at / F.col("target"), F.col("start"), F.col("end"))).alias("moments"))
+    running = short.withColumn("upto", F.sum("size").over(within))
+    stream, middle = F.col("source_size") - F.col("long_size"), F.col("before") + F.col("upto") - F.col("size") / 2
+    # a pass is taken if the middle of the document lies within what the long documents left of the target
+    passes = sum((middle + i * stream <= F.col("target") - F.col("long_taken")).cast("int") for i in range(MAX_REPEATS))
+    placed = (running.join(offsets, running["source"].eqNullSafe(offsets["source"]) & (running["part"] == offsets["part"])).drop(offsets["source"])
+              .withColumn("repeats", F.when(F.col("size") > 0, passes).otherwise(0)).withColumn("place", middle / F.greatest(stream, F.lit(1))))
+
+    columns = ["doc_id", "source", "size", "source_size", "target", "start", "end", "repeats", "place"]
+    both = placed.select(columns).unionByName(long.withColumn("place", F.col("draw") / 2.0 ** 64 + 0.5).select(columns))
+    turns = F.when(F.col("repeats") > 0, F.sequence(F.lit(0), F.col("repeats") - 1)).otherwise(F.array().cast("array<int>"))
+    return both.select("doc_id", "source", "size", "source_size", "target", F.transform(
+        turns, lambda turn: moment((turn + F.col("place")) / F.col("repeats"), F.col("start"), F.col("end"))).alias("moments"))
 
 
 def mixed_sizes(docs: DataFrame) -> DataFrame:
@@ -101,7 +135,7 @@ def mix(docs: DataFrame) -> DataFrame:
 
     Rows that share an id are repeated alike.
     """
-    plan = (plan_mixture(docs).where(F.size("moments") > 0).groupBy("doc_id").agg(F.first("moments").alias("moments"))
+    plan = (plan_mixture(docs).where(F.size("moments") > 0).groupBy("doc_id").agg(F.min("moments").alias("moments"))
             .select(F.col("doc_id").alias("id"), F.explode("moments").alias("at")))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own"))
     ordered = rows.join(plan, F.col("own").eqNullSafe(F.col("id"))).select("row", "at", "id")
