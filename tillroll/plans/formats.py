@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll import workspace
 from tillroll.functions import calendar as cal
-from tillroll.plans.restocking import WEEKLY_PRODUCT_TOTALS_SQL, weekly_totals
+from tillroll.plans.restocking import WEEKLY_TOP5_TOTALS_SQL, weekly_top5_totals
 from tillroll.plans.sales import order_calendar
 from tillroll.sources import schemas, sinks
 from tillroll.sources.tables import conform, read_csv, read_jsonl, read_table
@@ -101,16 +101,15 @@ def csv_plain_roundtrip(spark: SparkSession, root: str, out: str | None = None)
 
 
 def csv_gzip_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Weekly restock totals written as one gzip CSV file and read back.
+    """Weekly top-five totals written as one gzip CSV file and read back.
 
-    One file suits a report of this size: the rows move to one task only at
-    the end, after the aggregate ran in parallel.
+    One file suits this report: it has one row per week and category, however
+    many restocks there are.
     """
     path = _out(spark, "csv_gzip_roundtrip", out)
-    totals = weekly_totals(read_table(spark, root, "restocks"))
-    sinks.write_csv(totals, path, header=False, single_file=True, compression="gzip")
-    return read_csv(spark, path, "year int, week int, category string, product_id string, "
-                                 "total double, quantity bigint", header=False)
+    sinks.write_csv(weekly_top5_totals(spark, root), path, header=False, single_file=True, compression="gzip")
+    return read_csv(spark, path, "year int, week_num int, prod_cat string, total_qty_top5 bigint, "
+                                 "total_spent_top5 double", header=False)
 
 
 def csv_per_period_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -124,7 +123,7 @@ def csv_per_period_roundtrip(spark: SparkSession, root: str, out: str | None = N
 
 CSV_HEADER_ROUNDTRIP_SQL = "SELECT * FROM purchases"
 CSV_PLAIN_ROUNDTRIP_SQL = "SELECT * FROM restocks"
-CSV_GZIP_ROUNDTRIP_SQL = WEEKLY_PRODUCT_TOTALS_SQL
+CSV_GZIP_ROUNDTRIP_SQL = WEEKLY_TOP5_TOTALS_SQL
 CSV_PER_PERIOD_ROUNDTRIP_SQL = """
 SELECT CAST(dayofweek(timezone('UTC', "timestamp")) + 1 AS INTEGER) AS day_of_week,
        CAST(month(timezone('UTC', "timestamp")) AS INTEGER) AS month, client_id, product_id, total

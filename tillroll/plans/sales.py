@@ -162,13 +162,8 @@ CALENDAR_LONG = (
 )
 
 
-def calendar_top10(orders: DataFrame, k: int = 10) -> DataFrame:
-    """The four calendar leaderboards in long form.
-
-    Two aggregates (weekday x product, month x shopper) feed four rankings.
-    """
-    by_weekday = period_entity_totals(orders, "day_of_week", "product_id")
-    by_month = period_entity_totals(orders, "month", "client_id")
+def calendar_top10(by_weekday: DataFrame, by_month: DataFrame, k: int = 10) -> DataFrame:
+    """The four calendar leaderboards in long form, from weekday x product and month x shopper totals."""
     parts = []
     for report, period, entity, measure in CALENDAR_REPORTS:
         totals = by_weekday if period == "day_of_week" else by_month
@@ -191,9 +186,13 @@ def calendar_top10_reports(spark: SparkSession, root: str, out: str | None = Non
     gets no folder and earlier output is replaced. Returns the rows as written.
     """
     out = out or workspace.output_dir(spark, "calendar_top10_reports")
-    result = calendar_top10(purchases(spark, root), k)
-    sinks.write_csv(result.repartition("report", "period"), out, header=True,
+    orders = purchases(spark, root)
+    # Two rankings read each table of totals; stored, they cost one scan and one shuffle of the sales each.
+    totals = [workspace.cut_lineage(period_entity_totals(orders, period, entity))
+              for period, entity in (("day_of_week", "product_id"), ("month", "client_id"))]
+    sinks.write_csv(calendar_top10(*totals, k).repartition("report", "period"), out, header=True,
                     partition_by=["report", "period"])
+    workspace.release(*totals)
     back = read_csv(spark, out, (
         "rank int, entity_id string, measure double, report string, period int"))
     return back.select("report", "period", "rank", "entity_id", "measure")
@@ -398,8 +397,9 @@ def spending_reports(spark: SparkSession, root: str, out: str | None = None,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
     """Hourly spending, discount list and units histogram, each as a CSV folder with header.
 
-    Each report is small (24 rows, k rows, and one row per distinct units
-    total), so each is written as one ordered file. Returns the three reports
+    The first two have 24 and k rows and are one ordered file each. The
+    histogram grows with the distinct unit totals, so it is sorted by range: its
+    part files, taken in name order, hold the rows in order. Returns the three reports
     in long form: one row per report, group key and metric.
     """
     out = out or workspace.output_dir(spark, "spending_reports")
@@ -411,8 +411,7 @@ def spending_reports(spark: SparkSession, root: str, out: str | None = None,
                     sort_by=[asc("average_spending"), asc("hour")])
     sinks.write_csv(disc, f"{out}/discount_list", single_file=True,
                     sort_by=[desc("total_products_sold"), asc("product_id")])
-    sinks.write_csv(hist, f"{out}/client_volume_histogram", single_file=True,
-                    sort_by=[asc("clients_count"), asc("products_count")])
+    sinks.write_csv(hist.orderBy(asc("clients_count"), asc("products_count")), f"{out}/client_volume_histogram")
     h = read_csv(spark, f"{out}/hourly_spending", (
         "hour int, average_spending double, min_spending double, max_spending double"))
     d = read_csv(spark, f"{out}/discount_list", (
