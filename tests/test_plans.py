@@ -45,8 +45,8 @@ def test_matrix_name_filter_reaches_the_scan(spark, sf001):
 
 def test_basket_pairs_shuffle_combined_tuples_only(spark, sf001):
     """Lines are combined map-side into tuples before any shuffle; the tuples
-    are then shuffled once by order and that exchange serves both self-join
-    sides and the repeated-tuple branch."""
+    are shuffled once, their names once, and both self-join sides read the same
+    exchange."""
     df = warehouse.basket_pairs(spark, sf001)
     df.collect()
     final = plan_of(df)

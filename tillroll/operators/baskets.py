@@ -36,20 +36,20 @@ def pairs_of_groups(tuples: DataFrame, group: str, a: str, b: str) -> DataFrame:
     """Per order and unordered pair of groups of its tuples, the summed pair weight.
 
     The products of all quantities of two groups add up to the product of
-    their sums, so each group enters the self-join once per order.
+    their sums, so each group enters the self-join once per order. A group
+    meets itself there too. Both sides then use the same measures, which lets
+    Spark compute and shuffle the groups once.
     """
-    q, c = F.col("q"), F.col("c")
+    squares = F.col("q") * F.col("q")
     groups = tuples.groupBy("order_id", group).agg(
-        F.sum("q").alias("s"), F.sum(q * q).alias("squares"), F.count(F.lit(1)).alias("tuples"),
-        F.coalesce(F.sum(F.when(c >= 2, q * q)), F.lit(0)).alias("repeated"), F.max("c").alias("most"))
-    left = groups.select("order_id", F.col(group).alias(a), F.col("s").alias("s1"))
-    right = groups.select(F.col("order_id").alias("o2"), F.col(group).alias(b), F.col("s").alias("s2"))
-    cross = left.join(right, (left["order_id"] == right["o2"]) & (F.col(a) < F.col(b))).select(
-        "order_id", a, b, (F.col("s1") * F.col("s2")).alias("weight"))
-    own = groups.where((F.col("tuples") >= 2) | (F.col("most") >= 2)).select(
-        "order_id", F.col(group).alias(a), F.col(group).alias(b),
-        (F.expr("(s * s - squares) div 2") + F.col("repeated")).alias("weight"))
-    return cross.unionByName(own)
+        F.sum("q").alias("s"), F.sum("c").alias("lines"), F.sum(F.when(F.col("c") >= 2, squares).otherwise(-squares)).alias("squares"))
+    left = groups.select("order_id", F.col(group).alias(a), *(F.col(name).alias(f"{name}1") for name in ("s", "lines", "squares")))
+    right = groups.select(F.col("order_id").alias("o2"), F.col(group).alias(b), *(F.col(name).alias(f"{name}2") for name in ("s", "lines", "squares")))
+    several = (F.col("lines1") >= 2) & (F.col("lines2") >= 2)
+    pairs = left.join(right, (left["order_id"] == right["o2"]) & ((F.col(a) < F.col(b)) | ((F.col(a) == F.col(b)) & several)))
+    # within a group: (s * s + squares) / 2, taking each measure from both sides
+    within = F.expr("(2 * s1 * s2 + squares1 + squares2) div 4")
+    return pairs.select("order_id", a, b, F.when(F.col(a) < F.col(b), F.col("s1") * F.col("s2")).otherwise(within).alias("weight"))
 
 
 def basket_pairs_of(lines: DataFrame, order: str = "order_id", quantity: str = "quantity",
