@@ -74,6 +74,15 @@ def test_recommendations_are_new_products_and_find_later_purchases(spark, data_r
     assert 2 * hits >= plain
 
 
+def test_places_follow_score_then_id(spark):
+    rows = [(taste, f"{n * 7919 % 1000:03}" * 2 + str(n % 3), 1 / (1 + n % 4)) for taste in (0, 1) for n in range(300)]
+    rows += [(1, "", 0.5), (1, "é", 0.5), (1, "ab", 0.5)]
+    found = behaviour.places(spark.createDataFrame(rows, "taste int, product_id string, score double")).orderBy("taste", "place").collect()
+    want = sorted(rows, key=lambda row: (row[0], -row[2], row[1]))
+    assert [(r.taste, r.product_id, r.score) for r in found] == want
+    assert [r.place for r in found] == [*range(1, 301), *range(1, 304)]
+
+
 def test_recommendations_without_history(spark):
     assert behaviour.recommend(sales_of(spark, [("a", at(1), 1, 1.0)]), dt.datetime(2000, 1, 1)).collect() == []
 
