@@ -2,10 +2,11 @@
 
 Each document is reduced to two histograms, one of character classes and one
 of common function words. All documents long enough are averaged into a reference per
-language. A document is rejected when
+language, however small the language. A document is rejected when
 the Jensen-Shannon distance between its character classes and those of its
 language, or the sum of both distances, is too large. Histograms of short texts are noise, so each
-distance is judged only above a minimum length.
+distance is judged only above a minimum length. A document without a language
+is compared with every language and judged by the one it fits best.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import SPACES, documents, in_slices, words_of
-from tillroll.workspace import cut_lineage
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -48,7 +48,6 @@ class Limits:
     max_total_distance: float = 0.44
     class_min_chars: int = 400
     word_min_words: int = 60
-    reference_share: float = 0.001
 
 
 def _class_table() -> np.ndarray:
@@ -117,58 +116,60 @@ def plain_counts(text: str, words: list[bytes], limits: Limits) -> tuple[int, in
     )
 
 
-def js_distance(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance in base 2: 0 for equal shares, 1 for histograms without overlap."""
-    p, q = p / max(p.sum(), 1e-12), q / max(q.sum(), 1e-12)
+def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance of ``p`` to each histogram in ``q``, in base 2: 0 for equal shares, 1 without overlap."""
+    p, q = p / max(p.sum(), 1e-12), q / np.maximum(q.sum(axis=-1, keepdims=True), 1e-12)
     middle = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         parts = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(q > 0, q * np.log2(q / middle), 0)
-    return float(np.sqrt(max(parts.sum() / 2, 0)))
+    return np.sqrt(np.maximum(parts.sum(axis=-1) / 2, 0))
 
 
 def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str | None, np.ndarray]:
-    """Summed histogram shares per language over all documents of at least ``min_words`` words.
+    """Summed histogram shares per language over its documents of at least ``min_words`` words, one row each.
 
-    Languages holding at least ``reference_share`` of those documents get their
-    own entry, so there are at most 1 / ``reference_share``; the entry under None pools all
-    documents and serves the other languages. Empty if no document is long enough.
+    The entry under None has a row for every language. Empty if no document
+    that names its language is long enough.
     """
     bins = len(CLASSES) + len(COMMON) + 1
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums: dict[str | None, np.ndarray] = {}
+            sums: dict[str, np.ndarray] = {}
             for lang, text in zip(batch["lang"], batch["text"]):
                 words = words_of(text)
                 if len(words) >= limits.min_words:
                     classes, common = histograms(text, words)
-                    shares = np.concatenate([[1], classes / classes.sum(), common / common.sum()])
+                    shares = np.concatenate([classes / classes.sum(), common / common.sum()])
                     sums[lang] = sums.get(lang, 0) + shares
             yield pd.DataFrame({"lang": pd.Series(list(sums), dtype=object), "sums": pd.Series([list(s) for s in sums.values()], dtype=object)})
 
-    rows = docs.select("lang", "text").mapInPandas(partial, "lang string, sums array<double>")
-    total = [F.sum(F.col("sums")[i]) for i in range(bins + 1)]
-    grouped = cut_lineage(rows.groupBy("lang").agg(F.array(*total).alias("sums")))
-    pooled = grouped.agg(*total).first()
-    if not pooled[0]:
-        return {}
-    own = grouped.where(F.col("lang").isNotNull() & (F.col("sums")[0] >= limits.reference_share * pooled[0]))
-    return {None: np.array(pooled[1:])} | {row["lang"]: np.array(row["sums"][1:]) for row in own.collect()}
+    rows = docs.where(F.col("lang").isNotNull()).select("lang", "text").mapInPandas(partial, "lang string, sums array<double>")
+    total = F.array(*(F.sum(F.col("sums")[i]) for i in range(bins)))
+    # one row per language comes to the driver: documents without a language are compared with all of them
+    found = {row["lang"]: np.array([row["sums"]]) for row in rows.groupBy("lang").agg(total.alias("sums")).orderBy("lang").collect()}
+    return found | {None: np.concatenate(list(found.values()))} if found else {}
 
 
 def judge(lang: str | None, text: str | None, references: dict[str | None, np.ndarray], limits: Limits) -> tuple:
-    """Plain counts, verdict, and both distances to the language's reference (None for texts too short to judge)."""
+    """Plain counts, verdict, and both distances to the language's reference (None for texts too short to judge).
+
+    Without a language, the reference that accepts the text counts, and among equals the nearest.
+    """
     text = text or ""
     words = words_of(text)
     counts = plain_counts(text, words, limits)
-    reference = references.get(lang, references.get(None))
+    reference = references.get(lang)
     if reference is None:
         return *counts, not counts[-1], None, None
     classes, common = histograms(text, words)
-    by_class = js_distance(classes, reference[: len(CLASSES)]) if classes.sum() >= limits.class_min_chars else None
-    by_word = js_distance(common, reference[len(CLASSES):]) if len(words) >= limits.word_min_words else None
-    foreign = (by_class or 0) > limits.max_class_distance or (by_class or 0) + (by_word or 0) > limits.max_total_distance
-    return *counts, not (counts[-1] or foreign), by_class, by_word
+    has_class, has_word = classes.sum() >= limits.class_min_chars, len(words) >= limits.word_min_words
+    by_class = js_distance(classes, reference[:, :len(CLASSES)]) if has_class else np.zeros(len(reference))
+    by_word = js_distance(common, reference[:, len(CLASSES):]) if has_word else np.zeros(len(reference))
+    foreign = (by_class > limits.max_class_distance) | (by_class + by_word > limits.max_total_distance)
+    best = np.lexsort((by_class + by_word, foreign))[0]
+    return (*counts, not (counts[-1] or foreign[best]), float(by_class[best]) if has_class else None,
+            float(by_word[best]) if has_word else None)
 
 
 def score_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
