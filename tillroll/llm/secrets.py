@@ -5,7 +5,8 @@ runs. Besides them, every long unbroken string is a candidate: a window slides
 over it, and its Shannon entropy per character class (digits, lower case, upper
 case) is kept up to date from the counts of the characters entering and
 leaving. A candidate is reported where some window is random in at least two
-classes, unless an allow-list pattern explains it.
+classes, unless an allow-list pattern explains it. Where a pattern has found
+part of a long string, the rest of it is a candidate of its own.
 """
 
 from __future__ import annotations
@@ -81,10 +82,13 @@ def find_secrets(text: str | None) -> list[Span]:
     known = sorted(found)
     at = upto = 0
     for m in CANDIDATE.finditer(text):
+        parts = []
         while at < len(known) and known[at][0] < m.end():
+            parts.append((max(m.start(), upto), known[at][0]))
             upto, at = max(upto, known[at][1]), at + 1
-        if upto <= m.start() and not ALLOWED.fullmatch(m[0]) and looks_random(m[0]):
-            found.append((m.start(), m.end(), 3))
+        parts.append((max(m.start(), upto), m.end()))
+        found += [(start, end, 3) for start, end in parts
+                  if end - start >= WINDOW and not ALLOWED.fullmatch(text, start, end) and looks_random(text[start:end])]
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
