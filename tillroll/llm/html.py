@@ -25,11 +25,16 @@ from tillroll.llm.common import pages
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|([^<]+|<)""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
-#: Elements whose content is never text of the page.
-SKIPPED = frozenset("script style noscript template svg math iframe object select textarea button title".split())
+#: Elements whose content is never text of the page; the text around them runs on. Annotations repeat a formula in a form that is not shown.
+SKIPPED = frozenset("script style noscript template svg iframe object select textarea button title annotation annotation-xml".split())
+#: Elements of formulas, which stand inside a line of text.
+MATH = frozenset("math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+                 "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 #: Elements inside a line of text; all others start a new block.
-INLINE = frozenset(
+INLINE = MATH | frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Inline elements that part the words around them.
+PARTING = frozenset("br mspace mtd mtr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A paragraph ends where another block starts; a list item, row or cell ends at the next of its kind.
 SELF_ENDING = {"li": "li", "tr": "tr", "td": "td", "th": "th", "dt": "dd", "dd": "dt", "option": "option"}
@@ -89,19 +94,18 @@ def parse(page: str | None) -> list[Node]:
         if name in INLINE:
             if name == "a":
                 links = 0 if ending else 1
-            elif name == "br":
+            elif name in PARTING:
                 parts.append(" ")
             continue
+        if name in SKIPPED and not ending:
+            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+            at = end.end() if end else len(page)
+            continue
         links = 0
         if ending:
             depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name), None)
             close_to(depth) if depth else close_run()
             continue
-        if name in SKIPPED:
-            close_run()
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-            continue
         if opened[-1][0] == "p" or opened[-1][0] in (name, SELF_ENDING.get(name)) and name in SELF_ENDING:
             close_to(len(opened) - 1)
         close_run()
