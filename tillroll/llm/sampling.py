@@ -13,36 +13,72 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
-from zlib import crc32
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tillroll.llm.common import documents, words_of
 
 SAMPLES = 64
-#: Words are hashed to this many rows of random numbers.
+#: Words whose random numbers are kept per process.
 ROWS = 1 << 16
-SEED = 20_170
+#: Words drawn at a time, which bounds memory on very long texts.
+BLOCK = 1 << 12
 #: Rows for repeated words kept per process.
 REMEMBERED = 20_000
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """Each 64-bit number turned into one that looks random (the finaliser of SplitMix64)."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
+
+
+def uniforms(hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """Endless tables of numbers between 0 and 1, a row per hash and a column per draw."""
+    for i in count():
+        bits = scramble(hashes[:, None] + np.arange(i * SAMPLES + 1, (i + 1) * SAMPLES + 1, dtype=np.uint64) * STEP)
+        for shift in (43, 22, 1):
+            # 21 bits and a half are exact in single precision and never round to 0 or 1
+            part = ((bits >> np.uint64(shift)) & np.uint64(0x1FFFFF)).astype(np.int32).astype(np.float32)
+            yield (part + np.float32(0.5)) * np.float32(2 ** -21)
 
 
 class Sampler:
-    """The random numbers of all words, and signatures drawn with them."""
+    """Random numbers derived from the hash of each word, and signatures drawn with them.
+
+    The numbers of words met lately are kept; any others are derived again.
+    """
 
     def __init__(self) -> None:
-        random = np.random.Generator(np.random.PCG64(SEED))
-        shape = (ROWS, SAMPLES)
-        self.steps = random.standard_gamma(2, shape, dtype=np.float32)
-        self.offsets = random.random(shape, dtype=np.float32)
-        self.costs = np.log(random.standard_gamma(2, shape, dtype=np.float32))
-        # a word that occurs once falls on step 0
-        self.once = self.costs + self.steps * (self.offsets - 1)
+        self.rows: dict[int, int] = {}
+        self.steps, self.offsets, self.costs, self.once = (np.empty((ROWS, SAMPLES), dtype=np.float32) for _ in range(4))
         self.repeated: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
+    def rows_of(self, words: list[int]) -> np.ndarray:
+        """Where the numbers of at most ``BLOCK`` hashed words stand until the next call."""
+        new = [word for word in words if word not in self.rows]
+        if len(self.rows) + len(new) > ROWS:
+            self.rows.clear()
+            self.repeated.clear()
+            new = words
+        if new:
+            start = len(self.rows)
+            at = slice(start, start + len(new))
+            self.rows.update(zip(new, range(start, at.stop)))
+            a, b, c, d, offsets = islice(uniforms(np.array(new, dtype=np.uint64)), 5)
+            # the negative logarithm of a product of two uniform numbers is gamma-distributed with shape 2
+            self.steps[at], self.offsets[at], self.costs[at] = -np.log(a * b), offsets, np.log(-np.log(c * d))
+            # a word that occurs once falls on step 0
+            self.once[at] = self.costs[at] + self.steps[at] * (self.offsets[at] - 1)
+        return np.array([self.rows[word] for word in words], dtype=np.int64)
+
     def draw(self, row: int, weight: int) -> tuple[np.ndarray, np.ndarray]:
         """Draw values of a word that occurs ``weight`` times, and the steps it falls on."""
         if (row, weight) not in self.repeated:
@@ -58,26 +94,25 @@ class Sampler:
         counts = Counter(words_of(text))
         if not counts:
             return np.zeros(SAMPLES, dtype=np.uint16)
-        weights = Counter()
-        for word, count in counts.items():
-            weights[crc32(word) % ROWS] += count
-        single = np.array([row for row, weight in weights.items() if weight == 1], dtype=np.int64)
-        several = [(row, weight) for row, weight in weights.items() if weight > 1]
-        best, rows, steps = np.full(SAMPLES, np.inf, dtype=np.float32), np.zeros(SAMPLES, dtype=np.int64), np.zeros(SAMPLES, dtype=np.int64)
-        if len(single):
-            values = self.once[single]
+        single = [xxh64_intdigest(word) for word, weight in counts.items() if weight == 1]
+        several = [(xxh64_intdigest(word), weight) for word, weight in counts.items() if weight > 1]
+        draws = np.arange(SAMPLES)
+        best, words, steps = np.full(SAMPLES, np.inf, dtype=np.float32), np.zeros(SAMPLES, dtype=np.uint64), np.zeros(SAMPLES, dtype=np.int64)
+        for i in range(0, len(single), BLOCK):
+            block = single[i:i + BLOCK]
+            values = self.once[self.rows_of(block)]
             at = values.argmin(axis=0)
-            best, rows = values[at, np.arange(SAMPLES)], single[at]
-        if several:
-            drawn = [self.draw(*pair) for pair in several]
+            wins = values[at, draws] < best
+            best, words = np.where(wins, values[at, draws], best), np.where(wins, np.array(block, dtype=np.uint64)[at], words)
+        for i in range(0, len(several), BLOCK):
+            block = [word for word, _ in several[i:i + BLOCK]]
+            drawn = [self.draw(row, weight) for row, (_, weight) in zip(self.rows_of(block).tolist(), several[i:i + BLOCK])]
             values = np.array([value for value, _ in drawn])
             at = values.argmin(axis=0)
-            lowest = values[at, np.arange(SAMPLES)]
-            wins = lowest < best
-            rows = np.where(wins, np.array([row for row, _ in several])[at], rows)
-            steps = np.where(wins, np.array([step for _, step in drawn])[at, np.arange(SAMPLES)], steps)
-        mixed = (rows * 1_000_003 + steps + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(48)).astype(np.uint16)
+            wins = values[at, draws] < best
+            best, words = np.where(wins, values[at, draws], best), np.where(wins, np.array(block, dtype=np.uint64)[at], words)
+            steps = np.where(wins, np.array([step for _, step in drawn])[at, draws], steps)
+        return (scramble(words + steps.astype(np.uint64) * STEP) >> np.uint64(48)).astype(np.uint16)
 
 
 _samplers: list[Sampler] = []
