@@ -2,7 +2,8 @@
 
 Documents that break the quality rules go, one of each group of near
 duplicates stays, secrets are masked, sources are mixed to their target weights in
-training order, and the texts are encoded.
+training order, and the texts are encoded. The tokens keep that order in the
+column ``position``.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return bpe.tokenize(docs, tokenizer_file(bpe.VOCABULARY))
+    return bpe.tokenize(mixing.in_stored_order(docs, "doc_id", "source", "text"), tokenizer_file(bpe.VOCABULARY))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tillroll.llm.common import documents, in_slices, tokenizer_file
 
@@ -213,16 +214,17 @@ def encode_digests(docs: DataFrame, path: str) -> DataFrame:
 
 
 def tokenize(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, ``source`` and the ``token_ids`` of every row; a null text has none."""
+    """Every row with ``token_ids`` in place of its ``text``; a null text has none."""
+    others = [field for field in docs.schema if field.name != "text"]
+    names = [field.name for field in others]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
         for batch in in_slices(batches):
             ids = [np.array(own.encode(text)[0].split(), dtype=np.int32) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], pa.array(ids, pa.list_(pa.int32()))],
-                                             names=["doc_id", "source", "token_ids"])
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(ids, pa.list_(pa.int32()))], names=[*names, "token_ids"])
 
-    return docs.select("doc_id", "source", "text").mapInArrow(encode, "doc_id long, source string, token_ids array<int>")
+    return docs.mapInArrow(encode, StructType([*others, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def encoded_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

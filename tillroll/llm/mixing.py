@@ -143,6 +143,23 @@ def mix(docs: DataFrame) -> DataFrame:
     return ordered.repartitionByRange(parts, "at", "id").sortWithinPartitions("at", "id").select("row.*")
 
 
+def in_stored_order(table: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of a table that was written in order, sorted and numbered from 0 in ``position``.
+
+    A scan may return the files of a table in any order. Their names count the
+    writer's tasks, and a row's index is its place in the file.
+    """
+    file = F.col("_metadata.file_name")
+    task = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long")
+    earlier = Window.orderBy(task, F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per file
+    files = table.groupBy(file.alias("file")).agg(F.count("*").alias("rows")).select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    placed = table.select(*columns, file.alias("file"), F.col("_metadata.row_index").alias("row")).join(F.broadcast(files), "file")
+    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (placed.select(*columns, (F.col("before") + F.col("row")).alias("position"))
+            .repartitionByRange(parts, "position").sortWithinPartitions("position"))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The mixture of all stored documents."""
     return mixed_sizes(documents(spark, root))
