@@ -8,7 +8,7 @@ transform) lead to the intervals of the phrases one word longer on the left.
 Phrases grow from single words in both directions up to ``MAX_WORDS``. Counts
 of shards add up to those of the corpus.
 
-A first pass counts words and pairs under ``SLOTS`` hashed numbers. A slot that
+A first pass counts words and pairs under hashed numbers of ``SLOT_BITS`` bits. A slot that
 stays below ``min_count`` cannot hold a frequent phrase, so the second pass grows
 only phrases whose pairs may all be frequent. The filter's size is fixed
 whatever the corpus; a full one prunes less and changes no result.
@@ -26,16 +26,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, in_slices
+from tillroll.llm.common import documents, in_slices, runs
 from tillroll.workspace import cut_lineage
 
 MAX_WORDS = 4
 #: Words of all open shards of a task together; the largest is indexed when they reach it.
 SHARD_WORDS = 1_000_000
 SLOT_BITS = 26
-SLOTS = 1 << SLOT_BITS
-#: Bits in each bitmap that Spark builds.
-SEGMENT = 32_768
+#: Slots are counted in ranges of this many, each in one place.
+RANGE = 1 << 16
 #: Lower case for A-Z, and one sign for everything that parts a text into pieces.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
@@ -80,15 +79,17 @@ class PhraseIndex:
         self.words = np.concatenate([*shard.parts, np.zeros(MAX_WORDS, dtype=np.int64)])
         size = len(self.words) - MAX_WORDS
         pairs = self.words[:-1] * len(shard.numbers) + self.words[1:]
-        self.order = np.lexsort((pairs[2:size + 2], pairs[:size]))
+        self.order = np.lexsort((pairs[2:size + 2], pairs[:size])).astype(np.int32)
+        self.words = self.words.astype(np.int32)
         self.first, self.before = self.words[self.order], self.words[self.order - 1]
-        row = np.empty(size, dtype=np.int64)
+        row = np.empty(size, dtype=np.int32)
         row[self.order] = np.arange(size)
         self.back = row[self.order - 1]
         hashes = np.array([xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(shard.lang)) for word in shard.numbers], dtype=np.uint64)[self.words]
         top = np.uint64(64 - SLOT_BITS)
         #: Slots of the word and of the pair of words that start at each position.
-        self.slots = {1: hashes >> top, 2: (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93) >> top}
+        self.slots = {1: (hashes >> top).astype(np.uint32),
+                      2: ((hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93) >> top).astype(np.uint32)}
 
     def single(self, wanted: np.ndarray | None = None) -> Intervals:
         """Intervals of single words, of those alone whose position is ``wanted`` if given."""
@@ -135,18 +136,37 @@ def frequent_slots(docs: DataFrame, min_count: int, shard_words: int) -> np.ndar
         for shard in shards(batches, shard_words):
             index = PhraseIndex(shard)
             words = index.single()
-            pairs = index.grow_right(words, 1)
-            slots = np.concatenate([index.slots[size][index.order[starts]] for size, (starts, _) in ((1, words), (2, pairs))])
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(np.concatenate([words[1], pairs[1]]))], names=["slot", "n"])
-
-    full = docs.mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    position = F.col("slot") + 1  # Spark counts bitmap positions from 1
-    maps = full.groupBy(F.bitmap_bucket_number(position).alias("segment")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
-    found = np.zeros(SLOTS // 8, dtype=np.uint8)
-    for row in maps.toLocalIterator():  # at most SLOTS bits in all
-        start = (row["segment"] - 1) * SEGMENT // 8
-        found[start:start + SEGMENT // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return found
+            found = ((1, words), (2, index.grow_right(words, 1)))
+            slots, at = np.unique(np.concatenate([index.slots[size][index.order[starts]] for size, (starts, _) in found]), return_inverse=True)
+            sums = np.bincount(at, np.concatenate([sizes for _, (_, sizes) in found]), len(slots)).astype(np.int32)
+            ranges, starts = np.unique(slots // RANGE, return_index=True)
+            parts = [[part.tobytes() for part in np.split(column, starts[1:])] for column in ((slots % RANGE).astype(np.uint16), sums)]
+            yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *(pa.array(part[:len(ranges)], pa.binary()) for part in parts)],
+                                             names=["range", "slots", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, sums = None, np.zeros(RANGE, dtype=np.int64)
+
+        def result() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([np.packbits(sums >= min_count, bitorder="little").tobytes()])],
+                                              names=["range", "bits"])
+
+        for (number,), piece in runs(batches, "range"):
+            if number != at:
+                if at is not None:
+                    yield result()
+                at = number
+                sums[:] = 0
+            for slots, counts in zip(piece["slots"], piece["counts"]):
+                sums[np.frombuffer(slots.as_buffer(), dtype=np.uint16)] += np.frombuffer(counts.as_buffer(), dtype=np.int32)
+        if at is not None:
+            yield result()
+
+    counted = docs.mapInArrow(tally, "range int, slots binary, counts binary").repartition("range").sortWithinPartitions("range")
+    frequent = np.zeros((1 << SLOT_BITS) // 8, dtype=np.uint8)
+    for number, bits in counted.mapInArrow(add_up, "range int, bits binary").collect():  # one bit per slot
+        frequent[number * RANGE // 8:(number + 1) * RANGE // 8] = np.frombuffer(bits, dtype=np.uint8)
+    return frequent
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 30, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -162,7 +182,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, shard_words: int = SHARD
         frequent = bits.value
         for shard in shards(batches, shard_words):
             index = PhraseIndex(shard)
-            words, pairs = (frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 > 0 for slots in index.slots.values())
+            words, pairs = (frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0 for slots in index.slots.values())
             found = {1: index.single(words)}
             found[2] = index.grow_right(found[1], 1, pairs)
             found[3] = index.grow_left(found[2], pairs)
