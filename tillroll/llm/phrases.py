@@ -8,9 +8,9 @@ transform) lead to the intervals of the phrases one word longer on the left.
 Phrases grow from single words in both directions up to ``MAX_WORDS``. Counts
 of shards add up to those of the corpus.
 
-A first pass counts words and pairs under hashed numbers of ``SLOT_BITS`` bits. A slot that
-stays below ``min_count`` cannot hold a frequent phrase, so the second pass grows
-only phrases whose pairs may all be frequent. The filter's size is fixed
+Two passes come first. They count words and pairs, then triples, under hashed numbers of
+``SLOT_BITS`` bits. A slot that stays below ``min_count`` cannot hold a frequent phrase, so the
+last pass returns only phrases whose parts may all be frequent. The filter's size is fixed
 whatever the corpus; a full one prunes less and changes no result.
 """
 
@@ -23,6 +23,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,25 +88,32 @@ class PhraseIndex:
         self.back = row[self.order - 1]
         hashes = np.array([xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(shard.lang)) for word in shard.numbers], dtype=np.uint64)[self.words]
         top = np.uint64(64 - SLOT_BITS)
-        #: Slots of the word and of the pair of words that start at each position.
-        self.slots = {1: (hashes >> top).astype(np.uint32),
-                      2: ((hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93) >> top).astype(np.uint32)}
+        #: Slots of the one, two and three words that start at each position.
+        self.slots = []
+        mixed = hashes
+        for size in range(1, MAX_WORDS):
+            self.slots.append((mixed >> top).astype(np.uint32))
+            mixed = (mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:]) * np.uint64(0xD6E8FEB86659FD93)
+
+    def frequent(self, bits: np.ndarray) -> list[np.ndarray]:
+        """Whether the one, two and three words at each position may be frequent."""
+        return [(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool) for slots in self.slots]
 
     def single(self, wanted: np.ndarray | None = None) -> Intervals:
         """Intervals of single words, of those alone whose position is ``wanted`` if given."""
         rows = np.flatnonzero(self.first if wanted is None else (self.first > 0) & wanted[self.order])
         return self._intervals(rows, self.first[rows])
 
-    def grow_right(self, phrases: Intervals, size: int, wanted: np.ndarray | None = None) -> Intervals:
-        """Intervals of the phrases of ``size`` words with each word that follows them; the last pair must be ``wanted``."""
+    def grow_right(self, phrases: Intervals, size: int, wanted: np.ndarray | None = None, tail: int = 2) -> Intervals:
+        """Intervals of the phrases of ``size`` words with each word that follows them; their last ``tail`` words must be ``wanted``."""
         rows, owner = self._rows(phrases)
         last = self.order[rows] + size
         following = self.words[last]
-        keep = following > 0 if wanted is None else (following > 0) & wanted[last - 1]
+        keep = following > 0 if wanted is None else (following > 0) & wanted[last - tail + 1]
         return self._intervals(rows[keep], owner[keep], following[keep])
 
     def grow_left(self, phrases: Intervals, wanted: np.ndarray) -> Intervals:
-        """Intervals of each word that precedes the phrases with them; the first pair must be ``wanted``."""
+        """Intervals of each word that precedes the phrases with them; where they start must be ``wanted``."""
         rows, owner = self._rows(phrases)
         keep = (self.before[rows] > 0) & wanted[self.order[rows] - 1]
         owners = np.full(len(self.order), -1)
@@ -129,15 +137,22 @@ class PhraseIndex:
         return rows[starts], np.diff(starts, append=len(rows))
 
 
-def frequent_slots(docs: DataFrame, min_count: int, shard_words: int) -> np.ndarray:
-    """One bit per slot: whether words or pairs of this slot occur ``min_count`` times or more."""
+def frequent_slots(docs: DataFrame, min_count: int, shard_words: int, pairs: Broadcast | None = None) -> np.ndarray:
+    """One bit per slot: whether its phrases occur ``min_count`` times or more.
+
+    Counts words and pairs, or triples if the frequent ``pairs`` are known.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
             index = PhraseIndex(shard)
-            words = index.single()
-            found = ((1, words), (2, index.grow_right(words, 1)))
-            slots, at = np.unique(np.concatenate([index.slots[size][index.order[starts]] for size, (starts, _) in found]), return_inverse=True)
+            if pairs is None:
+                words = index.single()
+                found = (1, words), (2, index.grow_right(words, 1))
+            else:
+                one, two, _ = index.frequent(pairs.value)
+                found = (3, index.grow_left(index.grow_right(index.single(one), 1, two), two)),
+            slots, at = np.unique(np.concatenate([index.slots[size - 1][index.order[starts]] for size, (starts, _) in found]), return_inverse=True)
             sums = np.bincount(at, np.concatenate([sizes for _, (_, sizes) in found]), len(slots)).astype(np.int32)
             ranges, starts = np.unique(slots // RANGE, return_index=True)
             parts = [[part.tobytes() for part in np.split(column, starts[1:])] for column in ((slots % RANGE).astype(np.uint16), sums)]
@@ -176,17 +191,18 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, shard_words: int = SHARD
     empty; a null language is ``und``.
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    bits = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs, min_count, shard_words))
+    context = docs.sparkSession.sparkContext
+    pairs = context.broadcast(frequent_slots(docs, min_count, shard_words))
+    bits = context.broadcast(pairs.value | frequent_slots(docs, min_count, shard_words, pairs))
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = bits.value
         for shard in shards(batches, shard_words):
             index = PhraseIndex(shard)
-            words, pairs = (frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0 for slots in index.slots.values())
-            found = {1: index.single(words)}
-            found[2] = index.grow_right(found[1], 1, pairs)
-            found[3] = index.grow_left(found[2], pairs)
-            found[4] = index.grow_right(found[3], 3, pairs)
+            one, two, three = index.frequent(bits.value)
+            found = {1: index.single(one)}
+            found[2] = index.grow_right(found[1], 1, two)
+            found[3] = index.grow_left(found[2], three)
+            found[4] = index.grow_right(found[3], 3, three, tail=3)
             names = np.array([word.decode() for word in shard.numbers], dtype=object)
             yield _phrases(shard.lang, 0, [""], [np.count_nonzero(index.words)])
             for size, (starts, counts) in found.items():
