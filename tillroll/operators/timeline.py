@@ -24,16 +24,19 @@ def _earlier_hours(key: str):
     return Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_total(changes: DataFrame, key: str, time: str, change: str, total: str) -> DataFrame:
-    """``changes`` with the key's sum of ``change`` up to and including each row's time.
+def running_totals(changes: DataFrame, key: str, time: str, **totals: str) -> DataFrame:
+    """``changes`` with the key's sums of some columns up to and including each row's time.
 
-    Takes one row per key and time, none of them null.
+    ``totals`` names each new column and the column it adds up. Takes one row
+    per key and time, none of them null.
     """
     rows = workspace.cut_lineage(changes.withColumn("_hour", _hour(time)))  # read twice
-    hours = rows.groupBy(key, "_hour").agg(F.sum(change).alias("_net"))
-    before = hours.select(key, "_hour", F.coalesce(F.sum("_net").over(_earlier_hours(key)), F.lit(0)).alias("_before"))
-    within = F.sum(change).over(Window.partitionBy(key, "_hour").orderBy(time))
-    return rows.join(before, [key, "_hour"]).withColumn(total, F.col("_before") + within).drop("_hour", "_before")
+    hours = rows.groupBy(key, "_hour").agg(*(F.sum(change).alias(f"_net_{total}") for total, change in totals.items()))
+    before = hours.select(key, "_hour", *(
+        F.coalesce(F.sum(f"_net_{total}").over(_earlier_hours(key)), F.lit(0)).alias(f"_before_{total}") for total in totals))
+    within = Window.partitionBy(key, "_hour").orderBy(time)
+    return rows.join(before, [key, "_hour"]).select(*changes.columns, *(
+        (F.col(f"_before_{total}") + F.sum(change).over(within)).alias(total) for total, change in totals.items()))
 
 
 def with_latest(rows: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:

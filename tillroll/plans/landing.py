@@ -20,7 +20,7 @@ from tillroll.functions import calendar as cal
 from tillroll.operators.ranking import asc, desc
 from tillroll.plans import restocking, shoppers
 from tillroll.sources import schemas, sinks
-from tillroll.sources.tables import conform, read_jsonl, read_landed, read_table
+from tillroll.sources.tables import conform, read_csv, read_jsonl, read_landed, read_table
 
 
 def purchase_rules() -> list[tuple[str, Column]]:
@@ -133,6 +133,7 @@ def land(spark: SparkSession, rows: DataFrame, rules, table: str, quarantine: st
     else:
         sinks.write_parquet(accepted, table)
     sinks.write_jsonl(_refused(grouped, cols), quarantine)
+    workspace.release(grouped)
     return spark.read.parquet(table).select(*cols)
 
 
@@ -207,15 +208,16 @@ def landed_reports(spark: SparkSession, landed: str, out: str | None = None) ->
     ``landed`` holds the folders ``purchases``, ``shoppers`` and ``restocks``.
     Writes ``out/best_clients`` as CSV with header and the weekly reports
     under ``out/weekly``, replacing earlier output, and returns the rows of all
-    four reports in one form.
+    four reports in one form, read back from the files.
     """
     out = out or workspace.output_dir(spark, "landed_reports")
     orders, clients, stock = (read_landed(spark, f"{landed}/{name}", name) for name in ("purchases", "shoppers", "restocks"))
-    best = workspace.cut_lineage(shoppers.best_clients_of(orders, clients))
+    best = shoppers.best_clients_of(orders, clients)
     sinks.write_csv(best, f"{out}/best_clients", single_file=True,
                     sort_by=[desc("total_transactions"), desc("total_amount"), asc("client_id")])
-    none = F.lit(None).cast("int")
+    best = read_csv(spark, f"{out}/best_clients", best.schema)
     weekly = restocking.write_weekly_reports(stock, f"{out}/weekly")
+    none = F.lit(None).cast("int")
     return best.select(F.lit("best_clients").alias("report"), none.alias("year"), none.alias("week"), F.col("client_id").alias("entity_id"),
                        F.col("total_products").alias("units"), F.col("total_amount").alias("spend")).unionByName(
         weekly.select("report", "year", "week", F.col("category").alias("entity_id"), F.col("total_qty").alias("units"),

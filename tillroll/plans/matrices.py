@@ -122,6 +122,7 @@ SELECT a.i, b.j, SUM(a.v * b.v) AS value FROM a JOIN b ON a.j = b.i GROUP BY 1,
 MATRIX_MULTIPLY_SQL = _product_sql("a", "b")
 
 
+@workspace.self_contained
 def matrix_text_product(spark: SparkSession, root: str, left: str = "a", right: str = "b",
                         out: str | None = None) -> DataFrame:
     """The whole matrix job: multiply two stored matrices and write the product as text.
@@ -147,18 +148,22 @@ def matrix_text_sink(spark: SparkSession, root: str, name: str = "c", out: str |
     return read_lines(spark, out).select(F.col("value").alias("line"))
 
 
+@workspace.self_contained
 def matrix_chain(spark: SparkSession, root: str, names: Sequence[str] = ("c", "d", "e", "f")) -> DataFrame:
     return mx.multiply_chain(*stored_all(spark, root, list(names))).cells
 
 
+@workspace.self_contained
 def matrix_power(spark: SparkSession, root: str, name: str = "c", n: int = 3) -> DataFrame:
     return mx.power(stored(spark, root, name), n).cells
 
 
+@workspace.self_contained
 def matrix_repeated_square(spark: SparkSession, root: str, name: str = "c", times: int = 2) -> DataFrame:
     return mx.repeated_square(stored(spark, root, name), times).cells
 
 
+@workspace.self_contained
 def matrix_product_of_powers(spark: SparkSession, root: str,
                              terms: Sequence[tuple[str, int]] = (("c", 2), ("d", 2), ("e", 2), ("f", 2))) -> DataFrame:
     operands = stored_all(spark, root, [name for name, _ in terms])
@@ -220,5 +225,6 @@ def components(named_lines: DataFrame, k: int = 5, negligible: float = 1e-6) ->
     return rows.mapInPandas(project, "i bigint, component int, value double, singular_value double")
 
 
+@workspace.self_contained
 def matrix_components(spark: SparkSession, root: str, name: str = "a", k: int = 5) -> DataFrame:
     return components(lines(spark, root).where(F.col("matrix") == name), k)

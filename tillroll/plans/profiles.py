@@ -53,6 +53,7 @@ def image_format_counts(spark: SparkSession, root: str) -> DataFrame:
     return format_counts(profiles(spark, root))
 
 
+@workspace.self_contained
 def profile_image_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write accepted profiles as a Parquet table and rejected ones to a quarantine folder.
 

@@ -20,7 +20,7 @@ from tillroll.functions import calendar as cal
 from tillroll.functions import money
 from tillroll.operators.ranking import asc, desc, top_k_per_group
 from tillroll.sources import sinks
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_csv, read_table
 
 WEEK_KEYS = ["year", "week", "category"]
 RANKS = [1, 2, 3, 4, 5]
@@ -218,41 +218,36 @@ FROM c JOIN m USING (category) JOIN l USING (category)
 
 # ---------------------------------------------------------------- whole weekly job
 
-WEEKLY_REPORTS = (
-    "report string, year int, week int, category string, top5_most string, top5_least string, "
-    "total_qty bigint, total_spent double"
-)
+WEEK_TOTALS = "year int, week int, category string, total_qty bigint, total_spent double"
+CATEGORY_TOTALS = "category string, top5_most string, top5_least string, total_qty bigint, total_spent double"
 
 
 def write_weekly_reports(stock: DataFrame, out: str) -> DataFrame:
     """Top-five totals, bottom-five totals and category summary, each one gzip CSV file.
 
     The weekly totals are stored once in the shared folder until the three
-    small reports are computed. Each report is a single headerless gzip CSV under
+    small reports are written. Each report is a single headerless gzip CSV under
     ``out/top_5_most``, ``out/top_5_least`` and ``out/categories``.
-    Returns the three reports as one table with a ``report`` column.
+    Returns the rows of these files as one table with a ``report`` column.
     """
     totals = workspace.cut_lineage(weekly_totals(stock))
-    null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
 
-    def weekly(report: str, highest: bool, suffix: str) -> DataFrame:
+    def weekly(highest: bool, suffix: str) -> DataFrame:
         return ranked_totals(rank_weekly(totals, highest), suffix).select(
-            F.lit(report).alias("report"), "year", F.col("week_num").alias("week"), F.col("prod_cat").alias("category"),
-            null_s.alias("top5_most"), null_s.alias("top5_least"),
+            "year", F.col("week_num").alias("week"), F.col("prod_cat").alias("category"),
             F.col(f"total_qty_{suffix}").alias("total_qty"), F.col(f"total_spent_{suffix}").alias("total_spent"))
 
-    categories = summaries_from_totals(totals).select(
-        F.lit("categories").alias("report"), null_i.alias("year"), null_i.alias("week"), "category", "top5_most", "top5_least",
-        F.col("total_qty_cat").alias("total_qty"), "total_spent")
-    reports = workspace.cut_lineage(
-        weekly("top_5_most", True, "top5").unionByName(weekly("top_5_least", False, "bottom5")).unionByName(categories))
+    categories = summaries_from_totals(totals).select("category", "top5_most", "top5_least", F.col("total_qty_cat").alias("total_qty"), "total_spent")
+    reports = {"top_5_most": (weekly(True, "top5"), WEEK_TOTALS), "top_5_least": (weekly(False, "bottom5"), WEEK_TOTALS),
+               "categories": (categories, CATEGORY_TOTALS)}
+    written = []
+    for name, (report, schema) in reports.items():
+        sinks.write_csv(report, f"{out}/{name}", header=False, single_file=True, compression="gzip")
+        written.append(read_csv(stock.sparkSession, f"{out}/{name}", schema, header=False).withColumn("report", F.lit(name)))
     workspace.release(totals)
-    by_week = ["year", "week", "category", "total_qty", "total_spent"]
-    by_category = ["category", "top5_most", "top5_least", "total_qty", "total_spent"]
-    for name, columns in (("top_5_most", by_week), ("top_5_least", by_week), ("categories", by_category)):
-        sinks.write_csv(reports.where(F.col("report") == name).select(*columns), f"{out}/{name}",
-                        header=False, single_file=True, compression="gzip")
-    return reports
+    most, least, by_category = written
+    return by_category.unionByName(most, allowMissingColumns=True).unionByName(least, allowMissingColumns=True).select(
+        "report", "year", "week", "category", "top5_most", "top5_least", "total_qty", "total_spent")
 
 
 def weekly_category_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ landed, then stop) or a processing-time trigger for a long-running job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,12 +95,13 @@ def ingest_purchases(spark: SparkSession, source: str, table: str, quarantine: s
 
 # ---------------------------------------------------------------- change tables
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def _write_changes(table: str, keys: Sequence[str], compact_every: int | None):
+def change_writer(table: str, keys: Sequence[str], compact_every: int | None) -> Callable[[DataFrame, int], None]:
+    """Writes the rows that a micro-batch changed as its own folder, and now and then a snapshot."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
@@ -117,7 +118,7 @@ def upsert_changes(aggregated: DataFrame, table: str, checkpoint: str, keys: Seq
     """
     every = compact_every if keys else None
     writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(_write_changes(table, list(keys or []), every))
+              .foreachBatch(change_writer(table, list(keys or []), every))
               .option("checkpointLocation", checkpoint))
     return run(writer, available_now)
 
@@ -137,7 +138,7 @@ def _rows(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame
     changes = spark.read.parquet(f"{table}/changes")
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= F.lit(upto))
-    if not _exists(spark, f"{table}/snapshots"):
+    if not exists(spark, f"{table}/snapshots"):
         return changes
     snapshots = spark.read.parquet(f"{table}/snapshots")
     if upto is not None:
@@ -149,15 +150,16 @@ def _rows(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame
     return base.unionByName(changes.where(F.col("batch_id") > F.lit(base_upto)))
 
 
-def read_changes(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-    """The current rows of a change table: per key, the row of the latest batch.
+def read_changes(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType | str | None = None,
+                 upto: int | None = None) -> DataFrame:
+    """The current rows of a change table, or those after batch ``upto``: per key, the row of the latest batch.
 
     Reads the latest snapshot, if any, and only the change folders written
     after it. Null keys are grouped like any value. One aggregate with
     ``max_by``; no window, so a key updated by every batch costs one row per
     batch since the snapshot.
     """
-    out = _latest(_rows(spark, table), keys, "batch_id")
+    out = _latest(_rows(spark, table, upto), keys, "batch_id")
     if schema is not None:
         out = out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.struct(schema).fields])
     return out

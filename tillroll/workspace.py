@@ -4,19 +4,26 @@ Jobs never invent a folder. They use the shared one that the cluster names in
 ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory) and stop
 if there is none. Every run writes its outputs to a new folder,
 ``<folder>/tillroll-output/<job>/<id>``, so earlier results stay readable.
-Intermediate tables go to ``<folder>/tillroll-stage/<id>``; ``release`` removes
-one when nothing reads it any more, and the rest go when Python exits.
+Intermediate tables go to ``<folder>/tillroll-stage/<id>``. Those of a job marked
+``self_contained`` go when it returns; ``release`` removes one earlier, and any others
+go when Python exits.
 """
 
 from __future__ import annotations
 
 import atexit
+import functools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Folders of the tables staged by this process, with their session.
 _staged: dict[str, SparkSession] = {}
+#: Folders staged since the innermost ``temporary_tables`` began in this thread.
+_opened: ContextVar[list[str] | None] = ContextVar("opened", default=None)
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -42,6 +49,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{work_dir(spark)}/tillroll-stage/{uuid.uuid4().hex}"
     _staged[path] = spark
+    if (opened := _opened.get()) is not None:
+        opened.append(path)
     df.write.mode("errorifexists").parquet(path)
     table = spark.read.parquet(path)
     table._staged_path = path
@@ -54,6 +63,40 @@ def release(*tables: DataFrame) -> None:
         _remove(table._staged_path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[list[str]]:
+    """Remove the tables staged inside the block when it ends. Gives their folders."""
+    opened: list[str] = []
+    token = _opened.set(opened)
+    try:
+        yield opened
+    finally:
+        _opened.reset(token)
+        for path in opened:
+            _remove(path)
+
+
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job of ``(spark, ...)`` that leaves no intermediate table behind.
+
+    A result that may still read such tables is stored as an output of the job first. Called by
+    another job of this kind, it leaves that to the caller.
+    """
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        if _opened.get() is not None:
+            return job(spark, *args, **kwargs)
+        with temporary_tables() as opened:
+            result = job(spark, *args, **kwargs)
+            if _staged.keys() & opened:
+                path = f"{output_dir(spark, job.__name__)}/result"
+                result.write.parquet(path)
+                result = spark.read.parquet(path)
+            return result
+
+    return run
+
+
 def _remove(path: str) -> None:
     spark = _staged.pop(path, None)
     if spark is not None:
