@@ -174,6 +174,26 @@ def matrix_product_of_powers(spark: SparkSession, root: str,
 MOST_COLUMNS = 2048
 
 
+def stored_rows(named_lines: DataFrame) -> tuple[DataFrame, int]:
+    """One row per row index with its non-zero cells, stored for several passes, and the number of columns."""
+    # One more zero per line keeps rows that hold no value.
+    cells = mx.summed(mx.cells_from_lines(named_lines.select(F.concat("value", F.lit(",0")).alias("value"))))
+    held = F.when(F.col("value") != 0, F.struct("j", "value"))
+    rows = workspace.cut_lineage(cells.groupBy("i").agg(F.collect_list(held).alias("row")))
+    width = (rows.agg(F.max(F.array_max("row.j"))).first()[0] or 0) + 1
+    if width > MOST_COLUMNS:
+        raise ValueError(f"{width} columns; at most {MOST_COLUMNS} are supported")
+    return rows, width
+
+
+def dense(batch: pd.DataFrame, width: int) -> np.ndarray:
+    found = np.zeros((len(batch), width))
+    for at, row in enumerate(batch["row"]):
+        for cell in row:
+            found[at, cell["j"]] = cell["value"]
+    return found
+
+
 def components(named_lines: DataFrame, k: int = 5, negligible: float = 1e-6) -> DataFrame:
     """Coordinates of every row along the matrix's k strongest directions.
 
@@ -183,25 +203,12 @@ def components(named_lines: DataFrame, k: int = 5, negligible: float = 1e-6) ->
     Directions whose singular value is at most ``negligible`` times the largest
     are left out.
     """
-    # One more zero per line keeps rows that hold no value.
-    cells = mx.summed(mx.cells_from_lines(named_lines.select(F.concat("value", F.lit(",0")).alias("value"))))
-    held = F.when(F.col("value") != 0, F.struct("j", "value"))
-    rows = workspace.cut_lineage(cells.groupBy("i").agg(F.collect_list(held).alias("row")))
-    width = (rows.agg(F.max(F.array_max("row.j"))).first()[0] or 0) + 1
-    if width > MOST_COLUMNS:
-        raise ValueError(f"{width} columns; components are found for at most {MOST_COLUMNS}")
-
-    def dense(batch: pd.DataFrame) -> np.ndarray:
-        found = np.zeros((len(batch), width))
-        for at, row in enumerate(batch["row"]):
-            for cell in row:
-                found[at, cell["j"]] = cell["value"]
-        return found
+    rows, width = stored_rows(named_lines)
 
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((width, width))
         for batch in batches:
-            block = dense(batch)
+            block = dense(batch, width)
             total += block.T @ block
         a, b = np.nonzero(total)
         yield pd.DataFrame({"a": a, "b": b, "value": total[a, b]})
@@ -220,7 +227,7 @@ def components(named_lines: DataFrame, k: int = 5, negligible: float = 1e-6) ->
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"i": np.repeat(batch["i"].to_numpy(), count), "component": np.tile(np.arange(1, count + 1), len(batch)),
-                                "value": (dense(batch) @ vectors).ravel(), "singular_value": np.tile(strengths[:count], len(batch))})
+                                "value": (dense(batch, width) @ vectors).ravel(), "singular_value": np.tile(strengths[:count], len(batch))})
 
     return rows.mapInPandas(project, "i bigint, component int, value double, singular_value double")
 
@@ -228,3 +235,55 @@ def components(named_lines: DataFrame, k: int = 5, negligible: float = 1e-6) ->
 @workspace.self_contained
 def matrix_components(spark: SparkSession, root: str, name: str = "a", k: int = 5) -> DataFrame:
     return components(lines(spark, root).where(F.col("matrix") == name), k)
+
+
+# ---------------------------------------------------------------- least squares
+
+#: Triangular factors that one task merges; each step leaves this many times fewer.
+MERGED = 64
+
+
+def fit(named_lines: DataFrame, target: int | None = None, negligible: float = 1e-9) -> DataFrame:
+    """Weights of the other columns whose sum comes closest to column ``target`` (default: the last).
+
+    Among equally good weights those with the smallest sum of squares count. Singular values up to
+    ``negligible`` times the largest are taken for zero. ``explained`` is the share of
+    the column's sum of squares that the weights reach, null if that is zero.
+
+    Every task reduces its rows to a triangular factor as wide as the matrix, and factors are merged in a
+    tree until one is left. Unlike sums of products, this keeps the full precision of the rows.
+    """
+    spark = named_lines.sparkSession
+    columns = shapes(named_lines.withColumn("matrix", F.lit(""))).select("n_cols").first()
+    if columns is None:
+        return spark.createDataFrame([], "j bigint, weight double, explained double")
+    columns = columns[0]
+    target = columns - 1 if target is None else target
+    if not 0 <= target < columns:
+        raise ValueError(f"column {target} of a matrix with {columns} columns")
+    rows, _ = stored_rows(named_lines)
+
+    def reduce(blocks: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
+        factor = np.zeros((0, columns))
+        for block in blocks:
+            factor = np.linalg.qr(np.vstack([factor, block]), mode="r")
+        yield pd.DataFrame({"factor": [factor.ravel()]})
+
+    factors = rows.select("row").mapInPandas(lambda batches: reduce(dense(batch, columns) for batch in batches), "factor array<double>")
+    parts = rows.rdd.getNumPartitions()
+    while parts > 1:
+        parts = -(-parts // MERGED)
+        factors = factors.repartition(parts).mapInPandas(
+            lambda batches: reduce(np.reshape(factor, (-1, columns)) for batch in batches for factor in batch["factor"]), "factor array<double>")
+    factor = np.vstack([np.reshape(row["factor"], (-1, columns)) for row in factors.collect()])  # as wide as the matrix
+    sought, others = factor[:, target], np.delete(factor, target, axis=1)
+    weights = np.linalg.pinv(others, rcond=negligible) @ sought
+    size = float(sought @ sought)
+    explained = 1 - float(((others @ weights - sought) ** 2).sum()) / size if size else None
+    names = [j for j in range(columns) if j != target]
+    return spark.createDataFrame([(j, float(weight), explained) for j, weight in zip(names, weights)], "j bigint, weight double, explained double")
+
+
+@workspace.self_contained
+def matrix_fit(spark: SparkSession, root: str, name: str = "a", target: int | None = None) -> DataFrame:
+    return fit(lines(spark, root).where(F.col("matrix") == name), target)

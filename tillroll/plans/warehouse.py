@@ -8,11 +8,15 @@ whose hot-product partition adaptive execution splits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import workspace
 from tillroll.operators import baskets
 from tillroll.operators.ranking import asc, desc, top_k
 from tillroll.sources.tables import read_table
@@ -123,3 +127,39 @@ BASKET_SIZE_HISTOGRAM_SQL = """
 SELECT lines, COUNT(*) AS orders, MAX(order_item_order_id) AS max_order_id
 FROM (SELECT order_item_order_id, COUNT(*) AS lines FROM order_items GROUP BY 1) GROUP BY lines
 """
+
+
+# ---------------------------------------------------------------- rules from baskets
+
+RULES = "given_products array<string>, added_product string, baskets bigint, confidence double, lift double"
+
+
+def rules(lines: DataFrame, min_baskets: int = 5, min_share: float = 0.0005, min_confidence: float = 0.25) -> DataFrame:
+    """Which product baskets hold beside some others, from all sets of products frequent enough.
+
+    A basket is the set of product names of one order, which the catalogue bounds. A set is
+    frequent if ``min_baskets`` baskets and a ``min_share`` of all hold it. Each
+    of its names in turn is added to the others. Frequent sets are found by parallel FP-growth, whose
+    tasks each hold the baskets' parts that matter to some of the names.
+    """
+    spark = lines.sparkSession
+    named = lines.where("quantity IS NOT NULL AND product_name IS NOT NULL")
+    sets = workspace.cut_lineage(named.groupBy("order_id").agg(F.collect_set("product_name").alias("items")))
+    total = sets.count()
+    if not total:
+        return spark.createDataFrame([], RULES)
+    needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * total))
+    model = FPGrowth(itemsCol="items", minSupport=min((needed - 0.5) / total, 1.0), minConfidence=1.0).fit(sets)
+    frequent = workspace.cut_lineage(model.freqItemsets.where(F.col("freq") >= needed).select(F.array_sort("items").alias("items"), "freq"))
+    parts = frequent.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("added_product"))
+    parts = parts.select(F.array_except("items", F.array("added_product")).alias("given_products"), "added_product", F.col("freq").alias("baskets"))
+    given = frequent.select(F.col("items").alias("given_products"), F.col("freq").alias("given"))
+    added = frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("added_product"), F.col("freq").alias("added"))
+    confidence = F.col("baskets") / F.col("given")
+    return parts.join(given, "given_products").join(added, "added_product").where(confidence >= min_confidence).select(
+        "given_products", "added_product", "baskets", confidence.alias("confidence"), (confidence / (F.col("added") / total)).alias("lift"))
+
+
+@workspace.self_contained
+def basket_rules(spark: SparkSession, root: str) -> DataFrame:
+    return rules(item_details(*_items_products(spark, root)))

@@ -91,7 +91,7 @@ def current_visits(spark: SparkSession, table: str) -> DataFrame:
 SHOPPER_VISITS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM purchases WHERE client_id IS NOT NULL AND "timestamp" IS NOT NULL),
 g AS (SELECT *, "timestamp" - lag("timestamp") OVER w <= INTERVAL 6 HOUR AS follows FROM l WINDOW w AS (PARTITION BY client_id ORDER BY "timestamp")),
-v AS (SELECT *, COUNT(*) FILTER (WHERE follows IS NOT TRUE) OVER (PARTITION BY client_id ORDER BY "timestamp", follows
+v AS (SELECT *, COUNT(*) FILTER (WHERE follows IS NOT TRUE) OVER (PARTITION BY client_id ORDER BY "timestamp", follows NULLS FIRST
                                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM g)
 SELECT client_id, MIN("timestamp") AS started_at, MAX("timestamp") AS ended_at, COUNT(*) AS lines, COUNT(DISTINCT product_id) AS products,
        CAST(coalesce(SUM(quantity), 0) AS BIGINT) AS units, CAST(coalesce(SUM(CAST(total AS DECIMAL(18,2))), 0) AS DOUBLE) AS spend
