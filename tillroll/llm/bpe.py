@@ -18,6 +18,7 @@ import json
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ WORD_END = "</w>"
 PIECES = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\p{White_Space}\p{L}\p{N}]+")
 #: Encoded pieces per generation, and token pairs, remembered per Python worker.
 REMEMBERED = 200_000
+#: Pieces, letters or tokens handled at a time, which bounds memory on very long texts and pieces.
+AT_ONCE = 2_000
 
 
 def byte_letters() -> list[str]:
@@ -49,12 +52,12 @@ class Remembered(dict):
     younger is full it replaces the older, and entries found there move up.
     """
 
-    def __init__(self, function: Callable[[str], tuple[str, str]]):
+    def __init__(self, function: Callable[[str], str]):
         super().__init__()
         self.function = function
-        self.older: dict[str, tuple[str, str]] = {}
+        self.older: dict[str, str] = {}
 
-    def __missing__(self, text: str) -> tuple[str, str]:
+    def __missing__(self, text: str) -> str:
         found = self.older.get(text) or self.function(text)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
@@ -75,6 +78,7 @@ class Codec:
         self.letters = byte_letters()
         self.bytes = {letter: byte for byte, letter in enumerate(self.letters)}
         self.names = {number: token for token, number in (self.ids | self.special).items()}
+        self.named = {str(number): token for number, token in self.names.items()}
         self.lookahead = max(len(token.removesuffix(WORD_END)) for token in self.ids)
         self.agreeing: dict[tuple[str, str], bool] = {}
         self.pieces = Remembered(self.encode_piece)
@@ -142,32 +146,43 @@ class Codec:
             end = links[end][1]
         return path
 
-    def tokens(self, piece: str) -> Iterable[str]:
+    def encode_piece(self, piece: str) -> str:
+        """Ids of a piece, as decimal numbers joined by spaces."""
         letters = [self.letters[byte] for byte in piece.encode()]
         if len(letters) > self.lookahead:
-            return self.stream(letters)
+            return " ".join(str(self.ids[token]) for token in self.stream(letters))
         letters[-1] += WORD_END
-        return self.merge(letters)
+        return " ".join([str(self.ids[token]) for token in self.merge(letters)])
 
-    def encode_piece(self, piece: str) -> tuple[str, str]:
-        tokens = list(self.tokens(piece))
-        return " ".join([str(self.ids[token]) for token in tokens]), " ".join(tokens)
-
-    def encode(self, text: str | None) -> tuple[str, str, int]:
-        """Ids and tokens of a text, each joined by spaces, and their number.
+    def encode(self, text: str | None) -> Iterator[str]:
+        """Ids of a text as decimal numbers joined by spaces, some at a time.
 
         Special tokens written out in the text count as themselves.
         """
-        found: list[tuple[str, str]] = []
         for part in self.specials.split(text or "") if self.specials else [text or ""]:
             if part in self.special:
-                found.append((str(self.special[part]), part))
-            else:
-                # capital sigma has one lower case here, wherever it stands in a word
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += map(self.pieces.__getitem__, PIECES.findall(plain))
-        ids, tokens = map(" ".join, zip(*found)) if found else ("", "")
-        return ids, tokens, ids.count(" ") + 1 if ids else 0
+                yield str(self.special[part])
+                continue
+            # capital sigma has one lower case here, wherever it stands in a word
+            found = PIECES.finditer(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+            while pieces := [match[0] for match in islice(found, AT_ONCE)]:
+                if max(map(len, pieces)) <= AT_ONCE:
+                    yield " ".join(map(self.pieces.__getitem__, pieces))
+                    continue
+                for piece in pieces:
+                    tokens = self.stream(self.letters[byte] for i in range(0, len(piece), AT_ONCE) for byte in piece[i:i + AT_ONCE].encode())
+                    while some := [str(self.ids[token]) for token in islice(tokens, AT_ONCE)]:
+                        yield " ".join(some)
+
+    def decode_joined(self, ids: Iterable[str]) -> Iterator[str]:
+        """Text of a stream of ids, given as ``encode`` gives them, with a space between tokens.
+
+        This is the text of vocabularies whose file names no decoder.
+        """
+        space = ""
+        for some in ids:
+            yield space + " ".join(map(self.named.__getitem__, some.split(" ")))
+            space = " "
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text of a stream of ids, piece by piece; a space follows each word."""
@@ -192,21 +207,29 @@ def codec(path: str) -> Codec:
     return _codecs[path]
 
 
-def _digest(text: str) -> str:
-    return sha256(text.encode()).hexdigest()
+def digests(own: Codec, text: str | None) -> tuple[int, str, str]:
+    """Number of tokens of a text, and SHA-256 of its ids and of the text decoded from them."""
+    sent, got, size = sha256(), sha256(), 0
+
+    def passing() -> Iterator[str]:
+        nonlocal size
+        for ids in own.encode(text):
+            sent.update((" " + ids if size else ids).encode())
+            size += ids.count(" ") + 1
+            yield ids
+
+    for part in own.decode_joined(passing()):
+        got.update(part.encode())
+    return size, sent.hexdigest(), got.hexdigest()
 
 
 def encode_digests(docs: DataFrame, path: str) -> DataFrame:
-    """Token count and digests of the ids and of the tokens, joined by spaces, per document."""
+    """Token count and digests of the ids and of the text decoded from them, per document. A null text is empty."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(path)
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids, tokens, size = own.encode(text)
-                rows.append((size, _digest(ids), _digest(tokens)))
-            frame = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            frame = pd.DataFrame([digests(own, text) for text in batch["text"]], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             frame.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
             yield frame
 
@@ -221,7 +244,7 @@ def tokenize(docs: DataFrame, path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
         for batch in in_slices(batches):
-            ids = [np.array(own.encode(text)[0].split(), dtype=np.int32) for text in batch["text"].to_pylist()]
+            ids = [np.array(" ".join(own.encode(text)).split(), dtype=np.int32) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(ids, pa.list_(pa.int32()))], names=[*names, "token_ids"])
 
     return docs.mapInArrow(encode, StructType([*others, StructField("token_ids", ArrayType(IntegerType()))]))

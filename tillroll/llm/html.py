@@ -11,6 +11,7 @@ their article, and start from the prior odds below where pages show nothing.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,11 +23,17 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import pages
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|([^<]+|<)""", re.DOTALL)
+#: A comment, a declaration, a tag or text. Quotes count only where an attribute's value begins.
+TOKENS = r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)(%s)>|([^<]+|<)"""
+TOKEN = re.compile(TOKENS % r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)?)*+""", re.DOTALL)
+#: The same for the rest of a page in which a quote never ends.
+UNQUOTED_TOKEN = re.compile(TOKENS % "[^>]*+", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements whose content is never text of the page; the text around them runs on. Annotations repeat a formula in a form that is not shown.
 SKIPPED = frozenset("script style noscript template svg iframe object select textarea button title annotation annotation-xml".split())
+#: Of these, the ones whose content runs to the end of the page if no end tag follows.
+RAW = frozenset({"script", "style"})
 #: Elements of formulas, which stand inside a line of text.
 MATH = frozenset("math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
                  "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
@@ -35,6 +42,8 @@ INLINE = MATH | frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Inline elements that part the words around them.
 PARTING = frozenset("br mspace mtd mtr".split())
+#: Elements that a slash at the end of their tag closes.
+FOREIGN = frozenset({"svg", "annotation", "annotation-xml"})
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A paragraph ends where another block starts; a list item, row or cell ends at the next of its kind.
 SELF_ENDING = {"li": "li", "tr": "tr", "td": "td", "th": "th", "dt": "dd", "dd": "dt", "option": "option"}
@@ -60,8 +69,16 @@ class Node:
 
 
 def parse(page: str | None) -> list[Node]:
-    """The block elements and text runs of a page in page order, the root first. Tolerates missing and stray end tags."""
+    """The block elements and text runs of a page in page order, the root first.
+
+    Tolerates missing and stray end tags. A hidden element without an end tag
+    of its own hides the text up to the next block.
+    """
     page = page or ""
+    last_tag_end, token = page.rfind(">"), TOKEN
+    ends: dict[str, list[re.Match[str]]] = {}
+    open_names: Counter[str] = Counter()
+    muted = False
     nodes = [Node(-1, ("other",))]
     opened: list[tuple[str, int]] = [("", 0)]
     parts: list[str] = []
@@ -69,7 +86,7 @@ def parse(page: str | None) -> list[Node]:
 
     def close_run() -> None:
         nonlocal linked
-        text = " ".join(unescape("".join(parts)).split())
+        text = " ".join("".join(parts).split())
         if text:
             length = "short" if len(text) < 25 else "line" if len(text) < 100 else "long"
             nodes.append(Node(opened[-1][1], (length, "links" if 2 * linked > len(text) else "plain"), text))
@@ -78,14 +95,34 @@ def parse(page: str | None) -> list[Node]:
 
     def close_to(depth: int) -> None:
         close_run()
+        open_names.subtract(name for name, _ in opened[depth:])
         del opened[depth:]
 
+    def hidden_until(name: str, at: int) -> int | None:
+        """Where the element that has just begun ends; None if it has no end tag of its own."""
+        if name not in ends:
+            ends[name] = list(re.finditer(rf"<(/?){name}\b[^>]*>", page, re.IGNORECASE))
+        following = bisect_left(ends[name], at, key=re.Match.start)
+        if name in RAW:
+            following = next((i for i in range(following, len(ends[name])) if ends[name][i][1]), len(ends[name]))
+        if following == len(ends[name]):
+            return len(page) if name in RAW else None
+        return ends[name][following].end() if ends[name][following][1] else None
+
     at = 0
-    while match := TOKEN.match(page, at):
+    while match := token.match(page, at):
+        if match[4] == "<" and at < last_tag_end and token is TOKEN and page[at + 1:at + 2].strip("/").isalpha():
+            token = UNQUOTED_TOKEN
+            continue
+        if at > last_tag_end:
+            parts.append("" if muted else unescape(page[at:]))
+            break
         at = match.end()
         ending, name, attributes, text = match.groups()
         if text is not None:
-            parts.append(text)
+            if muted:
+                continue
+            parts.append(unescape(text))
             linked += len(text) if links else 0
             continue
         if name is None:
@@ -97,14 +134,17 @@ def parse(page: str | None) -> list[Node]:
             elif name in PARTING:
                 parts.append(" ")
             continue
-        if name in SKIPPED and not ending:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+        if name in SKIPPED:
+            if not ending and not (name in FOREIGN and attributes.endswith("/")):
+                end = hidden_until(name, at)
+                muted, at = end is None, end or at
             continue
-        links = 0
+        links, muted = 0, False
         if ending:
-            depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name), None)
-            close_to(depth) if depth else close_run()
+            if open_names[name] > 0:
+                close_to(next(i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name))
+            else:
+                close_run()
             continue
         if opened[-1][0] == "p" or opened[-1][0] in (name, SELF_ENDING.get(name)) and name in SELF_ENDING:
             close_to(len(opened) - 1)
@@ -114,6 +154,7 @@ def parse(page: str | None) -> list[Node]:
             evidence = (name if name in KNOWN else "other", *(("side",) if words & SIDE_WORDS else ()))
             nodes.append(Node(opened[-1][1], evidence))
             opened.append((name, len(nodes) - 1))
+            open_names[name] += 1
     close_run()
     return nodes
 

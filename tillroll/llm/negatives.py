@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import embeddings, finite, matrix_of, runs
-from tillroll.workspace import cut_lineage
+from tillroll.workspace import cut_lineage, self_contained
 
 #: Anchors that a task holds at a time.
 ANCHORS = 65_536
@@ -189,6 +189,7 @@ PAIRS = pa.schema([("anchor_id", pa.int64()), ("positive_id", pa.int64()), ("ran
                    ("positive_score", pa.int64()), ("negative_score", pa.int64())])
 
 
+@self_contained
 def embedding_negatives(spark: SparkSession, root: str) -> DataFrame:
     """Hard negatives of every fiftieth stored embedding; every seventh row counts under the next label."""
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))

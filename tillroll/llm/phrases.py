@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import documents, in_slices, runs
-from tillroll.workspace import cut_lineage
+from tillroll.workspace import cut_lineage, self_contained
 
 MAX_WORDS = 4
 #: Words of all open shards of a task together; the largest is indexed when they reach it.
@@ -253,6 +253,7 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2_000, cover_p
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
+@self_contained
 def document_phrases(spark: SparkSession, root: str) -> DataFrame:
     """Fixed phrases of every language of the stored documents."""
     return collocations(documents(spark, root))

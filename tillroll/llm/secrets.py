@@ -28,8 +28,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 ASSIGNED_LENGTH = 12
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Strings that look random but are no secrets: plain numbers, UUIDs, one repeated character, paths of words.
-ALLOWED = re.compile(r"[0-9_-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|(.)\2*|/?([A-Za-z]+[/_-])*[A-Za-z]+[/_=-]*")
+#: Strings that look random but are no secrets: plain numbers, UUIDs, one repeated character, letters that split into words.
+ALLOWED = re.compile(r"[0-9_-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|(.)\2*|/?(?:(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]{2}|[A-Z]{2,}+)[/_=-]*+)++")
 WINDOW = 20
 #: Least entropy in bits of the characters of a class within a window, and how many of them it needs.
 CLASS_BITS = {"digit": (1.5, 4), "lower": (2.0, 5), "upper": (2.0, 5)}

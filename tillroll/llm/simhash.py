@@ -11,7 +11,8 @@ With 7 segments and 4 bits that means: the first segment is equal, the first
 three differ in one bit, the first five in two and the first six in three. So
 the first segment and two of the next four are equal, in one of five patterns.
 Those three segments are the join key; the chain budgets are checked before
-the full distance, all inside the join, so only true links leave it.
+the full distance, all inside the join. What leaves it are links between groups, not
+between all their members.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import documents, words_of
-from tillroll.workspace import cut_lineage
+from tillroll.workspace import cut_lineage, release, self_contained
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -74,25 +75,53 @@ def _mask(start: int, length: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def near_links(codes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints that differ in at most ``MAX_BITS`` bits."""
+def _keyed(codes: DataFrame) -> DataFrame:
+    """Each row of ``codes`` once per join key, with the segment that starts its chain."""
     tables = [(start, _mask(start, 1) | _mask(start + x, 1) | _mask(start + y, 1))
               for start in range(SEGMENTS) for x, y in PATTERNS]
     keys = F.array(*(F.struct(F.lit(i).alias("part"), F.lit(start).alias("start"), F.col("bits").bitwiseAND(F.lit(mask)).alias("key"))
                      for i, (start, mask) in enumerate(tables)))
-    rows = codes.select("bits", F.inline(keys))
-    left, right = rows.alias("l"), rows.alias("r")
-    differing = F.col("l.bits").bitwiseXOR(F.col("r.bits"))
+    return codes.select("*", F.inline(keys))
+
+
+def _near(start: Column, one: Column, other: Column) -> Column:
+    """Whether two fingerprints are linked: the chain's budgets first, then the full distance."""
+    differing = one.bitwiseXOR(other)
 
     def within(length: int) -> Column:
-        masks = F.array(*(F.lit(_mask(start, length)) for start in range(SEGMENTS)))
-        return F.bit_count(differing.bitwiseAND(masks[F.col("l.start")])) <= length * MAX_BITS // SEGMENTS
+        masks = F.array(*(F.lit(_mask(first, length)) for first in range(SEGMENTS)))
+        return F.bit_count(differing.bitwiseAND(masks[start])) <= length * MAX_BITS // SEGMENTS
+
+    return within(3) & within(5) & within(6) & (F.bit_count(differing) <= MAX_BITS)
+
+
+def near_links(codes: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of ``codes.group`` between which some distinct fingerprints ``codes.bits`` are linked."""
+    rows = _keyed(codes.select("bits", "group"))
+    left, right = rows.alias("l"), rows.alias("r")
+    near = (F.col("l.part") == F.col("r.part")) & (F.col("l.key") == F.col("r.key")) & (F.col("l.group") < F.col("r.group"))
+    near &= _near(F.col("l.start"), F.col("l.bits"), F.col("r.bits"))
+    return left.join(right, near).select(F.col("l.group").alias("a"), F.col("r.group").alias("b")).distinct()
+
+
+def star_links(codes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` of each fingerprint's ``group`` with the smallest one that shares a key, where those two are near."""
+    rows = _keyed(codes.select("bits", "group"))
+    first = rows.groupBy("part", "key").agg(F.min(F.struct("group", "bits")).alias("first"), F.count("*").alias("size")).where("size > 1")
+    near = _near(F.col("start"), F.col("bits"), F.col("first.bits")) & (F.col("group") > F.col("first.group"))
+    return rows.join(first, ["part", "key"]).where(near).select(F.col("first.group").alias("a"), F.col("group").alias("b")).distinct()
 
-    near = (F.col("l.part") == F.col("r.part")) & (F.col("l.key") == F.col("r.key")) & (F.col("l.bits") < F.col("r.bits"))
-    for length in (3, 5, 6):
-        near &= within(length)
-    near &= F.bit_count(differing) <= MAX_BITS
-    return left.join(right, near).select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")).distinct()
+
+def linked_groups(codes: DataFrame) -> DataFrame:
+    """``codes`` with ``group``, a different number for each of the distinct ``bits``, replaced by the smallest that links reach.
+
+    Most links of a dense group repeat what a few of them tell. So fingerprints first join the
+    smallest ones near them, and only links between the resulting groups are sought in full.
+    """
+    for links in (star_links, near_links):
+        roots = components(links(codes)).withColumnRenamed("node", "group")
+        codes = cut_lineage(codes.join(roots, "group", "left").select("bits", F.coalesce("root", "group").alias("group")))
+    return codes
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -115,22 +144,20 @@ def components(links: DataFrame) -> DataFrame:
                   .where("node <> root").distinct())
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = larger.join(lowest, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        edges = cut_lineage(smaller.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct())
+        passed, edges = edges, cut_lineage(smaller.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct())
+        release(passed)
     return edges
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hex) and ``component_id``, the smallest id of the document's group.
 
-    Null and empty texts share fingerprint zero and are linked like any other.
+    Null and empty texts share fingerprint zero and are linked like any other. A
+    fingerprint that only rows without an id have is linked with nothing.
     """
     marked = cut_lineage(fingerprints(docs))
-    codes = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    roots = components(near_links(codes)).select(F.col("node").alias("bits"), "root")
-    rooted = codes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(groups, "root").select("bits", "component_id")
-    return marked.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    codes = linked_groups(cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("group"))))
+    return marked.join(codes, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("group").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -145,6 +172,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     return named.dropDuplicates(["id", "own"]).select("row.*")
 
 
+@self_contained
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every stored document."""
     return near_duplicate_groups(documents(spark, root))

@@ -1,10 +1,10 @@
 """URL filter: allow and block rules matched by hashed host and path expressions.
 
 A rule names a host and a path. It fits that host and its subdomains, for all
-paths that start with its own. Each URL is expanded into the host suffixes and
-path prefixes that rules can name, hashed, and joined with the rules on a
-short prefix of the hash. The full digests are compared before a match counts,
-and the longest rule decides.
+paths that start with its own. Each URL is expanded into the suffixes of its host and the
+folders that its path lies in, and each pair of these is hashed. Rules are hashed by host and folder too,
+and joined on a short prefix of the hash alone. The full digests and the rest
+of the path are compared before a match counts, and the longest rule decides.
 """
 
 from __future__ import annotations
@@ -37,23 +37,30 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def judge_urls(table: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(table: DataFrame, rules: DataFrame, default: str = "allow", digits: int = PREFIX_DIGITS) -> DataFrame:
     """``page_id``, ``host``, ``path``, the deciding ``rule`` (null if none fits) and the ``verdict``.
 
     Rule paths must start with ``/``. Of rules equally long, a blocking one
-    decides. URLs without a fitting rule get ``default``.
+    decides. URLs without a fitting rule get ``default``; so do null URLs, whose host and path are
+    empty. ``digits`` is the length of the join key in hexadecimal digits.
     """
-    keyed = rules.select("verdict", F.concat("host", "path").alias("rule"), F.size(F.split("host", r"\.")).alias("labels"),
-                         F.length("path").alias("letters"), F.sha2(F.concat_ws("\n", "host", "path"), 256).alias("digest"))
-    # a rule list has few different shapes, and only those are expanded
-    shapes = [(row["labels"], row["letters"]) for row in keyed.select("labels", "letters").distinct().collect()]
+    folder = F.regexp_replace("path", r"[^/]*\z", "")
+    keyed = rules.select("verdict", F.col("path").alias("rule_path"), F.concat("host", "path").alias("rule"), F.size(F.split("host", r"\.")).alias("labels"),
+                         F.regexp_count("path", F.lit("/")).alias("depth"), F.sha2(F.concat_ws("\n", "host", folder), 256).alias("digest"))
+    # longer suffixes and deeper folders than any rule has cannot match
+    labels, depth = keyed.agg(F.coalesce(F.max("labels"), F.lit(0)), F.coalesce(F.max("depth"), F.lit(0))).first()
     split = table.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    distinct = split.select("host", "path").distinct()
-    expressions = [F.when((F.size(F.split("host", r"\.")) >= labels) & (F.length("path") >= letters),
-                          F.sha2(F.concat_ws("\n", F.substring_index("host", ".", -labels), F.substring("path", 1, letters)), 256))
-                   for labels, letters in shapes]
-    hashed = distinct.select("host", "path", F.explode(F.array_compact(F.array(*expressions))).alias("own"))
-    fitting = hashed.join(keyed, (F.left("own", F.lit(PREFIX_DIGITS)) == F.left("digest", F.lit(PREFIX_DIGITS))) & (F.col("own") == F.col("digest")))
+
+    def upto(count: Column, most: int) -> Column:
+        return F.explode(F.slice(F.sequence(F.lit(1), F.greatest(F.least(count, F.lit(most)), F.lit(1))), F.lit(1), F.least(count, F.lit(most))))
+
+    expanded = split.select("host", "path").distinct().select("*", upto(F.size(F.split("host", r"\.")), labels).alias("labels")).select(
+        "*", upto(F.regexp_count("path", F.lit("/")), depth).alias("depth"))
+    own = F.sha2(F.concat_ws("\n", F.expr("substring_index(host, '.', -labels)"), F.concat(F.expr("substring_index(path, '/', depth)"), F.lit("/"))), 256)
+    hashed = expanded.select("host", "path", own.alias("own"))
+    # comparing the digests as beginnings keeps them out of the join key
+    fitting = hashed.join(keyed, (F.left("own", F.lit(digits)) == F.left("digest", F.lit(digits)))
+                          & F.startswith("own", "digest") & F.startswith("path", "rule_path"))
     order = F.struct(F.length("rule"), F.col("verdict") == "block", "rule")
     decided = fitting.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), order).alias("best"))
     return split.join(decided, ["host", "path"], "left").select(

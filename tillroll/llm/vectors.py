@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import embeddings, finite, matrix_of, runs
 from tillroll.llm.simhash import components
-from tillroll.workspace import cut_lineage
+from tillroll.workspace import cut_lineage, self_contained
 
 TABLES, HASHES, CELL_WIDTH = 16, 16, 2.0
 SEED = 13
@@ -158,6 +158,7 @@ def near_vectors(table: DataFrame, threshold: float = 0.98) -> DataFrame:
         F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
+@self_contained
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near duplicates of every stored embedding."""
     return near_vectors(embeddings(spark, root))
