@@ -1,11 +1,11 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Five word transducers tag the words of a clause: insults and threats with a
-weight, targets, negations and reporting verbs. They are composed into one
-automaton that reads the clause left to right and weighs each insult or threat
+Five transducers read the words of a clause, for insults, threats, targets,
+negations and reported speech. They are composed into one that reads the
+clause once, from left to right, and weighs each insult or threat
 by the state it is met in: less after a negation or inside reported speech,
-more when the clause names a target, and a threat only with a target. Insult
-words are the seeds below plus words and word beginnings (``abc*``) learned
+more when the clause names a target, and a threat only with a target. Insults
+are the words and phrases below plus words and word beginnings (``abc*``) learned
 from labelled documents. A logistic model turns the clause weights of a
 document into a score. Language, source and id are never inputs of a score.
 """
@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import prod
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from tillroll.workspace import cut_lineage
 
 INSULTS = "idiot moron stupid scum loser pathetic trash worthless disgusting clown dumb imbecile vermin filth".split()
 THREATS = "kill hurt destroy murder burn töten umbringen tuer frapper matar golpear".split()
+#: Insults of several words.
+PHRASES = ("shut up", "go to hell", "piece of trash", "drop dead", "halt die klappe", "fahr zur hölle", "ferme la", "vete al infierno")
 TARGETS = "you your he she they them him her du dich ihr euch tu toi vous tú vosotros ustedes".split()
 NEGATIONS = "not no never isn aren nicht kein keine nie pas jamais nunca jamás".split()
 REPORTS = "said says told called quoted wrote claimed sagte nannte dit appelé dijo llamó".split()
@@ -42,24 +45,67 @@ class Training:
     """Bounds of what is learned from labelled documents."""
 
     max_documents: int = 20_000
-    max_candidates: int = 50_000
     min_toxic_documents: int = 4
     min_weight: float = 1.5
     seed_weight: float = 3.0
 
 
+#: What a transducer reads: one sign for each word's role, and another if the word ends a match.
+ROLES, MATCHES = ("word", "negation", "report", "target"), ("insult", "threat")
+#: State and sign, to the next state and the share of a match that counts as it stands, and the share once a target has been named.
+#: A missing entry keeps the state and the whole match.
+Transducer = dict[tuple[int, str], tuple[int, float, float]]
+
+
+def transducers(negated: float = 0.4, reported: float = 0.6, targeted: float = 1.3, scope: int = 3) -> dict[str, Transducer]:
+    """The five parts of the grammar; each starts in state 0.
+
+    A match may come before its target. An insult then counts at once and gains weight with
+    the target; a threat counts only with it.
+    """
+    seen = {(0, "target"): (1, 1.0, 1.0)}
+    negation = {(state, role): (max(state - 1, 0), 1.0, 1.0) for state in range(scope + 2) for role in ROLES}
+    negation |= {(state, "negation"): (scope + 1, 1.0, 1.0) for state in range(scope + 2)}
+    negation |= {(state, match): (state, negated, negated) for state in range(1, scope + 2) for match in MATCHES}
+    return {
+        "insult": {(0, "insult"): (0, 1.0, 1.0)},
+        "threat": seen | {(0, "threat"): (0, 0.0, 1.0)},
+        "target": seen | {(0, match): (0, 1.0, targeted) for match in MATCHES} | {(1, match): (1, targeted, targeted) for match in MATCHES},
+        "negation": negation,
+        "report": {(0, "report"): (1, 1.0, 1.0)} | {(1, match): (1, reported, reported) for match in MATCHES},
+    }
+
+
+def compose(*parts: Transducer) -> Transducer:
+    """One transducer that does what the parts do in a row: its states are theirs together, and shares multiply."""
+    numbers, composed = {(0,) * len(parts): 0}, {}
+    for states in (waiting := [*numbers]):
+        for sign in ROLES + MATCHES:
+            steps = [part.get((state, sign), (state, 1.0, 1.0)) for part, state in zip(parts, states)]
+            following = tuple(step[0] for step in steps)
+            if following not in numbers:
+                numbers[following] = len(numbers)
+                waiting.append(following)
+            composed[numbers[states], sign] = numbers[following], prod(step[1] for step in steps), prod(step[2] for step in steps)
+    return composed
+
+
 @dataclass
 class Grammar:
-    """Weights of the word transducers and of the automaton that composes them."""
+    """Weights of words and phrases, and the composed transducer that reads clauses from left to right."""
 
     insults: dict[str, float]
     threats: dict[str, float]
-    negated: float = 0.4
-    reported: float = 0.6
-    targeted: float = 1.3
-    scope: int = 3
+    phrases: dict[str, float] = field(default_factory=dict)
+    automaton: Transducer = field(default_factory=lambda: compose(*transducers().values()))
     model: np.ndarray = field(default_factory=lambda: np.array([-3.0, 1.0, 0.5, 0.0]))
 
+    def __post_init__(self) -> None:
+        #: Phrases by their last word.
+        self.endings: dict[str, list[list[str]]] = {}
+        for phrase in self.phrases:
+            self.endings.setdefault(phrase.split()[-1], []).append(phrase.split())
+
     def insult(self, word: str) -> float:
         """Largest weight of the word and of its learned beginnings."""
         found = self.insults.get(word, 0.0)
@@ -71,18 +117,23 @@ class Grammar:
 
     def clause(self, words: list[str], insults: dict[str, float]) -> float:
         """Weight of the matches of one clause."""
-        targeted = not _TARGETS.isdisjoint(words)
-        total, reported, negation = 0.0, False, -self.scope - 1
+        total = waiting = 0.0
+        state = 0
         for i, word in enumerate(words):
-            if word in _NEGATIONS:
-                negation = i
-            elif word in _REPORTS:
-                reported = True
-            weight = insults.get(word, 0.0) or (self.threats.get(word, 0.0) if targeted else 0.0)
+            role = _ROLES.get(word, "word")
+            state = self.automaton[state, role][0]
+            if role == "target":
+                total, waiting = total + waiting, 0.0
+            weight, match = insults.get(word, 0.0), "insult"
+            for phrase in self.endings.get(word, ()):
+                if words[max(i + 1 - len(phrase), 0):i + 1] == phrase:
+                    weight = max(weight, self.phrases[" ".join(phrase)])
+            if not weight:
+                weight, match = self.threats.get(word, 0.0), "threat"
             if weight:
-                weight *= self.targeted if targeted else 1.0
-                weight *= self.reported if reported else 1.0
-                total += weight * (self.negated if i - negation <= self.scope else 1.0)
+                state, alone, aimed = self.automaton[state, match]
+                total += weight * alone
+                waiting += weight * (aimed - alone)
         return total
 
     def features(self, text: str | None) -> tuple[float, float, float, float]:
@@ -91,7 +142,7 @@ class Grammar:
         distinct = set(tokens)
         insults = {word: weight for word in distinct if (weight := self.insult(word))}
         total = most = 0.0
-        if insults or not self.threats.keys().isdisjoint(distinct):
+        if insults or not self.threats.keys().isdisjoint(distinct) or not self.endings.keys().isdisjoint(distinct):
             clause: list[str] = []
             for token in (*tokens, "."):
                 if token not in ENDS:
@@ -105,7 +156,7 @@ class Grammar:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.model, self.features(text)), -30, 30))))
 
 
-_TARGETS, _NEGATIONS, _REPORTS = frozenset(TARGETS), frozenset(NEGATIONS), frozenset(REPORTS)
+_ROLES = dict.fromkeys(TARGETS, "target") | dict.fromkeys(REPORTS, "report") | dict.fromkeys(NEGATIONS, "negation")
 
 
 def held_out():
@@ -155,12 +206,13 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, training: Training = Train
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training.max_documents))
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
-    grammar = Grammar(dict.fromkeys(INSULTS, training.seed_weight), dict.fromkeys(THREATS, training.seed_weight))
+    grammar = Grammar(dict.fromkeys(INSULTS, training.seed_weight), dict.fromkeys(THREATS, training.seed_weight),
+                      dict.fromkeys(PHRASES, training.seed_weight))
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return grammar
-    often = (_document_counts(sample.where("toxic = 1")).where(F.col("n") >= training.min_toxic_documents)
-             .orderBy(F.desc("n"), "entry").limit(training.max_candidates).collect())
+    # the labelled documents are bounded, and so are their words
+    often = _document_counts(sample.where("toxic = 1")).where(F.col("n") >= training.min_toxic_documents).collect()
     in_toxic = {row["entry"]: row["n"] for row in often}
     in_clean = {row["entry"]: row["n"] for row in _document_counts(sample.where("toxic = 0"), frozenset(in_toxic)).collect()}
     for entry, n in in_toxic.items():
