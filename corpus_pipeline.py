@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import bpe, mixing, quality, secrets, simhash
 from tillroll.llm.common import documents, tokenizer_file
-from tillroll.workspace import output_dir
+from tillroll.workspace import output_dir, temporary_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,6 +51,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, folder = documents(spark, sf_dir), output_dir(spark, "corpus")
     for i, (name, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{i}-{name.replace(' ', '-')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with temporary_tables():
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
