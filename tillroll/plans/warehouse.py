@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll import workspace
 from tillroll.operators import baskets
+from tillroll.operators.importance import importance
 from tillroll.operators.ranking import asc, desc, top_k
 from tillroll.sources.tables import read_table
 
@@ -163,3 +164,24 @@ def rules(lines: DataFrame, min_baskets: int = 5, min_share: float = 0.0005, min
 @workspace.self_contained
 def basket_rules(spark: SparkSession, root: str) -> DataFrame:
     return rules(item_details(*_items_products(spark, root)))
+
+
+# ---------------------------------------------------------------- products that others are bought with
+
+def together(items: DataFrame) -> DataFrame:
+    """Pairs of products ``a`` < ``b`` with ``weight``, the number of orders that hold both."""
+    held = items.select(F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("a")).dropna().distinct()
+    return held.join(held.withColumnRenamed("a", "b"), "order_id").where("a < b").groupBy("a", "b").agg(F.count("*").alias("weight"))
+
+
+@workspace.self_contained
+def product_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How central each catalogue product is to what is bought together: ``score`` sums to 1.
+
+    A product scores high if it shares orders with products that score high. Products
+    never bought with others share the lowest score.
+    """
+    items, products = _items_products(spark, root)
+    catalogue = products.select(F.col("product_id").alias("node"))
+    pairs = together(items.join(products, items["order_item_product_id"] == products["product_id"], "left_semi"))
+    return importance(catalogue, pairs).select(F.col("node").alias("product_id"), "score")
