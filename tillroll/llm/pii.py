@@ -3,8 +3,8 @@
 Patterns propose spans. E-mail and network addresses, card numbers that pass
 the check digit and international phone numbers are certain enough to stand.
 Weaker candidates (national phone and id numbers, names after a greeting or
-title) are put to a vote of three kinds of labelers: the shape of the span, a
-gazetteer, and the words before it. Expectation-maximisation estimates how
+title or with a known given name) are put to a vote of three kinds of
+labelers: the shape of the span, a gazetteer, and the words before it. Expectation-maximisation estimates how
 reliable each labeler is from the vote patterns of all candidates, and its
 posteriors train the classifier that decides on the candidates. Everything that touches a
 document is a column expression.
@@ -28,23 +28,37 @@ BASE = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Words that come before a name: titles belong to it, greetings and announcements don't.
+TITLES = "Mr|Ms|Mrs|Dr|Herr|Frau|Señor|Señora|Monsieur|Madame"
+GREETINGS = ("Dear|Hello|Hi|Hallo|Liebe|Lieber|Bonjour|Cher|Chère|Hola|Querido|Querida|Estimado|Estimada|Contact|contact|Name|name|Kontakt|"
+             "Nom|nom|Nombre|nombre|Contacto|contacto")
+#: Gazetteer: card issuers' first digits, area codes in use, given names; id numbers never start as listed.
+ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)"
+AREA_CODES = ("020 030 040 069 089 0121 0131 0141 0151 0161 0211 0221 0231 0341 0351 0511 0711 0911 "
+              "201 202 206 212 213 214 215 216 301 303 305 310 312 313 314 401 404 407 408 410 412 414 415 416 501 502 503 504 505 512 513 "
+              "514 515 516 601 602 604 612 614 615 616 617 619 646 650 702 703 704 713 714 716 717 718 800 801 802 803 804 805 808 816 818 901 902 904 914 917 919")
+GIVEN_NAMES = """
+    Alice Amy Andrew Anna Anthony Barbara Charles Christopher Daniel David Donald Elizabeth Emily Emma George James Jennifer Jessica John Joseph
+    Karen Laura Linda Margaret Mark Mary Matthew Michael Nancy Oliver Patricia Paul Peter Richard Robert Sarah Steven Susan Thomas William
+    Andreas Anja Birgit Claudia Dieter Franz Friedrich Hans Heike Helga Jens Julia Jürgen Karl Katharina Klaus Lukas Monika Petra Sabine Stefan Ursula Uwe Wolfgang
+    Antoine Camille Catherine Chloé Claire François Françoise Henri Isabelle Jacques Jean Louis Luc Marie Michel Nathalie Nicolas Philippe Pierre Sophie Sylvie
+    Alejandro Ana Antonio Carlos Carmen Diego Elena Fernando Isabel Javier Jose José Juan Lucía Luis Manuel Maria María Miguel Pablo Pedro Rosa Sofía Teresa
+"""
+UNUSED_IDS = r"^(000|666|9)"
+#: One or two capitalised words.
+NAME = r"\p{Lu}\p{Ll}+(?:\x20\p{Lu}\p{Ll}+)?"
 #: Kinds that the vote decides on, in the order in which they are tried.
 WEAK = {
     "card_group": r"(?<![0-9])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
     "id_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "local_phone": r"(?<![0-9(-])\(?[0-9]{3,4}\)?[\x20-][0-9]{3}[\x20-][0-9]{4}(?![0-9-])",
-    "name": r"\b(?:Mr|Ms|Mrs|Dr|Herr|Frau|Señor|Señora|Monsieur|Madame)\b\.?\x20\p{Lu}\p{Ll}+(?:\x20\p{Lu}\p{Ll}+)?",
+    "name": rf"\b(?=\p{{Lu}})(?:(?:{TITLES})\b\.?\x20{NAME}|(?<=\b(?:{GREETINGS})[:,]?\x20){NAME}|(?:{'|'.join(GIVEN_NAMES.split())})\x20\p{{Lu}}\p{{Ll}}+)",
 }
 #: Order in which spans that start together are written.
 KINDS = (*BASE, *WEAK)
 
-#: Gazetteer: card issuers' first digits, area codes in use, given names; id numbers never start as listed.
-ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)"
-AREA_CODES = "020 030 040 069 089 201 202 212 213 305 312 415 617 702 800"
-GIVEN_NAMES = "Anna Maria John James Mary Robert Michael Linda David Peter Hans Julia Thomas Marie Pierre Jean Claire Carlos Jose Ana Luis Carmen"
-UNUSED_IDS = r"^(000|666|9)"
 #: Words shortly before a span that announce personal data.
-CONTEXT = r"(?i)\b(phone|tel|call|mobile|fax|ssn|social security|passport|name|contact|card|visa|from|dear|telefon|karte|carte|tarjeta)\b"
+CONTEXT = rf"(?i)\b(phone|tel|call|mobile|fax|ssn|social security|passport|card|visa|from|telefon|karte|carte|tarjeta|{GREETINGS})\b"
 CONTEXT_CHARS = 30
 LABELERS = ("shape", "gazetteer", "context")
 
@@ -90,9 +104,10 @@ def votes(span: Column, text: Column) -> Column:
     """The span with one vote, 0 or 1, of each labeler."""
     digits, kind = F.regexp_replace(span["text"], "[^0-9]", ""), {name: span["rank"] == KINDS.index(name) for name in WEAK}
     shape = (F.when(kind["card_group"], F.call_function("luhn_check", digits)).when(kind["id_number"], ~digits.rlike("00$|0000$"))
-             .when(kind["local_phone"], span["text"].rlike(r"^\(")).otherwise(span["text"].rlike(r"\x20.*\x20")))
+             .when(kind["local_phone"], span["text"].rlike(r"^\("))
+             .otherwise(span["text"].rlike(rf"^(?:(?:{TITLES})\b\.?\x20)?+\p{{Lu}}\p{{Ll}}+\x20")))
     gazetteer = (F.when(kind["card_group"], digits.rlike(ISSUERS)).when(kind["id_number"], ~digits.rlike(UNUSED_IDS))
-                 .when(kind["local_phone"], F.left(digits, F.lit(3)).isin(AREA_CODES.split()))
+                 .when(kind["local_phone"], F.regexp_extract(span["text"], "[0-9]+", 0).isin(AREA_CODES.split()))
                  .otherwise(F.arrays_overlap(F.split(span["text"], " "), F.array(*map(F.lit, GIVEN_NAMES.split())))))
     start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
     context = F.substring(text, start + 1, span["start"] - start).rlike(CONTEXT)
