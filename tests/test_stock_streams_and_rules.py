@@ -15,7 +15,7 @@ import pytest
 
 from tests import oracle
 from tillroll import workspace
-from tillroll.plans import behaviour, landing, matrices, profiles, restocking, sales, sharing, stock, warehouse
+from tillroll.plans import audit, behaviour, landing, matrices, profiles, restocking, sales, sharing, stock, summaries, warehouse
 from tillroll.sources import schemas
 from tillroll.sources.tables import read_table
 from tillroll.streaming import jobs, uptake, visits
@@ -37,7 +37,8 @@ def sold(spark, rows):
     behaviour.client_segments, behaviour.client_segment_profiles, behaviour.client_recommendations, stock.product_margins, stock.stock_shortfalls,
     stock.stockout_periods, profiles.profile_image_validation, matrices.matrix_chain, matrices.matrix_power, matrices.matrix_repeated_square,
     matrices.matrix_product_of_powers, matrices.matrix_components, matrices.matrix_text_product, matrices.matrix_fit, warehouse.basket_rules,
-    landing.purchases_ingest, landing.restocks_ingest, restocking.weekly_category_reports, sales.calendar_top10_reports], ids=lambda job: job.__name__)
+    landing.purchases_ingest, landing.restocks_ingest, restocking.weekly_category_reports, sales.calendar_top10_reports,
+    summaries.product_median_amounts, warehouse.product_importance, audit.landed_field_types], ids=lambda job: job.__name__)
 def test_jobs_leave_no_intermediate_table(spark, sf0001, job):
     before = set(workspace._staged)
     result = job(spark, sf0001)
