@@ -7,8 +7,9 @@ source's stream of words is therefore a moment of training: the demand curve
 inverted. Sources that need more words than they have take documents again, up
 to ``MAX_REPEATS`` times. Sorting by moment gives the training order.
 
-Documents are taken whole. How often is settled for the longest ones first, so
-that shorter ones make up for what those overshoot or miss.
+Documents are taken whole. How often is settled size by size from the longest down,
+so that shorter ones make up for what longer ones overshoot or miss. A source's sizes
+and their counts are all that this needs; its documents never meet in one task.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from tillroll.workspace import cut_lineage
 MAX_REPEATS = 3
 #: Each source's documents are cut into this many groups, so no task sums a whole source.
 GROUPS = 4096
-#: Documents with more than this share of their source's words are settled one by one: fewer than 1000 a source.
-LONG_SHARE = 0.001
 #: Relative weight at the start and at the end of training, by a source's own weight.
 SCHEDULES = {1: (1.5, 0.5), 2: (1.0, 1.0), 3: (0.5, 1.5)}
 
@@ -62,21 +61,26 @@ def moment(share: Column, start: Column, end: Column) -> Column:
     return F.when(F.abs(slope) < 1e-9, share).otherwise((F.sqrt(start * start + 2 * slope * mean * share) - start) / slope)
 
 
-def repeats_of(sizes: list[int], share: float, most: int = MAX_REPEATS) -> list[int]:
-    """How often to take each document so that the words taken stay near ``share`` times the words seen so far."""
-    owed, repeats = 0.0, []
-    for size in sizes:
-        owed += share * size
-        repeats.append(min(max(round(owed / size), 0), most))
-        owed -= repeats[-1] * size
-    return repeats
+def takes_by_size(kinds: list[tuple[int, int]], share: float, most: int = MAX_REPEATS) -> list[int]:
+    """How often documents of each ``(size, number)``, largest first, are taken in all, for ``share`` times their words.
+
+    What one size overshoots or misses is made up for by the next ones, so the
+    mixture ends within half of the smallest document of its target, unless all are taken ``most`` times.
+    """
+    owed, takes = 0.0, []
+    for size, number in kinds:
+        owed += share * size * number
+        takes.append(min(max(round(owed / size), 0), most * number))
+        owed -= takes[-1] * size
+    return takes
 
 
-def _settle_long(docs: pa.Table) -> pa.Table:
-    """Add ``repeats`` to the long documents of one source, longest first."""
-    docs = docs.sort_by([("size", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
-    share = docs["target"][0].as_py() / docs["source_size"][0].as_py()
-    return docs.append_column("repeats", pa.array(repeats_of(docs["size"].to_pylist(), share), pa.int32()))
+def _settle(kinds: pa.Table) -> pa.Table:
+    """Add ``takes`` to the sizes of one source's documents."""
+    kinds = kinds.sort_by([("size", "descending")])
+    share = kinds["target"][0].as_py() / kinds["source_size"][0].as_py()
+    takes = takes_by_size(list(zip(kinds["size"].to_pylist(), kinds["number"].to_pylist())), share)
+    return kinds.select(["source", "size", "number"]).append_column("takes", pa.array(takes, pa.int64()))
 
 
 def plan_mixture(docs: DataFrame) -> DataFrame:
@@ -86,41 +90,43 @@ def plan_mixture(docs: DataFrame) -> DataFrame:
     if it is left out. Null sources form a source of their own; texts without words are
     never taken. Documents stand in their source's stream by a hash of their id.
     """
-    counted = cut_lineage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    # inside a struct, a null source equals itself, so joins keep it
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    counted = cut_lineage(docs.select("doc_id", F.struct("source").alias("origin"), size.alias("size"))
                           .withColumn("draw", F.xxhash64("doc_id")).withColumn("part", F.pmod("draw", F.lit(GROUPS)).cast("int")))
     # one row per source comes to the driver
-    sizes = {row["source"]: row["size"] for row in counted.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    sizes = {row["source"]: row["size"] for row in counted.groupBy("origin.source").agg(F.sum("size").alias("size")).collect()}
     weights = source_weights(list(sizes))
     targets = share_targets(sizes, weights)
-    rows = [(source, size, float(targets[source]), *map(float, SCHEDULES[weights[source]])) for source, size in sizes.items()]
-    table = docs.sparkSession.createDataFrame(rows, "source string, source_size long, target double, start double, end double")
-    sized = counted.join(table, counted["source"].eqNullSafe(table["source"])).drop(table["source"])
-    is_long = F.col("size") > LONG_SHARE * F.col("source_size")
-
-    some = sized.where(is_long)
-    long = cut_lineage(some.groupBy("source").applyInArrow(_settle_long, some.withColumn("repeats", F.lit(0)).schema))
-    settled = long.groupBy("source").agg(F.sum("size").alias("long_size"), F.sum(F.col("size") * F.col("repeats")).alias("long_taken"))
-
-    short = sized.where(~is_long)
-    parts = short.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-    offsets = (before.join(settled, before["source"].eqNullSafe(settled["source"]), "left")
-               .select(before["source"], "part", "before", F.coalesce("long_size", F.lit(0)).alias("long_size"),
-                       F.coalesce("long_taken", F.lit(0)).alias("long_taken")))
-    within = Window.partitionBy("source", "part").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = short.withColumn("upto", F.sum("size").over(within))
-    stream, middle = F.col("source_size") - F.col("long_size"), F.col("before") + F.col("upto") - F.col("size") / 2
-    # a pass is taken if the middle of the document lies within what the long documents left of the target
-    passes = sum((middle + i * stream <= F.col("target") - F.col("long_taken")).cast("int") for i in range(MAX_REPEATS))
-    placed = (running.join(offsets, running["source"].eqNullSafe(offsets["source"]) & (running["part"] == offsets["part"])).drop(offsets["source"])
-              .withColumn("repeats", F.when(F.col("size") > 0, passes).otherwise(0)).withColumn("place", middle / F.greatest(stream, F.lit(1))))
-
-    columns = ["doc_id", "source", "size", "source_size", "target", "start", "end", "repeats", "place"]
-    both = placed.select(columns).unionByName(long.withColumn("place", F.col("draw") / 2.0 ** 64 + 0.5).select(columns))
-    turns = F.when(F.col("repeats") > 0, F.sequence(F.lit(0), F.col("repeats") - 1)).otherwise(F.array().cast("array<int>"))
-    return both.select("doc_id", "source", "size", "source_size", "target", F.transform(
-        turns, lambda turn: moment((turn + F.col("place")) / F.col("repeats"), F.col("start"), F.col("end"))).alias("moments"))
+    rows = [((source,), size, float(targets[source]), *map(float, SCHEDULES[weights[source]])) for source, size in sizes.items()]
+    sources = docs.sparkSession.createDataFrame(rows, "origin struct<source: string>, source_size long, target double, start double, end double")
+
+    # documents are counted by size and part, so neither a large source nor a common size meets in one task
+    parts = cut_lineage(counted.groupBy("origin", "size", "part").agg(F.count("*").alias("number")))
+    kinds = parts.where("size > 0").groupBy("origin", "size").agg(F.sum("number").alias("number")).join(sources, "origin")
+    takes = cut_lineage(kinds.select("origin.source", "size", "number", "source_size", "target").groupBy("source").applyInArrow(
+        _settle, "source string, size long, number long, takes long")).select(F.struct("source").alias("origin"), "size", "number", "takes")
+
+    def earlier(*keys: str):
+        return Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+
+    words = parts.groupBy("origin", "part").agg(F.sum(F.col("size") * F.col("number")).alias("words"))
+    words = words.select("origin", "part", F.coalesce(F.sum("words").over(earlier("origin")), F.lit(0)).alias("words_before"))
+    ranks = parts.select("origin", "size", "part", F.coalesce(F.sum("number").over(earlier("origin", "size")), F.lit(0)).alias("rank_before"))
+
+    def within(*keys: str):
+        return Window.partitionBy(*keys).orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    placed = (counted.withColumn("upto", F.sum("size").over(within("origin", "part"))).withColumn("rank", F.count("*").over(within("origin", "part", "size")))
+              .join(words, ["origin", "part"]).join(ranks, ["origin", "size", "part"]).join(takes, ["origin", "size"], "left").join(sources, "origin"))
+    placed = placed.withColumn("rank", F.col("rank") + F.col("rank_before")).withColumn("phase", F.pmod(F.xxhash64("origin", "size"), "number"))
+    # all documents of a size are taken equally often or once more; the latter are spread evenly over the stream
+    repeats = F.coalesce(F.expr("takes div number + (takes % number * rank + phase) div number - (takes % number * (rank - 1) + phase) div number"), F.lit(0))
+    place = (F.col("words_before") + F.col("upto") - F.col("size") / 2) / F.greatest("source_size", F.lit(1))
+    turns = F.when(F.col("repeats") > 0, F.sequence(F.lit(0), F.col("repeats").cast("int") - 1)).otherwise(F.array().cast("array<int>"))
+    return placed.withColumn("repeats", repeats).withColumn("place", place).select(
+        "doc_id", "origin.source", "size", "source_size", "target",
+        F.transform(turns, lambda turn: moment((turn + F.col("place")) / F.col("repeats"), F.col("start"), F.col("end"))).alias("moments"))
 
 
 def mixed_sizes(docs: DataFrame) -> DataFrame:
