@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillroll import workspace
 from tillroll.functions import calendar as cal
 from tillroll.functions import money
+from tillroll.operators.names import MIN_LETTERS, one_letter_apart, plain_name
 from tillroll.operators.ranking import asc, desc, top_k
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_csv, read_table
@@ -227,6 +228,45 @@ FROM shoppers GROUP BY id HAVING COUNT(*) >= 2
 """
 
 
+def similar_registrations(shoppers: DataFrame) -> DataFrame:
+    """Shoppers who may be registered under several ids, for review.
+
+    Per id the number of other ids with the same name (``same_name``) and with a name one letter
+    off (``near_name``), and the smallest id among all of these and its own (``first_id``). Case,
+    accents and spaces of names don't count. Ids without either are left out. Ids that share
+    a name are compared as one, so a common name costs no more than a rare one.
+    """
+    named = workspace.cut_lineage(current_registrations(shoppers).select("id", plain_name("name").alias("name")).dropna())
+    distinct = workspace.cut_lineage(named.groupBy("name").agg(F.min("id").alias("node"), F.count("*").alias("ids")))
+    pairs = one_letter_apart(distinct)
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both.join(distinct.select(F.col("node").alias("b"), "ids"), "b").groupBy(F.col("a").alias("node")).agg(
+        F.sum("ids").alias("near_name"), F.min("b").alias("first_near"))
+    found = distinct.join(near, "node", "left").where((F.col("ids") > 1) | F.col("near_name").isNotNull())
+    return named.join(found, "name").select(
+        "id", "name", (F.col("ids") - 1).alias("same_name"), F.coalesce("near_name", F.lit(0)).alias("near_name"),
+        F.least("node", "first_near").alias("first_id"))
+
+
+@workspace.self_contained
+def repeated_shoppers(spark: SparkSession, root: str) -> DataFrame:
+    """Stored shoppers who may be registered under several ids."""
+    (shoppers,) = _tables(spark, root, "shoppers")
+    return similar_registrations(shoppers)
+
+
+REPEATED_SHOPPERS_SQL = f"""
+WITH cur AS ({SHOPPER_CURRENT_SQL}),
+n AS (SELECT id, trim(regexp_replace(strip_accents(lower(name)), '[\\s\\p{{Z}}]+', ' ', 'g')) AS name FROM cur),
+d AS (SELECT name, MIN(id) AS node, COUNT(*) AS ids FROM n WHERE name <> '' GROUP BY name),
+near AS (SELECT a.name, SUM(b.ids) AS near_name, MIN(b.node) AS first_near
+         FROM d a JOIN d b ON abs(length(a.name) - length(b.name)) <= 1 AND least(length(a.name), length(b.name)) >= {MIN_LETTERS}
+                           AND levenshtein(a.name, b.name) = 1 GROUP BY a.name)
+SELECT n.id, n.name, d.ids - 1 AS same_name, CAST(coalesce(near_name, 0) AS BIGINT) AS near_name, least(node, first_near) AS first_id
+FROM n JOIN d USING (name) LEFT JOIN near USING (name) WHERE d.ids > 1 OR near_name > 0
+"""
+
+
 def unregistered_orders(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Sales lines whose shopper id is null or matches no registration (anti-join)."""
     ids = shoppers.select(F.col("id").alias("_sid"))
