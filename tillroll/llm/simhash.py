@@ -76,12 +76,16 @@ def _mask(start: int, length: int) -> int:
 
 
 def _keyed(codes: DataFrame) -> DataFrame:
-    """Each row of ``codes`` once per join key, with the segment that starts its chain."""
+    """Each row of ``codes`` once per join key, with the segment that starts its chain.
+
+    Spark takes the result to be as small as ``codes``, so joins on it ask for a sort-merge join:
+    a broadcast would gather all its rows in the driver.
+    """
     tables = [(start, _mask(start, 1) | _mask(start + x, 1) | _mask(start + y, 1))
               for start in range(SEGMENTS) for x, y in PATTERNS]
     keys = F.array(*(F.struct(F.lit(i).alias("part"), F.lit(start).alias("start"), F.col("bits").bitwiseAND(F.lit(mask)).alias("key"))
                      for i, (start, mask) in enumerate(tables)))
-    return codes.select("*", F.inline(keys))
+    return codes.select("*", F.inline(keys)).hint("merge")
 
 
 def _near(start: Column, one: Column, other: Column) -> Column:
