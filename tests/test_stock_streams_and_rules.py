@@ -99,6 +99,23 @@ def test_visits_do_not_depend_on_the_order_of_arrival(spark, scratch, waves):
     assert got == plain_visits(lines, dt.timedelta(hours=6))
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """The columns of each intermediate table stored during a test."""
+    found, store = [], workspace.cut_lineage
+    monkeypatch.setattr(workspace, "cut_lineage", lambda df: found.append(df.columns) or store(df))
+    return found
+
+
+def test_uptake_stores_only_late_rows_whole(spark, scratch, staged):
+    sold(spark, [("a", "p", 1, 1, 0.1, 0), ("b", "p", 2, 1, 0.1, 24 * 40)]).write.parquet(f"{scratch}/purchases")
+    spark.createDataFrame([("r", "p", 5, hours(0), 1.0, hours(0))], schemas.RESTOCKS).write.parquet(f"{scratch}/restocks")
+    uptake.maintain_uptake(*(jobs.stream_of(spark, f"{scratch}/{name}", name) for name in ("restocks", "purchases")), f"{scratch}/t", f"{scratch}/ck")
+    assert not {"client_id", "received_at"} & {column for columns in staged for column in columns}
+    late = spark.read.parquet(f"{scratch}/t/late").collect()
+    assert [(row.client_id, row.total, row.received_at) for row in late] == [("b", 0.1, hours(2 + 24 * 40))]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_visits_and_uptake_equal_duckdb(spark, data_root, scratch, scale):
     root = os.path.join(data_root, scale)

@@ -181,13 +181,14 @@ def uptake(restocked: DataFrame, sold: DataFrame, window_days: int = 30) -> Data
     closes = F.timestamp_add("DAY", F.lit(window_days), F.col("restocked_at"))
     opened = opened.withColumn("closes_at", closes)
     none = [F.lit(0).cast("bigint").alias(name) for name in ("units", "sale")]
-    marks = [opened.select("product_id", F.col(name).alias("timestamp"), *none) for name in ("restocked_at", "closes_at")]
-    points = sold.select("product_id", "timestamp", "units", F.lit(1).cast("bigint").alias("sale")).unionByName(marks[0]).unionByName(marks[1])
-    points = points.groupBy("product_id", "timestamp").agg(F.sum("units").alias("units"), F.sum("sale").alias("sale"))
-    sums = timeline.running_totals(points, "product_id", "timestamp", total="units", number="sale")
-    before = sums.select("product_id", "timestamp", (F.col("total") - F.col("units")).alias("total"), (F.col("number") - F.col("sale")).alias("number"))
-    start, end = (before.select("product_id", F.col("timestamp").alias(at), F.col("total").alias(f"{at}_total"), F.col("number").alias(f"{at}_number"))
-                  for at in ("restocked_at", "closes_at"))
+    ends = ("restocked_at", "closes_at")
+    points = sold.select("product_id", "timestamp", "units", F.lit(1).cast("bigint").alias("sale"), *(F.lit(False).alias(at) for at in ends))
+    for mark in ends:
+        points = points.unionByName(opened.select("product_id", F.col(mark).alias("timestamp"), *none, *(F.lit(at == mark).alias(at) for at in ends)))
+    points = points.groupBy("product_id", "timestamp").agg(F.sum("units").alias("units"), F.sum("sale").alias("sale"), *(F.bool_or(at).alias(at) for at in ends))
+    sums = workspace.cut_lineage(timeline.running_totals(points, "product_id", "timestamp", total="units", number="sale"))  # read three times
+    start, end = (sums.where(at).select("product_id", F.col("timestamp").alias(at), (F.col("total") - F.col("units")).alias(f"{at}_total"),
+                                        (F.col("number") - F.col("sale")).alias(f"{at}_number")) for at in ends)
     first = sums.where("sale = 1").select("product_id", (F.col("number") - 1).alias("restocked_at_number"), F.col("timestamp").alias("first"))
     found = opened.join(start, ["product_id", "restocked_at"]).join(end, ["product_id", "closes_at"]).join(first, ["product_id", "restocked_at_number"], "left")
     return found.select("product_id", "restocked_at", "units_stocked", (F.col("closes_at_total") - F.col("restocked_at_total")).alias("units_sold"),

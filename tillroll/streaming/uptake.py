@@ -41,10 +41,11 @@ def maintain_uptake(restocks: DataFrame, purchases: DataFrame, table: str, check
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with workspace.temporary_tables():
-            batch = workspace.cut_lineage(batch)
             late = F.col("received_at") > _days("timestamp", allowance_days)
-            batch.where(late).write.mode("overwrite").parquet(f"{table}/late/batch_id={batch_id}")
-            batch.where(~late).groupBy("product_id", "timestamp").agg(units("restock"), units("sale")).write.mode("overwrite").parquet(
+            # only late rows are needed whole
+            arrived = workspace.cut_lineage(batch.select("kind", "product_id", "timestamp", "quantity", late.alias("is_late"), F.when(late, F.struct("*")).alias("late")))
+            arrived.where("is_late").select("late.*").write.mode("overwrite").parquet(f"{table}/late/batch_id={batch_id}")
+            arrived.where("NOT is_late").groupBy("product_id", "timestamp").agg(units("restock"), units("sale")).write.mode("overwrite").parquet(
                 f"{table}/instants/batch_id={batch_id}")
             instants = spark.read.parquet(f"{table}/instants").where(F.col("batch_id") <= batch_id)
             arrived = instants.where(F.col("batch_id") == batch_id)
