@@ -107,6 +107,12 @@ def staged(monkeypatch):
     return found
 
 
+def test_a_batch_of_visits_is_stored_once_before_its_result(spark, scratch, staged):
+    sold(spark, [("a", "p", h, 1, 0.1, 0) for h in (0, 12, 6)]).write.parquet(f"{scratch}/landing")
+    visits.maintain_visits(jobs.stream_of(spark, f"{scratch}/landing", "purchases"), f"{scratch}/table", f"{scratch}/checkpoint")
+    assert len(staged) == 1 and visits.current_visits(spark, f"{scratch}/table").count() == 1
+
+
 def test_uptake_stores_only_late_rows_whole(spark, scratch, staged):
     sold(spark, [("a", "p", 1, 1, 0.1, 0), ("b", "p", 2, 1, 0.1, 24 * 40)]).write.parquet(f"{scratch}/purchases")
     spark.createDataFrame([("r", "p", 5, hours(0), 1.0, hours(0))], schemas.RESTOCKS).write.parquet(f"{scratch}/restocks")

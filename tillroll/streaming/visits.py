@@ -36,11 +36,11 @@ def joined(pieces: DataFrame, gap: dt.timedelta, *within: str) -> DataFrame:
         F.flatten(F.collect_list("stored")).alias("stored"), F.bool_or("arrived").alias("arrived")).drop("_visit")
 
 
-def visits_of(lines: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
-    """Visits within some distinct sales lines; ``stored`` is empty and ``arrived`` true.
+def daily_visits(lines: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
+    """Visits within each day of some distinct sales lines; ``stored`` is empty and ``arrived`` true.
 
     Lines are joined per shopper and day first, so a busy shopper's lines are
-    sorted by many tasks and only a few pieces of each day meet.
+    sorted by many tasks and only a few pieces of each day meet when days are joined.
     """
     known = lines.where("client_id IS NOT NULL AND timestamp IS NOT NULL")
     pieces = known.select(
@@ -48,7 +48,7 @@ def visits_of(lines: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
         F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("units"), F.coalesce(money.cents("total"), F.lit(0)).cast(SPEND).alias("spend"),
         F.array_compact(F.array("product_id")).alias("products"), F.array().cast("array<timestamp>").alias("stored"), F.lit(True).alias("arrived"),
         F.floor(F.unix_micros("timestamp") / 86_400_000_000).alias("day"))
-    return joined(joined(pieces, gap, "day").drop("day"), gap)
+    return joined(pieces, gap, "day").drop("day")
 
 
 def maintain_visits(stream: DataFrame, table: str, checkpoint: str, gap: dt.timedelta = GAP, available_now: bool = True,
@@ -63,7 +63,7 @@ def maintain_visits(stream: DataFrame, table: str, checkpoint: str, gap: dt.time
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with workspace.temporary_tables():
-            fresh = workspace.cut_lineage(visits_of(batch, gap))
+            fresh = workspace.cut_lineage(daily_visits(batch, gap))
             first, last = fresh.agg(F.min("started_at") - F.lit(gap), F.max("ended_at") + F.lit(gap)).first()
             if first is None:
                 return
@@ -73,9 +73,10 @@ def maintain_visits(stream: DataFrame, table: str, checkpoint: str, gap: dt.time
                     (F.col("lines") > 0) & (F.col("ended_at") >= F.lit(first)) & (F.col("started_at") <= F.lit(last)))
                 near = near.join(fresh.select("client_id").distinct(), "client_id", "left_semi")
                 known = fresh.unionByName(near.withColumns({"stored": F.array("started_at"), "arrived": F.lit(False)}))
-            changed = workspace.cut_lineage(joined(known, gap).where("arrived").drop("arrived"))
-            gone = changed.withColumn("started_at", F.explode(F.array_except("stored", F.array("started_at")))).withColumn("lines", F.lit(0).cast("bigint"))
-            write(changed.unionByName(gone).drop("stored"), batch_id)
+            changed = joined(known, gap).where("arrived").withColumn("_start", F.explode(F.array_union(F.array("started_at"), "stored")))
+            # a start other than the visit's own is that of a visit which was joined into it
+            lines = F.when(F.col("_start") == F.col("started_at"), F.col("lines")).otherwise(0)
+            write(changed.withColumns({"lines": lines, "started_at": F.col("_start")}).drop("_start", "stored", "arrived"), batch_id)
 
     rows = stream.dropDuplicates(stream.columns)
     return jobs.run(rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint), available_now)
